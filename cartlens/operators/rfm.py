@@ -193,6 +193,26 @@ def apply_scaling(rfm: DataFrame, model: ScalingModel) -> DataFrame:
     )
 
 
+def people_features(rfm: DataFrame, model: ScalingModel) -> DataFrame:
+    """Like ``apply_scaling`` but keeping recency, frequency and monetary in
+    their RFM types, so that revenue sums stay exact decimals."""
+    freq = F.col("frequency").cast("double")
+    cap = model.frequency_cap
+    capped = freq if cap is None else F.when(freq > F.lit(cap), F.lit(cap)).otherwise(freq)
+    return rfm.select(*RFM_COLUMNS).withColumn("frequency_capped", capped).withColumns(
+        {
+            "frequency_log": F.log1p("frequency_capped"),
+            "monetary_log": F.log1p(F.col("monetary").cast("double")),
+        }
+    ).withColumns(
+        {
+            "recency_scaled": (F.col("recency").cast("double") - model.recency_mean) / model.recency_std,
+            "frequency_scaled": (F.col("frequency_log") - model.frequency_log_mean) / model.frequency_log_std,
+            "monetary_scaled": (F.col("monetary_log") - model.monetary_log_mean) / model.monetary_log_std,
+        }
+    )
+
+
 def describe_features(features: DataFrame) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of raw and scaled features."""
     names = ("recency", "frequency", "monetary") + SCALED

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartlens.session import output_path
 
@@ -10,7 +12,11 @@ from cartlens.session import output_path
 def write_csv(df: DataFrame, name: str, single_file: bool = True) -> str:
     """Write a report as a header CSV folder; small summaries go to one file."""
     path = output_path(df.sparkSession, "reports", name)
-    out = df.coalesce(1) if single_file else df
+    nested = (T.ArrayType, T.MapType, T.StructType)
+    flat = df.select(
+        *[F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, nested) else F.col(f.name) for f in df.schema.fields]
+    )
+    out = flat.coalesce(1) if single_file else flat
     out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     return path
 
