@@ -284,3 +284,77 @@ def silhouettes(
 
 def silhouette(df: DataFrame, id_col: str, cols: Sequence[str] = FEATURES, label: str = "cluster") -> DataFrame:
     return _one_row(df, "silhouette double", (silhouettes(df, id_col, [label], cols)[label],))
+
+
+# ------------------------------------------------------- several labellings
+
+def moments_many(df: DataFrame, labels: Sequence[str], cols: Sequence[str] = FEATURES) -> dict[str, list[dict]]:
+    """``cluster_moments`` of several label columns in one aggregation pass."""
+    long = df.select(
+        *cols,
+        F.inline(F.array(*[F.struct(F.lit(i).alias("_li"), F.col(l).cast("int").alias("_c")) for i, l in enumerate(labels)])),
+    )
+    per_label: dict[str, list[dict]] = {l: [] for l in labels}
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, c in enumerate(cols):
+        aggs += [F.avg(c).alias(f"m{i}"), F.var_pop(c).alias(f"v{i}")]
+    for r in long.where(F.col("_c").isNotNull()).groupBy("_li", "_c").agg(*aggs).collect():
+        per_label[labels[r["_li"]]].append(
+            {
+                "label": r["_c"],
+                "n": int(r["n"]),
+                "mean": np.array([r[f"m{i}"] for i in range(len(cols))], dtype=float),
+                "ss": float(sum((r[f"v{i}"] or 0.0) for i in range(len(cols)))) * int(r["n"]),
+            }
+        )
+    return {l: sorted(m, key=lambda x: x["label"]) for l, m in per_label.items()}
+
+
+def davies_bouldin_many(df: DataFrame, moments: dict[str, list[dict]], cols: Sequence[str] = FEATURES) -> dict[str, float]:
+    """Davies-Bouldin of several labellings; one pass for all spreads."""
+    labels = list(moments)
+    spark = df.sparkSession
+    rows = [(i, m["label"], *[float(v) for v in m["mean"]]) for i, l in enumerate(labels) for m in moments[l]]
+    centers = spark.createDataFrame(rows, "_li int, _c int, " + ", ".join(f"c{i} double" for i in range(len(cols))))
+    long = df.select(
+        *cols,
+        F.inline(F.array(*[F.struct(F.lit(i).alias("_li"), F.col(l).cast("int").alias("_c")) for i, l in enumerate(labels)])),
+    )
+    dist = F.sqrt(sum(((F.col(c) - F.col(f"c{i}")) ** 2 for i, c in enumerate(cols)), F.lit(0.0)))
+    spreads = {
+        (r["_li"], r["_c"]): float(r["s"])
+        for r in long.join(F.broadcast(centers), ["_li", "_c"]).groupBy("_li", "_c").agg(F.avg(dist).alias("s")).collect()
+    }
+    out = {}
+    for i, l in enumerate(labels):
+        m = moments[l]
+        _require_cluster_count(len(m), sum(c["n"] for c in m))
+        total = 0.0
+        for a in m:
+            worst = 0.0
+            for b in m:
+                if a["label"] == b["label"]:
+                    continue
+                sep = float(np.sqrt(np.sum((a["mean"] - b["mean"]) ** 2)))
+                r = 0.0 if sep == 0 else (spreads[(i, a["label"])] + spreads[(i, b["label"])]) / sep
+                worst = max(worst, r)
+            total += worst
+        out[l] = total / len(m)
+    return out
+
+
+def score_labellings(df: DataFrame, id_col: str, labels: Sequence[str], cols: Sequence[str] = FEATURES) -> dict[str, dict]:
+    """Inertia, exact silhouette, Calinski-Harabasz and Davies-Bouldin per labelling."""
+    labels = list(labels)
+    moments = moments_many(df, labels, cols)
+    dbs = davies_bouldin_many(df, moments, cols)
+    sils = silhouettes(df, id_col, labels, cols)
+    return {
+        l: {
+            "inertia": float(sum(c["ss"] for c in moments[l])),
+            "silhouette_score": sils[l],
+            "calinski_harabasz_score": calinski_harabasz_value(moments[l]),
+            "davies_bouldin_score": dbs[l],
+        }
+        for l in labels
+    }

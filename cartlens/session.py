@@ -40,11 +40,12 @@ def build_session(master: str = "local[*]", app_name: str = "cartlens", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; set one only when unset."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="cartlens-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
