@@ -6,6 +6,8 @@ columns are dropped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def _decimal(c: str, dtype: str, scale: int) -> Column:
     return F.round(F.col(c).try_cast("decimal(38,10)"), scale).try_cast(dtype).alias(c)
 
 
-def conform_products(products: DataFrame) -> DataFrame:
+def conform_products(products: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Warehouse products: fixed names and order, counts from text, sizes as decimals."""
     return products.select(
         "product_id",
@@ -30,28 +32,30 @@ def conform_products(products: DataFrame) -> DataFrame:
         coerce_count("product_description_lenght").alias("product_description_length"),
         coerce_count("product_photos_qty").alias("product_photos_qty"),
         *[_decimal(c, SIZE_TYPE, 2) for c in ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")],
+        *extra,
     )
 
 
-def conform_category_translation(translation: DataFrame) -> DataFrame:
+def conform_category_translation(translation: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Warehouse category names: exactly the two renamed columns, values as they are."""
     return translation.select(
         F.col("product_category_name").alias("category_name_portuguese"),
         F.col("product_category_name_english").alias("category_name_english"),
+        *extra,
     )
 
 
-def conform_customers(customers: DataFrame) -> DataFrame:
+def conform_customers(customers: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return customers.select(
-        "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"
+        "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state", *extra
     )
 
 
-def conform_sellers(sellers: DataFrame) -> DataFrame:
-    return sellers.select("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")
+def conform_sellers(sellers: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    return sellers.select("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state", *extra)
 
 
-def conform_orders(orders: DataFrame) -> DataFrame:
+def conform_orders(orders: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     times = (
         "order_purchase_timestamp",
         "order_approved_at",
@@ -59,10 +63,10 @@ def conform_orders(orders: DataFrame) -> DataFrame:
         "order_delivered_customer_date",
         "order_estimated_delivery_date",
     )
-    return orders.select("order_id", "customer_id", "order_status", *[parse_time(c).alias(c) for c in times])
+    return orders.select("order_id", "customer_id", "order_status", *[parse_time(c).alias(c) for c in times], *extra)
 
 
-def conform_items(items: DataFrame) -> DataFrame:
+def conform_items(items: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return items.select(
         "order_id",
         F.col("order_item_id").cast("int"),
@@ -71,20 +75,22 @@ def conform_items(items: DataFrame) -> DataFrame:
         parse_time("shipping_limit_date").alias("shipping_limit_date"),
         _decimal("price", MONEY_TYPE, 2),
         _decimal("freight_value", MONEY_TYPE, 2),
+        *extra,
     )
 
 
-def conform_payments(payments: DataFrame) -> DataFrame:
+def conform_payments(payments: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return payments.select(
         "order_id",
         F.col("payment_sequential").cast("int"),
         "payment_type",
         F.col("payment_installments").cast("int"),
         _decimal("payment_value", MONEY_TYPE, 2),
+        *extra,
     )
 
 
-def conform_reviews(reviews: DataFrame) -> DataFrame:
+def conform_reviews(reviews: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Reviews with the surrogate key first (see ``number_rows``)."""
     return reviews.select(
         "review_record_id",
@@ -95,16 +101,18 @@ def conform_reviews(reviews: DataFrame) -> DataFrame:
         "review_comment_message",
         parse_time("review_creation_date").alias("review_creation_date"),
         parse_time("review_answer_timestamp").alias("review_answer_timestamp"),
+        *extra,
     )
 
 
-def conform_geolocation(geo: DataFrame) -> DataFrame:
+def conform_geolocation(geo: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return geo.select(
         "geolocation_zip_code_prefix",
         _decimal("geolocation_lat", COORDINATE_TYPE, 7),
         _decimal("geolocation_lng", COORDINATE_TYPE, 7),
         "geolocation_city",
         "geolocation_state",
+        *extra,
     )
 
 
