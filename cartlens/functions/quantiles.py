@@ -60,6 +60,8 @@ def exact_quantiles(
 
     target_rows = []
     for row in sizes:
+        if not row["_n"]:
+            continue
         n = int(row["_n"])
         key = [row[c] for c in g]
         for p in probs:
