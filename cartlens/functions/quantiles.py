@@ -2,14 +2,18 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, so a group holding a third of all rows would have to fit
-in one task.  Here the quantile is found by rank instead:
+in one task.  Here the quantile is found by rank instead, in two passes:
 
-1. collapse equal values to (group, value, count), which makes ties cheap;
-2. range-partition those rows by (group, value) and write them once, so the
-   partition ids are fixed;
-3. running counts within each partition plus per-partition offsets (a table of
-   partitions x groups rows) give every distinct value its rank interval;
-4. the few target ranks per group are broadcast and matched by interval.
+1. a quantile sketch (``percentile_approx``, rank error at most n / accuracy)
+   gives, per group and target, a value bracket that must contain the exact
+   order statistic, together with the group size;
+2. one aggregation counts the values below each bracket and gathers the
+   distinct values inside it with their counts; ties collapse, so only a few
+   rows per target reach the driver, which walks them to the exact ranks.
+
+Should a bracket miss (it cannot when the sketch keeps its guarantee), the
+rank-interval method is used instead: range-partition the distinct values,
+number them with per-partition offsets and match the target ranks.
 
 Quantile q of n sorted values is the linear interpolation between the values
 at zero-based positions floor(q (n - 1)) and ceil(q (n - 1)).
@@ -25,6 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAX_GROUPS = 100_000
+SKETCH_ACCURACY = 10_000
+BRACKET_SLACK = 3.0  # bracket half-width in units of the sketch's rank error
+MAX_BRACKET_VALUES = 2_000_000
 
 
 def exact_quantiles(
@@ -36,6 +43,105 @@ def exact_quantiles(
 ) -> DataFrame:
     """Rows (group columns..., prob, value) for each group with a non-NULL value.
 
+    ``value`` is a double.  Groups without values are absent.
+    """
+    spark = df.sparkSession
+    g = list(group_cols)
+    probs = [float(p) for p in probs]
+    vals = df.select(*g, F.col(value_col).cast("double").alias("_v")).where(
+        F.col("_v").isNotNull() & ~F.isnan("_v")
+    )
+    eps = BRACKET_SLACK / SKETCH_ACCURACY
+    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-eps, eps)})
+    sketch = vals.groupBy(*g).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", edges, SKETCH_ACCURACY).alias("_edges"),
+        F.min("_v").alias("_min"),
+        F.max("_v").alias("_max"),
+    ).collect()
+    if len(sketch) > MAX_GROUPS:
+        raise ValueError(f"too many groups for exact quantiles: {len(sketch)}")
+    sketch = [r for r in sketch if r["_n"]]
+    key_fields = list(df.select(*g).schema.fields)
+    out_schema = T.StructType(key_fields + [T.StructField("prob", T.DoubleType()), T.StructField("value", T.DoubleType())])
+    if not sketch:
+        return spark.createDataFrame([], out_schema)
+
+    brackets = []
+    for gi, r in enumerate(sketch):
+        at = dict(zip(edges, r["_edges"]))
+        for pi, p in enumerate(probs):
+            lo = r["_min"] if p - eps <= 0 else at[min(1.0, max(0.0, p - eps))]
+            hi = r["_max"] if p + eps >= 1 else at[min(1.0, max(0.0, p + eps))]
+            brackets.append((*[r[c] for c in g], gi, pi, float(lo), float(hi)))
+    bracket_schema = T.StructType(
+        key_fields
+        + [
+            T.StructField("_gi", T.IntegerType()),
+            T.StructField("_pi", T.IntegerType()),
+            T.StructField("_lo", T.DoubleType()),
+            T.StructField("_hi", T.DoubleType()),
+        ]
+    )
+    table = spark.createDataFrame(brackets, bracket_schema).alias("b")
+    v = vals.alias("v")
+    on = F.lit(True)
+    for c in g:
+        on = on & F.col(f"v.{c}").eqNullSafe(F.col(f"b.{c}"))
+    matched = v.join(F.broadcast(table), on).select("b._gi", "b._pi", "b._lo", "b._hi", "v._v")
+    inside = F.col("_v").between(F.col("_lo"), F.col("_hi"))
+    below = matched.groupBy("_gi", "_pi").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    within = matched.where(inside).groupBy("_gi", "_pi", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    within_rows = within.limit(MAX_BRACKET_VALUES + 1).collect()
+    if len(within_rows) > MAX_BRACKET_VALUES:
+        return rank_quantiles(df, value_col, probs, group_cols, partitions)
+    below_counts = {(r["_gi"], r["_pi"]): int(r["_below"]) for r in below.collect()}
+    values: dict = {}
+    for r in within_rows:
+        values.setdefault((r["_gi"], r["_pi"]), []).append((r["_v"], int(r["_c"])))
+
+    out = []
+    for gi, r in enumerate(sketch):
+        n = int(r["_n"])
+        for pi, p in enumerate(probs):
+            pos = p * (n - 1)
+            ranks = (math.floor(pos), math.ceil(pos))
+            found = _walk(below_counts.get((gi, pi), 0), sorted(values.get((gi, pi), [])), ranks)
+            if found is None:
+                return rank_quantiles(df, value_col, probs, group_cols, partitions)
+            lo_v, hi_v = found
+            out.append((*[r[c] for c in g], p, lo_v + (pos - ranks[0]) * (hi_v - lo_v)))
+    return spark.createDataFrame(out, out_schema)
+
+
+def _walk(below: int, values: list[tuple[float, int]], ranks: tuple[int, int]):
+    """Values at two zero-based ranks, from the count below and sorted (value, count)."""
+    found = []
+    for rank in ranks:
+        if rank < below:
+            return None
+        cum = below
+        hit = None
+        for value, count in values:
+            if rank < cum + count:
+                hit = value
+                break
+            cum += count
+        if hit is None:
+            return None
+        found.append(hit)
+    return found[0], found[1]
+
+
+def rank_quantiles(
+    df: DataFrame,
+    value_col: str,
+    probs: Sequence[float],
+    group_cols: Sequence[str] = (),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Rows (group columns..., prob, value) for each group with a non-NULL value.
+
     ``value`` is a double.  Groups without values are absent.
     """
     spark = df.sparkSession

@@ -9,15 +9,14 @@ and starts at the one that failed.
 from __future__ import annotations
 
 import hashlib
-import json
-import os
 import time
 import traceback
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.plans import clustering, load, quality, rfm, sales, segments, timeline
-from cartlens.session import output_path, strip_scheme
+from cartlens.session import output_path
+from cartlens.sources.markers import read_record, write_record
 from cartlens.sources.writers import write_csv
 
 
@@ -56,7 +55,7 @@ STAGES = (
 
 def _state_dir(spark: SparkSession, folder: str) -> str:
     digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return os.path.join(strip_scheme(output_path(spark, "stages")), digest)
+    return output_path(spark, "stages", digest)
 
 
 def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,17 +65,16 @@ def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
     the error) or 'not_run' (after a failure).
     """
     state = _state_dir(spark, folder)
-    os.makedirs(state, exist_ok=True)
     rows = []
     failed = False
     for name, stage in STAGES:
-        marker = os.path.join(state, f"{name}.json")
+        marker = f"{state}/{name}"
         if failed:
             rows.append((name, "not_run", None, None))
             continue
-        if os.path.exists(marker):
-            with open(marker) as fh:
-                rows.append((name, "skipped", json.load(fh)["seconds"], None))
+        record = read_record(spark, marker)
+        if record is not None:
+            rows.append((name, "skipped", record["seconds"], None))
             continue
         start = time.time()
         try:
@@ -86,8 +84,6 @@ def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
             rows.append((name, "failed", time.time() - start, "".join(traceback.format_exception_only(exc)).strip()[:2000]))
             continue
         seconds = time.time() - start
-        with open(marker + ".tmp", "w") as fh:
-            json.dump({"seconds": seconds}, fh)
-        os.replace(marker + ".tmp", marker)
+        write_record(spark, marker, {"seconds": seconds})
         rows.append((name, "done", seconds, None))
     return spark.createDataFrame(rows, "stage string, status string, seconds double, error string")

@@ -12,41 +12,28 @@ order exists.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.session import strip_scheme
+from cartlens.sources.markers import read_record, write_record
 
 ORDER_KEY = ("order_id",)
 ITEM_KEY = ("order_id", "order_item_id")
 BATCH_COL = "batch_seq"
 
 
-def _pointer(table_dir: str) -> str:
-    return os.path.join(strip_scheme(table_dir), "_current")
-
-
-def current_version(table_dir: str) -> int | None:
-    path = _pointer(table_dir)
-    if not os.path.exists(path):
-        return None
-    with open(path) as fh:
-        return int(fh.read().strip())
+def current_version(spark: SparkSession, table_dir: str) -> int | None:
+    """Highest committed snapshot version, None before the first merge."""
+    record = read_record(spark, f"{table_dir}/_current")
+    return None if record is None else int(record["version"])
 
 
-def _commit(table_dir: str, version: int) -> None:
-    path = _pointer(table_dir)
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    tmp = path + ".tmp"
-    with open(tmp, "w") as fh:
-        fh.write(str(version))
-    os.replace(tmp, path)
+def _commit(spark: SparkSession, table_dir: str, version: int) -> None:
+    write_record(spark, f"{table_dir}/_current", {"version": version})
 
 
 def read_current(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    version = current_version(table_dir)
+    version = current_version(spark, table_dir)
     if version is None:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{table_dir}/v={version}")
@@ -65,13 +52,13 @@ def _latest_per_key(batch: DataFrame, key: tuple[str, ...]) -> DataFrame:
 def merge_table(spark: SparkSession, table_dir: str, batch: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Upsert ``batch`` into the keyed snapshot table at ``table_dir``."""
     incoming = _latest_per_key(batch, key)
-    version = current_version(table_dir)
+    version = current_version(spark, table_dir)
     stored = read_current(spark, table_dir, incoming.schema)
     kept = stored.join(incoming.select(*key), list(key), "left_anti")
     merged = kept.unionByName(incoming)
     new_version = 1 if version is None else version + 1
     merged.write.mode("overwrite").parquet(f"{table_dir}/v={new_version}")
-    _commit(table_dir, new_version)
+    _commit(spark, table_dir, new_version)
     return spark.read.parquet(f"{table_dir}/v={new_version}")
 
 
@@ -83,10 +70,10 @@ def merge_order_batch(spark: SparkSession, target_dir: str, orders: DataFrame, i
 
 
 def current_orders(spark: SparkSession, target_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{target_dir}/orders/v={current_version(f'{target_dir}/orders')}")
+    return spark.read.parquet(f"{target_dir}/orders/v={current_version(spark, f'{target_dir}/orders')}")
 
 
 def current_items(spark: SparkSession, target_dir: str) -> DataFrame:
     """Items whose order exists in the current orders snapshot."""
-    items = spark.read.parquet(f"{target_dir}/order_items/v={current_version(f'{target_dir}/order_items')}")
+    items = spark.read.parquet(f"{target_dir}/order_items/v={current_version(spark, f'{target_dir}/order_items')}")
     return items.join(current_orders(spark, target_dir).select(*ORDER_KEY), list(ORDER_KEY), "left_semi")

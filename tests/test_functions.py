@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.functions.parsing import coerce_count, parse_time
-from cartlens.functions.quantiles import exact_quantiles
+from cartlens.functions.quantiles import exact_quantiles, rank_quantiles
 from cartlens.functions.rounding import round2_even
 from cartlens.functions.stats import corrected_skewness
 
@@ -68,6 +68,15 @@ def test_exact_quantiles_match_numpy_interpolation(spark):
             assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
 
 
+@pytest.mark.parametrize("method", [exact_quantiles, rank_quantiles])
+def test_both_quantile_methods_handle_heavy_ties(spark, method):
+    values = [1.0] * 900 + [2.0] * 90 + [float(v) for v in range(3, 13)]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(4)
+    got = {r["prob"]: r["value"] for r in method(df, "v", [0.5, 0.9, 0.99, 0.995]).collect()}
+    for p in (0.5, 0.9, 0.99, 0.995):
+        assert got[p] == pytest.approx(float(np.quantile(values, p)), abs=1e-9)
+
+
 def test_exact_quantiles_of_empty_input(spark):
     df = spark.createDataFrame([], "v double")
     assert exact_quantiles(df, "v", [0.5]).collect() == []
