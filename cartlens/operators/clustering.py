@@ -170,39 +170,75 @@ def adjusted_rand_index(df: DataFrame, a: str, b: str) -> DataFrame:
 # ---------------------------------------------------------------- silhouette
 
 def _tile_sums(cols: list[str], labels: list[str], kmax: int):
-    """Per left person: summed distances to the right block's members of each cluster."""
-    out_cols = ["_id", "_lab"] + [f"s{j}" for j in range(kmax)]
+    """Per person of a tile: summed distances to the other block's members of each cluster.
+
+    A tile is a pair of blocks (left <= right).  Each distance is computed
+    once and credited to both of its people; a diagonal tile pairs a block
+    with itself.
+    """
+    out_cols = ["_id", "_lab", "_own"] + [f"s{j}" for j in range(kmax)]
+
+    def onehots(frame: pd.DataFrame) -> list[np.ndarray]:
+        result = []
+        for lab in labels:
+            values = frame[lab].to_numpy()
+            oh = np.zeros((len(frame), kmax))
+            ok = (values >= 0) & (values < kmax)
+            oh[np.nonzero(ok)[0], values[ok].astype(int)] = 1.0
+            result.append(oh)
+        return result
+
+    def rows(frame_in: pd.DataFrame, sums: list[np.ndarray]) -> list[pd.DataFrame]:
+        parts = []
+        ids = frame_in["_id"].to_numpy()
+        for li, s in enumerate(sums):
+            frame = pd.DataFrame(s, columns=[f"s{j}" for j in range(kmax)])
+            frame.insert(0, "_own", frame_in[labels[li]].to_numpy())
+            frame.insert(0, "_lab", li)
+            frame.insert(0, "_id", ids)
+            parts.append(frame)
+        return parts
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         left = pdf[pdf["_side"] == 0]
         right = pdf[pdf["_side"] == 1]
-        if left.empty or right.empty:
+        diagonal = right.empty
+        if diagonal:
+            right = left
+        if left.empty:
             return pd.DataFrame({c: [] for c in out_cols})
-        xr = right[cols].to_numpy(dtype=float)
-        onehots = []
-        for lab in labels:
-            lr = right[lab].to_numpy()
-            oh = np.zeros((len(right), kmax))
-            ok = (lr >= 0) & (lr < kmax)
-            oh[np.nonzero(ok)[0], lr[ok].astype(int)] = 1.0
-            onehots.append(oh)
         xl = left[cols].to_numpy(dtype=float)
-        ids = left["_id"].to_numpy()
-        chunk = max(1, 2_000_000 // max(1, len(right)))
-        parts = []
+        xr = right[cols].to_numpy(dtype=float)
+        # One-hot cluster matrices of all labellings side by side, so one
+        # matrix product per chunk reduces the distances for every labelling.
+        oh_l = np.hstack(onehots(left))
+        oh_r = np.hstack(onehots(right))
+        width = len(labels) * kmax
+        all_l = np.zeros((len(left), width))
+        all_r = np.zeros((len(right), width))
+        chunk = max(1, 1_000_000 // max(1, len(right)))
+        buf = None
         for start in range(0, len(left), chunk):
-            block = xl[start:start + chunk]
-            d2 = np.zeros((len(block), len(xr)))
+            stop = min(len(left), start + chunk)
+            if buf is None or buf.shape[0] != stop - start:
+                buf = np.empty((stop - start, len(right)))
+                d = np.empty_like(buf)
             for dim in range(xr.shape[1]):
-                diff = block[:, dim][:, None] - xr[:, dim][None, :]
-                d2 += diff * diff
-            d = np.sqrt(d2)
-            for li, oh in enumerate(onehots):
-                s = d @ oh
-                frame = pd.DataFrame(s, columns=[f"s{j}" for j in range(kmax)])
-                frame.insert(0, "_lab", li)
-                frame.insert(0, "_id", ids[start:start + chunk])
-                parts.append(frame)
+                np.subtract.outer(xl[start:stop, dim], xr[:, dim], out=buf)
+                np.multiply(buf, buf, out=buf)
+                if dim == 0:
+                    d[...] = buf
+                else:
+                    d += buf
+            np.sqrt(d, out=d)
+            all_l[start:stop] += d @ oh_r
+            if not diagonal:
+                all_r += d.T @ oh_l[start:stop]
+        sums_l = [all_l[:, li * kmax:(li + 1) * kmax] for li in range(len(labels))]
+        sums_r = [all_r[:, li * kmax:(li + 1) * kmax] for li in range(len(labels))]
+        parts = rows(left, sums_l)
+        if not diagonal:
+            parts += rows(right, sums_r)
         return pd.concat(parts, ignore_index=True)
 
     return run
@@ -249,9 +285,6 @@ def silhouettes(
     labels = list(labels)
     cols = list(cols)
     base = df.select(F.col(id_col).cast("string").alias("_id"), *cols, *[F.col(l).cast("int").alias(l) for l in labels])
-    stats = base.agg(F.count(F.lit(1)).alias("n"), *[F.max(l).alias(l) for l in labels]).first()
-    n = int(stats["n"])
-    kmax = max(int(stats[l]) for l in labels) + 1 if n else 1
     size_rows = (
         base.select(F.inline(F.array(*[F.struct(F.lit(i).alias("li"), F.col(l).alias("j")) for i, l in enumerate(labels)])))
         .groupBy("li", "j")
@@ -259,25 +292,30 @@ def silhouettes(
         .collect()
     )
     sizes = {(int(r["li"]), int(r["j"])): int(r["count"]) for r in size_rows}
+    n = sum(c for (li, _j), c in sizes.items() if li == 0)
+    kmax = max((j for (_li, j) in sizes), default=0) + 1
     for i, l in enumerate(labels):
         k = sum(1 for (li, _j) in sizes if li == i)
         _require_cluster_count(k, n)
     blocks = max(1, math.ceil(n / block_rows))
     blocked = base.withColumn("_blk", F.pmod(F.xxhash64("_id"), F.lit(blocks)).cast("int"))
-    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = blocked.select("*", F.lit(0).alias("_side"), F.col("_blk").alias("_tl"), others.alias("_tr"))
-    right = blocked.select("*", F.lit(1).alias("_side"), others.alias("_tl"), F.col("_blk").alias("_tr"))
+    last = F.lit(blocks - 1)
+    # Tile (l, r) with l <= r: block l as the left side, block r (if different) as the right side.
+    left = blocked.select("*", F.lit(0).alias("_side"), F.col("_blk").alias("_tl"), F.explode(F.sequence(F.col("_blk"), last)).alias("_tr"))
+    right = blocked.where(F.col("_blk") > 0).select(
+        "*", F.lit(1).alias("_side"), F.explode(F.sequence(F.lit(0), F.col("_blk") - 1)).alias("_tl"), F.col("_blk").alias("_tr")
+    )
+    tiles = blocks * (blocks + 1) // 2
     sum_schema = T.StructType(
-        [T.StructField("_id", T.StringType()), T.StructField("_lab", T.IntegerType())]
+        [T.StructField("_id", T.StringType()), T.StructField("_lab", T.IntegerType()), T.StructField("_own", T.IntegerType())]
         + [T.StructField(f"s{j}", T.DoubleType()) for j in range(kmax)]
     )
-    partial = left.unionByName(right).groupBy("_tl", "_tr").applyInPandas(_tile_sums(cols, labels, kmax), sum_schema)
-    totals = partial.groupBy("_id", "_lab").agg(*[F.sum(f"s{j}").alias(f"s{j}") for j in range(kmax)])
-    own = base.select(
-        "_id", F.inline(F.array(*[F.struct(F.lit(i).alias("_lab"), F.col(l).alias("_own")) for i, l in enumerate(labels)]))
-    )
-    joined = totals.join(own, ["_id", "_lab"])
-    scores = joined.mapInPandas(_silhouette_finish(labels, sizes, kmax), "_lab int, s double")
+    # Tiles are CPU-heavy but small in bytes: a fixed partition count keeps
+    # adaptive execution from packing many tiles into one task.
+    spread = left.unionByName(right).repartition(tiles, "_tl", "_tr")
+    partial = spread.groupBy("_tl", "_tr").applyInPandas(_tile_sums(cols, labels, kmax), sum_schema)
+    totals = partial.groupBy("_id", "_lab", "_own").agg(*[F.sum(f"s{j}").alias(f"s{j}") for j in range(kmax)])
+    scores = totals.mapInPandas(_silhouette_finish(labels, sizes, kmax), "_lab int, s double")
     result = {int(r["_lab"]): float(r["m"]) for r in scores.groupBy("_lab").agg(F.avg("s").alias("m")).collect()}
     return {l: result[i] for i, l in enumerate(labels)}
 

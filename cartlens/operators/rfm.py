@@ -20,6 +20,7 @@ from cartlens.functions.parsing import parse_time
 from cartlens.functions.quantiles import exact_quantiles, pivot_quantiles, quantile_row
 from cartlens.functions.stats import corrected_skewness
 from cartlens.operators.sales import EXCLUDED_FROM_MONTHLY
+from cartlens.sources.tables import distinct_rows
 
 RFM_COLUMNS = ("customer_unique_id", "recency", "frequency", "monetary")
 FREQUENCY_CAP_QUANTILE = 0.99
@@ -28,7 +29,7 @@ SCALED_FROM = ("recency", "frequency_log", "monetary_log")
 
 
 def build_customer_rfm(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per person with a qualifying order (inputs copy-free).
+    """One row per person with a qualifying order; copies count once.
 
     Qualifying: status neither canceled nor unavailable, purchase time
     parses, customer record found, at least one admissible item (price and
@@ -36,16 +37,25 @@ def build_customer_rfm(orders: DataFrame, customers: DataFrame, items: DataFrame
     purchase date plus one day; recency counts calendar days to it.
     """
     admissible = (
-        items.where((F.col("price") >= 0) & (F.col("freight_value") >= 0))
+        distinct_rows(
+            items.where((F.col("price") >= 0) & (F.col("freight_value") >= 0)).select(
+                "order_id", "order_item_id", "price", "freight_value"
+            ),
+            "order_items",
+        )
         .groupBy("order_id")
         .agg(F.sum(F.col("price") + F.col("freight_value")).alias("revenue"))
     )
-    qualifying = (
+    kept = (
         orders.where(~F.col("order_status").isin(*EXCLUDED_FROM_MONTHLY))
         .select("order_id", "customer_id", F.to_date(parse_time("order_purchase_timestamp")).alias("purchase_date"))
         .where(F.col("purchase_date").isNotNull())
+    )
+    records = distinct_rows(customers.select("customer_id", "customer_unique_id"), "customers")
+    qualifying = (
+        distinct_rows(kept, "shop_orders")
         .join(admissible, "order_id")
-        .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+        .join(records, "customer_id")
     )
     per_person = qualifying.groupBy("customer_unique_id").agg(
         F.max("purchase_date").alias("last_purchase"),

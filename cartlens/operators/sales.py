@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.parsing import parse_time
 from cartlens.functions.rounding import money
+from cartlens.sources.tables import distinct_rows
 
 EXCLUDED_FROM_MONTHLY = ("canceled", "unavailable")
 DELIVERED = "delivered"
@@ -30,8 +31,9 @@ def unit_revenue() -> F.Column:
 
 
 def items_per_order(items: DataFrame) -> DataFrame:
-    """Per order: item rows and revenue (NULL if every item lacks a price)."""
-    return items.groupBy("order_id").agg(
+    """Per order: distinct item rows and revenue (NULL if every item lacks a price)."""
+    unique = distinct_rows(items.select("order_id", "order_item_id", "price", "freight_value"), "order_items")
+    return unique.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items"),
         F.sum(unit_revenue()).alias("revenue"),
     )
@@ -40,13 +42,14 @@ def items_per_order(items: DataFrame) -> DataFrame:
 def sales_kpis(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
     """One row of headline figures over all orders, whatever their status.
 
-    Inputs are copy-free.  Orders without a customer record drop out; items
-    of absent orders never count.
+    Copies count once.  Orders without a customer record drop out; items of
+    absent orders never count.
     """
     per_order = items_per_order(items)
+    records = distinct_rows(customers.select("customer_id", "customer_unique_id"), "customers")
     joined = (
-        orders.select("order_id", "customer_id")
-        .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+        distinct_rows(orders.select("order_id", "customer_id"), "shop_orders")
+        .join(records, "customer_id")
         .join(per_order, "order_id", "left")
     )
     agg = joined.agg(
@@ -73,7 +76,7 @@ def _revenue_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
         .select("order_id", parse_time("order_purchase_timestamp").alias("purchased"))
         .where(F.col("purchased").isNotNull())
     )
-    return kept.join(items_per_order(items), "order_id")
+    return distinct_rows(kept, "shop_orders").join(items_per_order(items), "order_id")
 
 
 def monthly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -113,9 +116,12 @@ def category_revenue_unrounded(
     may be skewed by a few best-selling products, which adaptive execution
     splits.  The translation list is small and fixed, so it is broadcast.
     """
-    delivered = orders.where(F.col("order_status") == DELIVERED).select("order_id")
+    delivered = distinct_rows(orders.where(F.col("order_status") == DELIVERED).select("order_id"), "shop_orders")
+    unique_items = distinct_rows(
+        items.select("order_id", "order_item_id", "product_id", "price", "freight_value"), "order_items"
+    )
     per_product = (
-        items.join(delivered, "order_id")
+        unique_items.join(delivered, "order_id")
         .groupBy("order_id", "product_id")
         .agg(F.count(F.lit(1)).alias("items"), F.sum(unit_revenue()).alias("revenue"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import rfm as ops
-from cartlens.sources.tables import read_distinct
+from cartlens.sources.tables import read_table
 from cartlens.sources.writers import write_table
 
 
@@ -16,9 +16,9 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     written table instead of joining the raw tables again.
     """
     return ops.build_customer_rfm(
-        read_distinct(spark, folder, "shop_orders"),
-        read_distinct(spark, folder, "customers"),
-        read_distinct(spark, folder, "order_items"),
+        read_table(spark, folder, "shop_orders"),
+        read_table(spark, folder, "customers"),
+        read_table(spark, folder, "order_items"),
     ).checkpoint(eager=True)
 
 
