@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartlens.session import checkpoint_root
+
 MAX_GROUPS = 100_000
 SKETCH_ACCURACY = 10_000
 BRACKET_SLACK = 3.0  # bracket half-width in units of the sketch's rank error
@@ -145,6 +147,7 @@ def rank_quantiles(
     ``value`` is a double.  Groups without values are absent.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     g = list(group_cols)
     v = F.col(value_col).cast("double")
     vals = df.select(*g, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))

@@ -142,7 +142,10 @@ def davies_bouldin(df: DataFrame, cols: Sequence[str] = FEATURES, label: str = "
 def adjusted_rand_index_value(df: DataFrame, a: str, b: str) -> float:
     """ARI from the contingency table of two labellings (a few cells)."""
     cells = df.groupBy(a, b).agg(F.count(F.lit(1)).alias("n")).collect()
-    comb2 = lambda x: x * (x - 1) / 2.0
+
+    def comb2(x: float) -> float:
+        return x * (x - 1) / 2.0
+
     rows: dict = {}
     cols: dict = {}
     index = 0.0

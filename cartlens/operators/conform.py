@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.parsing import coerce_count, parse_time
+from cartlens.session import checkpoint_root
 
 SIZE_TYPE = "decimal(10,2)"
 MONEY_TYPE = "decimal(12,2)"
@@ -126,6 +127,7 @@ def number_rows(df: DataFrame, name: str = "row_id", start: int = 1) -> DataFram
     global ones.
     """
     local_bits = 33
+    checkpoint_root(df.sparkSession)
     tagged = (
         df.withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", local_bits))

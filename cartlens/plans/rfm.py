@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import rfm as ops
 from cartlens.sources.tables import read_table
+from cartlens.session import checkpoint_root
 from cartlens.sources.writers import write_table
 
 
@@ -15,6 +16,7 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     The rows are checkpointed, so the several passes of later stages read the
     written table instead of joining the raw tables again.
     """
+    checkpoint_root(spark)
     return ops.build_customer_rfm(
         read_table(spark, folder, "shop_orders"),
         read_table(spark, folder, "customers"),

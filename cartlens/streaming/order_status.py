@@ -18,7 +18,10 @@ DELTA_SCHEMA = "order_status string, orders bigint"
 def start(orders: DataFrame, sink_dir: str, checkpoint: str) -> None:
     """Run the counting stream over everything available (restartable)."""
     first_seen = orders.select("order_id", "order_status").dropDuplicates(["order_id"])
-    reduce = lambda batch: batch.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
+
     run_to_end(first_seen.writeStream.foreachBatch(delta_writer(sink_dir, reduce)), checkpoint)
 
 
