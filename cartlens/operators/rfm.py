@@ -28,13 +28,13 @@ SCALED = ("recency_scaled", "frequency_scaled", "monetary_scaled")
 SCALED_FROM = ("recency", "frequency_log", "monetary_log")
 
 
-def build_customer_rfm(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per person with a qualifying order; copies count once.
+def person_activity(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """Per person with a qualifying order: last purchase date, orders, revenue.
 
-    Qualifying: status neither canceled nor unavailable, purchase time
-    parses, customer record found, at least one admissible item (price and
-    freight present and not negative).  as_of is the latest qualifying
-    purchase date plus one day; recency counts calendar days to it.
+    Copies count once.  Qualifying: status neither canceled nor unavailable,
+    purchase time parses, customer record found, at least one admissible
+    item (price and freight present and not negative).  Orders and items are
+    partitioned by order id once and joined without a further shuffle.
     """
     admissible = (
         distinct_rows(
@@ -52,18 +52,21 @@ def build_customer_rfm(orders: DataFrame, customers: DataFrame, items: DataFrame
         .where(F.col("purchase_date").isNotNull())
     )
     records = distinct_rows(customers.select("customer_id", "customer_unique_id"), "customers")
-    qualifying = (
-        distinct_rows(kept, "shop_orders")
-        .join(admissible, "order_id")
-        .join(records, "customer_id")
-    )
-    per_person = qualifying.groupBy("customer_unique_id").agg(
+    qualifying = distinct_rows(kept, "shop_orders").join(admissible, "order_id").join(records, "customer_id")
+    return qualifying.groupBy("customer_unique_id").agg(
         F.max("purchase_date").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("revenue").alias("monetary"),
     )
-    as_of = per_person.agg(F.date_add(F.max("last_purchase"), 1).alias("as_of"))
-    return per_person.crossJoin(F.broadcast(as_of)).select(
+
+
+def rfm_from_activity(activity: DataFrame, as_of: F.Column | None = None) -> DataFrame:
+    """RFM rows; as_of defaults to the latest purchase plus one day (one-row broadcast)."""
+    if as_of is None:
+        frame = activity.crossJoin(F.broadcast(activity.agg(F.date_add(F.max("last_purchase"), 1).alias("as_of"))))
+    else:
+        frame = activity.withColumn("as_of", as_of)
+    return frame.select(
         "customer_unique_id",
         F.datediff("as_of", "last_purchase").cast("int").alias("recency"),
         F.col("frequency").cast("bigint"),
@@ -71,6 +74,15 @@ def build_customer_rfm(orders: DataFrame, customers: DataFrame, items: DataFrame
     )
 
 
+def build_customer_rfm(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per person with a qualifying order; copies count once.
+
+    recency counts calendar days from the last qualifying purchase to as_of,
+    the latest qualifying purchase date plus one day.
+    """
+    return rfm_from_activity(person_activity(orders, customers, items))
+
+
 def validate_rfm(rfm: DataFrame) -> DataFrame:
     """One-row report of the guards checked before clustering."""
     def missing(c: str):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens.operators import rfm as ops
 from cartlens.sources.tables import read_table
@@ -17,11 +18,14 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     written table instead of joining the raw tables again.
     """
     checkpoint_root(spark)
-    return ops.build_customer_rfm(
+    activity = ops.person_activity(
         read_table(spark, folder, "shop_orders"),
         read_table(spark, folder, "customers"),
         read_table(spark, folder, "order_items"),
     ).checkpoint(eager=True)
+    last = activity.agg(F.max("last_purchase")).first()[0]
+    as_of = F.date_add(F.lit(last), 1) if last is not None else F.lit(None).cast("date")
+    return ops.rfm_from_activity(activity, as_of)
 
 
 def features(spark: SparkSession, folder: str) -> tuple[DataFrame, ops.ScalingModel]:
