@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -68,11 +67,6 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, never reused folder below the checkpoint root."""
-    return f"{checkpoint_root(spark)}/cartlens-scratch/{name}-{uuid.uuid4().hex}"
-
-
 def strip_scheme(path: str) -> str:
     """Local path of a ``file:`` URI, for helpers that touch the file system."""
     if path.startswith("file:"):
