@@ -384,12 +384,31 @@ def davies_bouldin_many(df: DataFrame, moments: dict[str, list[dict]], cols: Seq
     return out
 
 
-def score_labellings(df: DataFrame, id_col: str, labels: Sequence[str], cols: Sequence[str] = FEATURES) -> dict[str, dict]:
-    """Inertia, exact silhouette, Calinski-Harabasz and Davies-Bouldin per labelling."""
+def score_labellings(
+    df: DataFrame,
+    id_col: str,
+    labels: Sequence[str],
+    cols: Sequence[str] = FEATURES,
+    silhouette_sample: int | None = None,
+) -> dict[str, dict]:
+    """Inertia, silhouette, Calinski-Harabasz and Davies-Bouldin per labelling.
+
+    The silhouette is exact (all pairs) unless ``silhouette_sample`` is set:
+    then each labelling is scored on a uniform sample of at most that many
+    people against everyone, a linear pass for inputs too large for all pairs.
+    """
     labels = list(labels)
     moments = moments_many(df, labels, cols)
     dbs = davies_bouldin_many(df, moments, cols)
-    sils = silhouettes(df, id_col, labels, cols)
+    if silhouette_sample is None:
+        sils = silhouettes(df, id_col, labels, cols)
+    else:
+        from cartlens.operators.approx import sample_silhouette
+
+        sils = {
+            l: sample_silhouette(df.withColumnRenamed(l, "_label"), id_col, "_label", cols, silhouette_sample).first()["silhouette"]
+            for l in labels
+        }
     return {
         l: {
             "inertia": float(sum(c["ss"] for c in moments[l])),

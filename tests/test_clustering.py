@@ -151,3 +151,11 @@ def test_stability_levels_are_ordered(a, b):
     bounds = [bound for bound, _ in STABILITY_LEVELS]
     assert bounds == sorted(bounds, reverse=True)
     assert a > b
+
+
+def test_sampled_scores_equal_exact_when_the_sample_is_everyone(spark, twelve):
+    _, people = twelve
+    exact = clustering.score_labellings(people, "customer_unique_id", ["cluster"])["cluster"]
+    sampled = clustering.score_labellings(people, "customer_unique_id", ["cluster"], silhouette_sample=100)["cluster"]
+    assert sampled["silhouette_score"] == pytest.approx(exact["silhouette_score"], abs=1e-9)
+    assert sampled["inertia"] == pytest.approx(exact["inertia"])

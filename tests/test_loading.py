@@ -9,7 +9,6 @@ import os
 import tempfile
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
