@@ -33,8 +33,8 @@ def person_activity(orders: DataFrame, customers: DataFrame, items: DataFrame) -
 
     Copies count once.  Qualifying: status neither canceled nor unavailable,
     purchase time parses, customer record found, at least one admissible
-    item (price and freight present and not negative).  Orders and items are
-    partitioned by order id once and joined without a further shuffle.
+    item (price and freight present and not negative).  Items are reduced
+    to one row per order before the joins.
     """
     admissible = (
         distinct_rows(

@@ -39,13 +39,11 @@ def read_distinct(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def distinct_rows(df: DataFrame, name: str) -> DataFrame:
     """Collapse re-sent copies: by the copy key where the table has one.
 
-    Rows are hash-partitioned on the first key column (the order or customer
-    id) before collapsing, so the collapse needs no shuffle of its own and a
-    later join or grouping on that id reuses the same partitioning.  Project
-    and filter before calling this: copies are equal rows, so filtering first
-    is safe and lets the filter reach the Parquet scan.
+    The collapse is an aggregation on the whole key (with a map-side partial
+    step), so even an order holding a large share of all items is spread over
+    tasks by its item numbers.  Project and filter before calling this:
+    copies are equal rows, so filtering first is safe and lets the filter
+    reach the Parquet scan.
     """
     keys = COPY_KEYS.get(name)
-    if not keys:
-        return df.dropDuplicates()
-    return df.repartition(keys[0]).dropDuplicates(keys)
+    return df.dropDuplicates(keys) if keys else df.dropDuplicates()
