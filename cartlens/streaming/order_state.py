@@ -1,9 +1,11 @@
 """Per-order state for streams of orders and items arriving in any order.
 
-Order rows and item rows are unioned into one event stream keyed by order
-id and folded with ``applyInPandasWithState``.  The state of an order holds
-whether its row has been seen (and if it qualifies), the ids of the items
-seen (so re-sent items count once) and the items waiting for their order.
+Re-sent items are dropped first by streaming deduplication on the whole
+item key (order id and item number), whose state is spread over tasks by
+that key.  Order rows and the remaining item rows are unioned into one event
+stream keyed by order id and folded with ``applyInPandasWithState``.  The
+state of an order is constant in size: whether its row has been seen (and if
+it qualifies), and the count and revenue of items waiting for their order.
 Whenever the order's contribution grows, the fold emits a change row:
 (order_id, customer_id, period, d_orders, d_items, d_revenue), where
 d_orders is 1 the first time the order qualifies with at least one item.
@@ -21,7 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 EVENT_COLUMNS = ("order_id", "kind", "ok", "period", "customer_id", "item_id", "revenue")
 OUTPUT_SCHEMA = "order_id string, customer_id string, period date, d_orders bigint, d_items bigint, d_revenue decimal(38,2)"
 STATE_SCHEMA = (
-    "seen boolean, ok boolean, period date, customer_id string, items string, "
+    "seen boolean, ok boolean, period date, customer_id string, "
     "pending_items bigint, pending_revenue string, counted boolean"
 )
 
@@ -39,8 +41,8 @@ def order_events(orders: DataFrame, ok: F.Column, period: F.Column) -> DataFrame
 
 
 def item_events(items: DataFrame, admissible: F.Column) -> DataFrame:
-    """Item rows that count; their revenue is price + freight (NULL adds nothing)."""
-    return items.where(admissible).select(
+    """Distinct item rows that count; revenue is price + freight (NULL adds nothing)."""
+    return items.where(admissible).dropDuplicates(["order_id", "order_item_id"]).select(
         "order_id",
         F.lit("i").alias("kind"),
         F.lit(None).cast("boolean").alias("ok"),
@@ -54,40 +56,34 @@ def item_events(items: DataFrame, admissible: F.Column) -> DataFrame:
 def _fold(key, frames, state):
     order_id = key[0]
     if state.exists:
-        seen, ok, period, customer_id, items, pending_items, pending_revenue, counted = state.get
-        known = set(items.split(",")) if items else set()
+        seen, ok, period, customer_id, pending_items, pending_revenue, counted = state.get
         pending_items = int(pending_items)
         pending_revenue = Decimal(pending_revenue)
     else:
         seen, ok, period, customer_id, counted = False, False, None, None, False
-        known, pending_items, pending_revenue = set(), 0, Decimal("0")
-    d_items, d_revenue, d_orders = 0, Decimal("0"), 0
+        pending_items, pending_revenue = 0, Decimal("0")
+    new_items, new_revenue = 0, Decimal("0")
     for pdf in frames:
-        for row in pdf.itertuples(index=False):
-            if row.kind == "o":
-                if seen:
-                    continue
-                seen, ok, period, customer_id = True, bool(row.ok), row.period, row.customer_id
-                if ok and pending_items:
-                    d_items += pending_items
-                    d_revenue += pending_revenue
-                pending_items, pending_revenue = 0, Decimal("0")
-            else:
-                item = str(int(row.item_id))
-                if item in known:
-                    continue
-                known.add(item)
-                revenue = row.revenue if row.revenue is not None and not pd.isna(row.revenue) else Decimal("0")
-                if seen:
-                    if ok:
-                        d_items += 1
-                        d_revenue += Decimal(revenue)
-                else:
-                    pending_items += 1
-                    pending_revenue += Decimal(revenue)
+        orders = pdf[pdf["kind"] == "o"]
+        items = pdf[pdf["kind"] == "i"]
+        if not seen and len(orders):
+            first = orders.iloc[0]
+            seen, ok, period, customer_id = True, bool(first["ok"]), first["period"], first["customer_id"]
+        if len(items):
+            new_items += len(items)
+            new_revenue += sum((Decimal(v) for v in items["revenue"] if v is not None and not pd.isna(v)), Decimal("0"))
+    d_items, d_revenue, d_orders = 0, Decimal("0"), 0
+    if seen:
+        if ok:
+            d_items = pending_items + new_items
+            d_revenue = pending_revenue + new_revenue
+        pending_items, pending_revenue = 0, Decimal("0")
+    else:
+        pending_items += new_items
+        pending_revenue += new_revenue
     if seen and ok and d_items and not counted:
         d_orders, counted = 1, True
-    state.update((seen, ok, period, customer_id, ",".join(sorted(known)), pending_items, str(pending_revenue), counted))
+    state.update((seen, ok, period, customer_id, pending_items, str(pending_revenue), counted))
     if d_items:
         yield pd.DataFrame(
             {
