@@ -99,7 +99,9 @@ def cluster_profile_fixed(spark: SparkSession, folder: str) -> DataFrame:
 def segment_labels_fixed(spark: SparkSession, folder: str) -> DataFrame:
     """Segment name of each fixed-point cluster; customer segments written."""
     people, names = segmented_people(spark, folder)
-    write_csv(people.select(*CUSTOMER_SEGMENT_COLUMNS), "customer_segments", single_file=False)
+    as_double = {"recency", "frequency", "monetary"}
+    rows = people.select(*[F.col(c).cast("double").alias(c) if c in as_double else F.col(c) for c in CUSTOMER_SEGMENT_COLUMNS])
+    write_csv(rows, "customer_segments", single_file=False)
     return names
 
 

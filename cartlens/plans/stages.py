@@ -8,14 +8,13 @@ and starts at the one that failed.
 
 from __future__ import annotations
 
-import hashlib
 import time
 import traceback
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.plans import clustering, load, quality, rfm, sales, segments, timeline
-from cartlens.session import output_path
+from cartlens.session import input_key, output_path
 from cartlens.sources.markers import read_record, write_record
 from cartlens.sources.writers import write_csv
 
@@ -54,8 +53,7 @@ STAGES = (
 
 
 def _state_dir(spark: SparkSession, folder: str) -> str:
-    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return output_path(spark, "stages", digest)
+    return output_path(spark, "stages", input_key(folder))
 
 
 def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:

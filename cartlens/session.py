@@ -8,6 +8,7 @@ created when the setting is missing, which happens in local test sessions.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -67,6 +68,18 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def input_key(folder: str) -> str:
+    """Short key of an input folder and the library version, naming resumable state.
+
+    Completion records, saved models and stage records are kept per input and
+    per version, so state left by another input or an older version is never
+    taken for finished work.
+    """
+    from cartlens import __version__
+
+    return hashlib.sha1(f"{__version__}|{folder.rstrip('/')}".encode()).hexdigest()[:12]
+
+
 def strip_scheme(path: str) -> str:
     """Local path of a ``file:`` URI, for helpers that touch the file system."""
     if path.startswith("file:"):
