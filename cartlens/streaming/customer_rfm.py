@@ -36,6 +36,12 @@ def start_customers(customers: DataFrame, sink_dir: str, checkpoint: str) -> Non
     run_to_end(records.writeStream.foreachBatch(delta_writer(sink_dir, lambda b: b)), checkpoint)
 
 
+def refresh_table(spark: SparkSession, order_sink: str, customer_sink: str, target: str) -> DataFrame:
+    """Write the current RFM table (after a micro-batch run) and return it read back."""
+    current(spark, order_sink, customer_sink).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def current(spark: SparkSession, order_sink: str, customer_sink: str) -> DataFrame:
     changes = read_deltas(spark, order_sink, OUTPUT_SCHEMA)
     records = read_deltas(spark, customer_sink, CUSTOMER_SCHEMA).dropDuplicates(["customer_id"])
