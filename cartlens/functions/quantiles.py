@@ -33,6 +33,8 @@ from cartlens.session import checkpoint_root
 MAX_GROUPS = 100_000
 SKETCH_ACCURACY = 10_000
 BRACKET_SLACK = 3.0  # bracket half-width in units of the sketch's rank error
+# The sketch bounds each bracket to about 2 * BRACKET_SLACK * n / SKETCH_ACCURACY
+# distinct values; past this many the rank-interval method is used instead.
 MAX_BRACKET_VALUES = 2_000_000
 
 
@@ -91,16 +93,27 @@ def exact_quantiles(
     for c in g:
         on = on & F.col(f"v.{c}").eqNullSafe(F.col(f"b.{c}"))
     matched = v.join(F.broadcast(table), on).select("b._gi", "b._pi", "b._lo", "b._hi", "v._v")
+    # One aggregation: per target, the count below the bracket (value NULL)
+    # and the distinct values inside it with their counts.
+    below = F.col("_v") < F.col("_lo")
     inside = F.col("_v").between(F.col("_lo"), F.col("_hi"))
-    below = matched.groupBy("_gi", "_pi").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    within = matched.where(inside).groupBy("_gi", "_pi", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    within_rows = within.limit(MAX_BRACKET_VALUES + 1).collect()
-    if len(within_rows) > MAX_BRACKET_VALUES:
+    counted = (
+        matched.where(below | inside)
+        .select("_gi", "_pi", F.when(inside, F.col("_v")).alias("_k"))
+        .groupBy("_gi", "_pi", "_k")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .collect()
+    )
+    if sum(1 for r in counted if r["_k"] is not None) > MAX_BRACKET_VALUES:
         return rank_quantiles(df, value_col, probs, group_cols, partitions)
-    below_counts = {(r["_gi"], r["_pi"]): int(r["_below"]) for r in below.collect()}
+    below_counts: dict = {}
     values: dict = {}
-    for r in within_rows:
-        values.setdefault((r["_gi"], r["_pi"]), []).append((r["_v"], int(r["_c"])))
+    for r in counted:
+        key = (r["_gi"], r["_pi"])
+        if r["_k"] is None:
+            below_counts[key] = int(r["_c"])
+        else:
+            values.setdefault(key, []).append((r["_k"], int(r["_c"])))
 
     out = []
     for gi, r in enumerate(sketch):

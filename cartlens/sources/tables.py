@@ -37,13 +37,14 @@ def read_distinct(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame, name: str) -> DataFrame:
-    """Collapse re-sent copies: by the copy key where the table has one.
-
-    The collapse is an aggregation on the whole key (with a map-side partial
-    step), so even an order holding a large share of all items is spread over
-    tasks by its item numbers.  Project and filter before calling this:
-    copies are equal rows, so filtering first is safe and lets the filter
-    reach the Parquet scan.
+    """Collapse re-sent copies of a (projected, filtered) raw table.
+
+    Rows that share a table's copy key (``COPY_KEYS``) are whole copies of
+    each other, so collapsing equal rows is the same as keeping one row per
+    key.  Equal rows collapse in a hash aggregation with a map-side partial
+    step: a large group of copies shrinks before the shuffle, and no
+    sort-based ``first()`` per key is needed.  Project and filter before
+    calling this: filtering copies first is safe and lets the filter reach
+    the Parquet scan.
     """
-    keys = COPY_KEYS.get(name)
-    return df.dropDuplicates(keys) if keys else df.dropDuplicates()
+    return df.dropDuplicates()
