@@ -156,3 +156,17 @@ def test_streams_equal_the_batch_reports_after_restart(spark):
     got = [tuple(r) for r in monthly_revenue.current(spark, f"{base}/s2").collect()]
     assert [(str(m), o, ro, n) for m, o, ro, n, _ in got] == [("2022-01-01", 1, 1, 2), ("2022-02-01", 1, 1, 1)]
     assert got[0][4] == Decimal("11.00")
+
+
+def test_directory_report_counts_records_not_lines(spark):
+    from cartlens.sources.csv import directory_report
+
+    folder = tempfile.mkdtemp(prefix="csv-folder-")
+    with open(os.path.join(folder, "b_table.csv"), "w", newline="", encoding="utf-8") as fh:
+        fh.write('id,note\n1,"two\nlines"\n2,plain\n')
+    with open(os.path.join(folder, "a_table.csv"), "w", newline="", encoding="utf-8") as fh:
+        fh.write("x,y,z\n1,2,3\n")
+    with open(os.path.join(folder, "notes.txt"), "w", encoding="utf-8") as fh:
+        fh.write("not a table\n")
+    rows = [tuple(r) for r in directory_report(spark, "file://" + folder).collect()]
+    assert rows == [("a_table.csv", 1, 3, ["x", "y", "z"]), ("b_table.csv", 2, 2, ["id", "note"])]
