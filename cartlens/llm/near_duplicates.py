@@ -7,11 +7,9 @@ second: ``m`` tuples on either side make ``m * m`` tables, so the number of
 MinHashes is about the square root of what separate tables would need.
 Every candidate is confirmed on the full sets.
 
-Documents with the same set are handled as one.  Within a table bucket no
-pairs are listed: all members are compared with the bucket's most central
-document, and only buckets that still hold unconnected documents go on with
-further centres until none is left, so large groups cost one comparison per
-member and no link is lost.
+Documents with the same set are handled as one.  Within a bucket of a table no
+pairs are listed: members are compared with one of them at a time, so a large
+group costs one comparison per member.
 """
 
 from __future__ import annotations
@@ -34,6 +32,8 @@ SHINGLE_WORDS = 5
 TUPLE = 3
 #: Chance that two documents exactly at the threshold meet in no table.
 MISS = 2e-4
+#: Choices of members by which a bucket compares the components in it.
+TURNS = 4
 
 
 def tuples_per_side(min_percent: int) -> int:
@@ -122,40 +122,51 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, min_percent: int) -> DataF
     return joined.where(100 * both >= min_percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
-def _links(members: DataFrame, shingles: DataFrame, min_percent: int) -> DataFrame:
-    """Confirmed links that connect all similar sets, and their components: ``(node, component)``."""
-    spark = members.sparkSession
-    labels, links = None, None
-    centres = 1
-    while True:
-        part = F.pmod(F.xxhash64("set_id", "bucket"), F.lit(centres))
-        chosen = members.groupBy("bucket", part.alias("part")).agg(
-            F.max_by(F.struct("set_id", "n_shingles"), F.struct("weight", "set_id")).alias("centre")
-        )
-        label = F.coalesce("label", "set_id") if labels is not None else F.col("set_id")
-        chosen = chosen.select("bucket", F.col("centre.set_id").alias("centre"), F.col("centre.n_shingles").alias("n_centre"))
-        pairs = members.join(chosen, "bucket").where("set_id <> centre").where(
-            F.least("n_shingles", "n_centre") * 100 >= F.greatest("n_shingles", "n_centre") * min_percent
-        )
-        if labels is not None:
-            of_centre = labels.select(F.col("node").alias("centre"), F.col("component").alias("centre_label"))
-            pairs = pairs.join(of_centre, "centre", "left").where(label != F.coalesce("centre_label", "centre"))
-        pairs = pairs.select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")).distinct()
-        new = stored(_confirmed(pairs, shingles, min_percent))
-        links = new if links is None else links.unionByName(new)
-        if labels is None or not new.isEmpty():
-            labels = connected_components(links)
-        # A centre has now met every member; the others stay where a bucket is not one component yet.
-        rest = members.select("bucket", "set_id", "n_shingles", "weight").join(
-            chosen.select("bucket", F.col("centre").alias("set_id")), ["bucket", "set_id"], "left_anti"
+def _pairs(candidates: DataFrame, bucket: list[str], min_percent: int) -> DataFrame:
+    """Each candidate of a bucket ``(set_id, n_shingles, rank)`` with the bucket's highest-ranked one, as ``(a, b)``."""
+    centres = candidates.groupBy(bucket).agg(
+        F.max_by("set_id", "rank").alias("centre"), F.max_by("n_shingles", "rank").alias("n_centre"), F.count("*").alias("n")
+    )
+    # Sets of too different sizes cannot overlap enough.
+    close = F.least("n_shingles", "n_centre") * 100 >= F.greatest("n_shingles", "n_centre") * min_percent
+    pairs = candidates.join(centres.where("n > 1"), bucket).where(close & (F.col("set_id") != F.col("centre")))
+    return pairs.select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")).distinct()
+
+
+def _component_samples(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each bucket and turn one member of each component that it holds, chosen at random."""
+    chance = [F.xxhash64("set_id", "bucket", F.lit(turn)) for turn in range(TURNS)]
+    samples = [
+        F.struct(
+            F.lit(turn).alias("turn"),
+            F.max_by("set_id", c).alias("set_id"),
+            F.max_by("n_shingles", c).alias("n_shingles"),
+            F.max(c).alias("rank"),
         )
-        rest = rest.join(labels.select(F.col("node").alias("set_id"), F.col("component").alias("label")), "set_id", "left")
-        now = F.coalesce("label", "set_id")
-        open_buckets = rest.groupBy("bucket").agg(F.min(now).alias("low"), F.max(now).alias("high")).where("low <> high")
-        members = stored(rest.join(open_buckets.select("bucket"), "bucket", "left_semi"))
-        if members.isEmpty():
-            return labels
-        centres *= 4
+        for turn, c in enumerate(chance)
+    ]
+    return (
+        members.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .groupBy("bucket", F.coalesce("component", "set_id"))
+        .agg(F.array(*samples).alias("samples"))
+        .select("bucket", F.inline("samples"))
+    )
+
+
+def _connected(members: DataFrame, shingles: DataFrame, min_percent: int) -> DataFrame:
+    """Components ``(node, component)`` of the sets that overlap enough.
+
+    First each bucket compares all its members with the most central one,
+    which settles groups of copies of one text, however large.  Then it
+    compares members of the different components that are left in it, several
+    times with another choice.  Similar sets share dozens of buckets, so they
+    meet in one of these comparisons.
+    """
+    central = F.shiftleft("weight", 20) + F.pmod("set_id", F.lit(1 << 20))
+    with_centre = _pairs(members.withColumn("rank", central), ["bucket"], min_percent)
+    links = stored(_confirmed(with_centre, shingles, min_percent))
+    across = _pairs(_component_samples(members, connected_components(links)), ["bucket", "turn"], min_percent)
+    return connected_components(links.unionByName(stored(_confirmed(across, shingles, min_percent))))
 
 
 def near_duplicates(docs: DataFrame, min_percent: int = 80) -> DataFrame:
@@ -187,7 +198,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = 80) -> DataFrame:
         .mapInArrow(_full_sets, "set_id bigint, shingles array<bigint>")
         .dropDuplicates(["set_id"])
     )
-    labels = _links(members, shingles, min_percent)
+    labels = _connected(members, shingles, min_percent)
     grouped = sets.select("set_id", "first_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "set_id"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
