@@ -49,6 +49,8 @@ MIXER_DOCUMENTS, MIXER_WORDS = 100, 30_000
 RATE = 0.002
 #: Text whose distinct words are counted and scored together.
 RUN_BYTES = 8 << 20
+#: Distinct words spelled out at a time.
+RUN_WORDS = 50_000
 
 _SLOTS = 1 << SLOT_BITS
 _GATES = 3 * len(ORDERS) + 1
@@ -96,10 +98,14 @@ class Spelling:
     def bits(self) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
         """For each of the eight bits of all bytes: the bit, and each predictor's slot."""
         contexts = self.contexts()
-        for k in range(8):
-            node = (np.uint64(1 << k) | (self.data >> np.uint8(8 - k)).astype(np.uint64)) if k else np.ones(len(self.data), np.uint64)
-            slots = [(((c ^ (node * _STEP)) * _STEP) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for c in contexts]
-            yield (self.data >> np.uint8(7 - k)) & 1, slots
+        for shift in (4, 0):
+            # One hash for each half of a byte finds a line of 16 slots, one for each node of its four bits.
+            known = np.zeros(len(self.data), np.uint64) if shift else (self.data >> np.uint8(4)).astype(np.uint64) + np.uint64(1)
+            lines = [(((c ^ (known * _STEP)) * _STEP) >> np.uint64(68 - SLOT_BITS) << np.uint64(4)).astype(np.int64) for c in contexts]
+            half = (self.data >> np.uint8(shift)) & np.uint8(15)
+            for k in range(4):
+                node = np.uint8(1 << k) | (half >> np.uint8(4 - k))
+                yield (half >> np.uint8(3 - k)) & 1, [line + node for line in lines]
 
 
 def _without_own(counts: np.ndarray, slots: list[np.ndarray], own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -216,11 +222,14 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cells, n = np.unique(found.which * KINDS + found.kinds[words.texts()], return_counts=True)
             yield _sent(found.hashes.view(np.int64)[cells // KINDS], cells % KINDS, n, None)
             times = np.bincount(found.which, minlength=len(found.hashes))
-            spelling = Spelling.of(words, found.sample)
-            weight = np.repeat(np.append(times, len(words.counts)), np.diff(np.append(spelling.starts, len(spelling.data)))).astype(np.uint32)
-            for bit, slots in spelling.bits():
-                for order, slot in enumerate(slots):
-                    np.add.at(counts[order], 2 * slot + bit, weight)
+            for at in range(0, max(len(times), 1), RUN_WORDS):
+                own = slice(at, at + RUN_WORDS)
+                spelling = Spelling.of(words, found.sample[own])
+                ends = len(words.counts) if at == 0 else 0
+                weight = np.repeat(np.append(times[own], ends), np.diff(np.append(spelling.starts, len(spelling.data)))).astype(np.uint32)
+                for bit, slots in spelling.bits():
+                    for order, slot in enumerate(slots):
+                        np.add.at(counts[order], 2 * slot + bit, weight)
     part = TaskContext.get().partitionId()
     pieces = counts.reshape(-1, PIECE)
     filled = np.flatnonzero(pieces.any(axis=1))
@@ -233,14 +242,20 @@ def _sent(key: np.ndarray, kind: np.ndarray, n: np.ndarray, counters: list[bytes
 
 
 def _packed(counts: np.ndarray) -> bytes:
-    return pa.compress(counts.astype(np.uint32).tobytes(), "zstd", asbytes=True)
+    """32-bit counters with equal-rank bytes side by side, compressed."""
+    return pa.compress(counts.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(held: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(held, PIECE * 4, "zstd", asbytes=True), np.uint8).reshape(4, PIECE)
+    return np.ascontiguousarray(planes.T).view(np.uint32).ravel()
 
 
 def _summed(table: pa.Table) -> pa.Table:
     """Counters of one piece of the tables, added up."""
     total = np.zeros(PIECE, np.uint64)
     for held in table.column("counters"):
-        total += np.frombuffer(pa.decompress(held.as_py(), PIECE * 4, "zstd", asbytes=True), np.uint32)
+        total += _unpacked(held.as_py())
     total = np.minimum(total, np.iinfo(np.uint32).max)
     return pa.table({"key": table.column("key")[:1], "counters": pa.array([_packed(total)], pa.binary())})
 
@@ -270,7 +285,9 @@ def _scores(batches: Iterator[pa.RecordBatch], held: Broadcast) -> Iterator[pa.R
         for low, high, data, offsets in blocks(batch.column(1), RUN_BYTES):
             words = Words(data, offsets)
             found, texts = Occurrences.of(words), words.texts()
-            bits = _bits_of_words(Spelling.of(words, found.sample), predictors)
+            runs = [found.sample[at : at + RUN_WORDS] for at in range(0, max(len(found.sample), 1), RUN_WORDS)]
+            spent = [_bits_of_words(Spelling.of(words, run), predictors) for run in runs]
+            bits, end = np.concatenate([x[:-1] for x in spent]), spent[0][-1]
             so_far = np.maximum(np.arange(len(words)) - words.first[:-1][texts], 1)
             chance = BY_SPELLING * np.exp2(-bits[found.which]) + BY_TEXT * found.earlier / so_far
             is_common, place = (x[found.which] for x in common.places(found.hashes))
@@ -280,7 +297,7 @@ def _scores(batches: Iterator[pa.RecordBatch], held: Broadcast) -> Iterator[pa.R
                 plain[is_common] = np.log10(common.counts[place[is_common]] + 0.5)
                 chance[is_common] += BY_COUNT * common.shares[place[is_common], found.kinds[texts[is_common]]]
             ends = np.append(0, np.cumsum(np.bincount(texts[rare], minlength=high - low)))
-            score = np.bincount(texts, np.log10(chance), high - low) - bits[-1] * math.log10(2) - math.log10(KINDS)
+            score = np.bincount(texts, np.log10(chance), high - low) - end * math.log10(2) - math.log10(KINDS)
             others = pa.StructArray.from_arrays(
                 [pa.array(found.hashes[found.which[rare]].view(np.int64)), pa.array(chance[rare])], ["key", "chance"]
             )
@@ -301,8 +318,11 @@ def _scores(batches: Iterator[pa.RecordBatch], held: Broadcast) -> Iterator[pa.R
 
 def _tables(packed: list[bytes]) -> np.ndarray:
     """Counters by predictor, slot and bit."""
-    flat = b"".join(pa.decompress(x, PIECE * 4, "zstd", asbytes=True) if x else bytes(PIECE * 4) for x in packed)
-    return np.frombuffer(flat, np.uint32).reshape(len(ORDERS), _SLOTS, 2).astype(np.float32)
+    flat = np.zeros((len(packed), PIECE), np.float32)
+    for counters, held in zip(flat, packed):
+        if held:
+            counters[:] = _unpacked(held)
+    return flat.reshape(len(ORDERS), _SLOTS, 2)
 
 
 def _bits_of_words(spelling: Spelling, predictors: Settled) -> np.ndarray:
@@ -364,9 +384,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     train_tokens, kinds = n_words + n_texts, distinct + (n_texts > 0)
     floor = math.log10(train_tokens + 0.5 * (kinds + 1))
 
-    # Two steps, so that no task adds up the counters of all tasks.
+    # Added up in two steps of equal width, so that no task takes in the counters of all tasks.
     schema = "key bigint, counters binary"
-    tables = gathered.where("counters is not null").groupBy("key", F.pmod("n", F.lit(1000))).applyInArrow(_summed, schema)
+    counters = gathered.where("counters is not null")
+    width = math.isqrt(counters.select("n").distinct().count()) + 1
+    tables = counters.groupBy("key", F.pmod("n", F.lit(width))).applyInArrow(_summed, schema)
     packed: list[bytes] = [b""] * (2 * _SLOTS * len(ORDERS) // PIECE)
     for row in tables.groupBy("key").applyInArrow(_summed, schema).collect():
         packed[row["key"]] = bytes(row["counters"])
