@@ -4,8 +4,8 @@ A streaming parser turns a page into lines, one for each block element, and
 counts the tags around each.  The ratio of text to tags, smoothed over
 neighbouring lines with a Gaussian, is high where a page has prose; lines
 above the threshold mark the regions that hold the content.  A region is an
-article, or else the element around the line, and counts as a whole, so its
-headings and short paragraphs stay.  Elements that are never content (menus,
+article with such a line, or else a container whose text lies mostly in such
+lines, and counts as a whole, so its headings and short paragraphs stay.  Elements that are never content (menus,
 adverts, forms and the like) are left out by what they declare themselves to be.
 """
 
@@ -25,6 +25,8 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Block elements that hold others and can be a region.
+CONTAINERS = frozenset("article body center details div dl fieldset main ol section table td ul".split())
 #: Elements without main text.
 LEFT_OUT = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
@@ -54,6 +56,7 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, int]] = []
         self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # element, left out, region
         self.regions = 0
+        self.articles: list[int] = []
         self.text: list[str] = []
         self.tags = 0
 
@@ -83,9 +86,11 @@ class _Lines(HTMLParser):
                 elif name == "hidden":
                     hidden = True
         if hidden or tag in BLOCKS:
-            if tag in BLOCKS and not in_article:
+            if tag in CONTAINERS and not in_article:
                 self.regions += 1
                 region = self.regions
+                if tag in REGIONS:
+                    self.articles.append(region)
             self.open.append((tag, hidden, region))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -120,8 +125,12 @@ def main_text(html: str) -> str:
         return ""
     ratio = np.array([len(text) / max(tags, 1) for text, tags, _ in page.lines])
     smooth = np.convolve(np.pad(ratio, RADIUS, mode="edge"), _KERNEL, mode="valid")
-    content = {page.lines[i][2] for i in np.flatnonzero(smooth >= min(smooth.std(), smooth.max()))}
-    return "\n".join(text for text, _, region in page.lines if region in content)
+    selected = smooth >= min(smooth.std(), smooth.max())
+    lengths, regions = np.array([len(text) for text, _, _ in page.lines]), np.array([region for _, _, region in page.lines])
+    share = np.bincount(regions, lengths * selected) / np.maximum(np.bincount(regions, lengths), 1)
+    content = share >= 0.5
+    content[[region for region in page.articles if region < len(share) and share[region]]] = True
+    return "\n".join(text for text, _, region in page.lines if content[region])
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -159,6 +159,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Trees:
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
     rows = texts.select("label", "text").mapInArrow(_statistics, "label int, statistics array<float>").toArrow()
+    if not len(rows):
+        return grow(np.zeros((0, 1), np.float32), np.zeros(0))
     x = rows.column("statistics").combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     y = rows.column("label").to_numpy().astype(float)
     order = np.lexsort((*x.T, y))
