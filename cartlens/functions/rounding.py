@@ -16,6 +16,14 @@ def money(c: Column) -> Column:
     return F.round(c, 2).cast("decimal(38,2)")
 
 
-def share_pct(part: Column, total: Column) -> Column:
-    """100 * part / total, NULL when the total is zero or NULL."""
-    return F.try_divide(part * 100, total)
+def ratio_half_up(part: Column, whole: Column) -> Column:
+    """part / whole of exact amounts with up to two places, rounded half up once, as decimal(38,2).
+
+    Decimal division rounds its own result first, so the quotient is taken in
+    whole hundredths.  NULL when the divisor is zero or NULL.
+    """
+    hundredths = lambda c: (F.abs(c) * 100).cast("decimal(34,0)")
+    a, b = hundredths(part) * 100, hundredths(whole)
+    quotient = F.when(b != 0, F.call_function("div", 2 * a + b, 2 * b))
+    sign = F.when((part < 0) != (whole < 0), -1).otherwise(1)
+    return (sign * quotient * F.lit("0.01").cast("decimal(3,2)")).cast("decimal(38,2)")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.parsing import parse_time
-from cartlens.functions.rounding import money
+from cartlens.functions.rounding import money, ratio_half_up
 from cartlens.sources.tables import distinct_rows
 
 EXCLUDED_FROM_MONTHLY = ("canceled", "unavailable")
@@ -31,11 +31,11 @@ def unit_revenue() -> F.Column:
 
 
 def items_per_order(items: DataFrame) -> DataFrame:
-    """Per order: distinct item rows and revenue (NULL if every item lacks a price)."""
+    """Per order: distinct item rows and revenue (0 if every item lacks a price)."""
     unique = distinct_rows(items.select("order_id", "order_item_id", "price", "freight_value"), "order_items")
     return unique.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items"),
-        F.sum(unit_revenue()).alias("revenue"),
+        F.coalesce(F.sum(unit_revenue()), F.lit(0)).alias("revenue"),
     )
 
 
@@ -64,7 +64,7 @@ def sales_kpis(orders: DataFrame, customers: DataFrame, items: DataFrame) -> Dat
         "revenue_orders",
         "unique_customers",
         money(F.col("_revenue")).alias("total_revenue"),
-        money(F.try_divide(F.col("_revenue"), F.col("revenue_orders"))).alias("average_order_value"),
+        ratio_half_up(F.col("_revenue"), F.col("revenue_orders")).alias("average_order_value"),
         F.col("total_items_sold").cast("bigint"),
     )
 
@@ -123,7 +123,7 @@ def category_revenue_unrounded(
     per_product = (
         unique_items.join(delivered, "order_id")
         .groupBy("order_id", "product_id")
-        .agg(F.count(F.lit(1)).alias("items"), F.sum(unit_revenue()).alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("items"), F.coalesce(F.sum(unit_revenue()), F.lit(0)).alias("revenue"))
     )
     names = translation.select(
         F.col("product_category_name").alias("_source"),
@@ -144,7 +144,7 @@ def category_revenue_unrounded(
     )
     total = F.sum("revenue_exact").over(Window.partitionBy())
     return per_category.withColumn(
-        "revenue_share_pct", money(F.try_divide(F.col("revenue_exact") * 100, total))
+        "revenue_share_pct", ratio_half_up(F.col("revenue_exact") * 100, total)
     ).withColumn("revenue", money(F.col("revenue_exact")))
 
 

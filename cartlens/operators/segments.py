@@ -207,7 +207,7 @@ def segment_revenue(people: DataFrame) -> DataFrame:
         "segment",
         "customers",
         round2_even(F.col("_total")).alias("total_revenue"),
-        round2_even(F.try_divide(F.col("_total"), F.col("customers"))).alias("average_customer_value"),
+        round2_even(F.try_divide(F.col("_total").cast("double"), F.col("customers").cast("double"))).alias("average_customer_value"),
         round2_even(F.try_divide(F.col("_total").cast("double") * 100, overall.cast("double"))).alias("revenue_percentage"),
     )
 

@@ -9,11 +9,10 @@ and starts at the one that failed.
 from __future__ import annotations
 
 import time
-import traceback
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.plans import clustering, load, quality, rfm, sales, segments, timeline
+from cartlens.plans import clustering, load, quality, rfm, sales, timeline
 from cartlens.session import input_key, output_path
 from cartlens.sources.markers import read_record, write_record
 from cartlens.sources.writers import write_csv
@@ -48,40 +47,37 @@ STAGES = (
     ("sales_reports", _sales),
     ("customer_rfm", lambda spark, folder: rfm.build_customer_rfm(spark, folder).count()),
     ("segmentation_strategy_summary", _segmentation_and_reports),
-    ("fixed_point_reports", lambda spark, folder: segments.segment_visual_report(spark, folder).count()),
 )
 
 
+class StageFailed(RuntimeError):
+    """A stage failed; finished stages are recorded and skipped by the next run."""
+
+
 def _state_dir(spark: SparkSession, folder: str) -> str:
-    return output_path(spark, "stages", input_key(folder))
+    return output_path(spark, "stages", input_key(spark, folder))
 
 
 def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
     """Run the stages not yet finished for this input; one row per stage.
 
-    status is 'done' (run now), 'skipped' (finished earlier), 'failed' (with
-    the error) or 'not_run' (after a failure).
+    status is 'done' (run now) or 'skipped' (finished earlier).  A failing
+    stage ends the run with ``StageFailed``, and the next run starts there.
     """
     state = _state_dir(spark, folder)
     rows = []
-    failed = False
     for name, stage in STAGES:
         marker = f"{state}/{name}"
-        if failed:
-            rows.append((name, "not_run", None, None))
-            continue
         record = read_record(spark, marker)
         if record is not None:
-            rows.append((name, "skipped", record["seconds"], None))
+            rows.append((name, "skipped", record["seconds"]))
             continue
         start = time.time()
         try:
             stage(spark, folder)
-        except Exception as exc:
-            failed = True
-            rows.append((name, "failed", time.time() - start, "".join(traceback.format_exception_only(exc)).strip()[:2000]))
-            continue
+        except Exception as error:
+            raise StageFailed(f"stage {name} failed after {time.time() - start:.0f} s: {error}") from error
         seconds = time.time() - start
         write_record(spark, marker, {"seconds": seconds})
-        rows.append((name, "done", seconds, None))
-    return spark.createDataFrame(rows, "stage string, status string, seconds double, error string")
+        rows.append((name, "done", seconds))
+    return spark.createDataFrame(rows, "stage string, status string, seconds double")

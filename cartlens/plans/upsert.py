@@ -1,13 +1,11 @@
 """Keyed merge of order batches into warehouse tables.
 
-Each merge writes a new snapshot of the orders and items tables: stored rows
-whose key is not in the batch, plus the batch rows (one per key; for a key
-present in several batches of one merge the latest batch wins).  The new
-snapshot becomes current only after it is completely written, so a failed
-merge leaves the previous snapshot in place and a rerun of a batch gives the
-same table.  Items are kept whether or not their order has arrived yet (an
-item may come before its order); the current items view keeps those whose
-order exists.
+A table is a log of batches, one folder for each batch number.  Merging adds
+rows and never rewrites or deletes any, so a failed merge loses nothing.  The
+current table is resolved on reading: for each key the row of the highest
+batch number wins, whatever the order in which batches were merged or rerun.
+Items are kept whether or not their order has arrived yet; the current items
+are those whose order exists.
 """
 
 from __future__ import annotations
@@ -15,65 +13,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.sources.markers import read_record, write_record
-
 ORDER_KEY = ("order_id",)
 ITEM_KEY = ("order_id", "order_item_id")
 BATCH_COL = "batch_seq"
 
 
-def current_version(spark: SparkSession, table_dir: str) -> int | None:
-    """Highest committed snapshot version, None before the first merge."""
-    record = read_record(spark, f"{table_dir}/_current")
-    return None if record is None else int(record["version"])
-
-
-def _commit(spark: SparkSession, table_dir: str, version: int) -> None:
-    write_record(spark, f"{table_dir}/_current", {"version": version})
-
-
-def read_current(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    version = current_version(spark, table_dir)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{table_dir}/v={version}")
-
+def merge_order_batches(target_dir: str, orders: DataFrame, items: DataFrame) -> None:
+    """Add batches of orders and items; ``batch_seq`` has the number of each row's batch."""
+    for name, rows in (("orders", orders), ("order_items", items)):
+        rows.dropDuplicates().repartition(BATCH_COL).write.mode("append").partitionBy(BATCH_COL).parquet(f"{target_dir}/{name}")
 
-def _latest_per_key(batch: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """One row per key: the row of the latest batch (copies within a batch are equal)."""
-    cols = [c for c in batch.columns if c != BATCH_COL]
-    if BATCH_COL not in batch.columns:
-        return batch.dropDuplicates(list(key))
-    latest = batch.groupBy(*key).agg(F.max(BATCH_COL).alias("_latest"))
-    kept = batch.join(latest, list(key)).where(F.col(BATCH_COL) == F.col("_latest"))
-    return kept.dropDuplicates(list(key)).select(*cols)
 
-
-def merge_table(spark: SparkSession, table_dir: str, batch: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Upsert ``batch`` into the keyed snapshot table at ``table_dir``."""
-    incoming = _latest_per_key(batch, key)
-    version = current_version(spark, table_dir)
-    stored = read_current(spark, table_dir, incoming.schema)
-    kept = stored.join(incoming.select(*key), list(key), "left_anti")
-    merged = kept.unionByName(incoming)
-    new_version = 1 if version is None else version + 1
-    merged.write.mode("overwrite").parquet(f"{table_dir}/v={new_version}")
-    _commit(spark, table_dir, new_version)
-    return spark.read.parquet(f"{table_dir}/v={new_version}")
-
-
-def merge_order_batch(spark: SparkSession, target_dir: str, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Merge one batch (or several, tagged by ``batch_seq``) of orders and items."""
-    merged_orders = merge_table(spark, f"{target_dir}/orders", orders, ORDER_KEY)
-    merge_table(spark, f"{target_dir}/order_items", items, ITEM_KEY)
-    return merged_orders
+def _current(spark: SparkSession, table_dir: str, key: tuple[str, ...]) -> DataFrame:
+    """One row per key: that of its highest batch."""
+    log = spark.read.parquet(table_dir)
+    latest = log.groupBy(*key).agg(F.max(BATCH_COL).alias("latest"))
+    return log.join(latest, list(key)).where(F.col(BATCH_COL) == F.col("latest")).drop(BATCH_COL, "latest").dropDuplicates(list(key))
 
 
 def current_orders(spark: SparkSession, target_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{target_dir}/orders/v={current_version(spark, f'{target_dir}/orders')}")
+    return _current(spark, f"{target_dir}/orders", ORDER_KEY)
 
 
 def current_items(spark: SparkSession, target_dir: str) -> DataFrame:
-    """Items whose order exists in the current orders snapshot."""
-    items = spark.read.parquet(f"{target_dir}/order_items/v={current_version(spark, f'{target_dir}/order_items')}")
+    """Items whose order is among the current orders."""
+    items = _current(spark, f"{target_dir}/order_items", ITEM_KEY)
     return items.join(current_orders(spark, target_dir).select(*ORDER_KEY), list(ORDER_KEY), "left_semi")
+
+
+def compact(spark: SparkSession, target_dir: str, compacted_dir: str) -> None:
+    """Write the current rows, each under its batch number, as a new log that replaces a long one."""
+    for name, key in (("orders", ORDER_KEY), ("order_items", ITEM_KEY)):
+        log = spark.read.parquet(f"{target_dir}/{name}")
+        latest = log.groupBy(*key).agg(F.max(BATCH_COL).alias(BATCH_COL))
+        log.join(latest, [*key, BATCH_COL]).dropDuplicates(list(key)).select(log.columns).write.partitionBy(BATCH_COL).parquet(f"{compacted_dir}/{name}")

@@ -13,6 +13,7 @@ import os
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from cartlens import __version__
 
@@ -70,14 +71,16 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
-def input_key(folder: str) -> str:
-    """Short key of an input folder and the library version, naming resumable state.
+def input_key(spark: SparkSession, folder: str) -> str:
+    """Short key of an input folder's present files and the library version, naming resumable state.
 
-    Completion records, saved models and stage records are kept per input and
-    per version, so state left by another input or an older version is never
-    taken for finished work.
+    Completion records, saved models and stage records are kept per key, so a
+    file that is added, replaced or changed makes a new one and is loaded.
+    Only names, sizes and change times are read.
     """
-    return hashlib.sha1(f"{__version__}|{folder.rstrip('/')}".encode()).hexdigest()[:12]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return hashlib.sha1(f"{__version__}|{folder.rstrip('/')}|{tuple(state)}".encode()).hexdigest()[:12]
 
 
 def strip_scheme(path: str) -> str:

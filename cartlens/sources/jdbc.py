@@ -47,5 +47,9 @@ def read_by_range(
 
 
 def hash_slices(expression: str, slices: int) -> list[str]:
-    """Predicates ``mod(expression, slices) = i`` covering every row exactly once."""
-    return [f"MOD({expression}, {slices}) = {i}" for i in range(slices)]
+    """Predicates on a whole-number expression that together cover every row exactly once.
+
+    Negative values go by their remainder made positive, NULLs to the first slice.
+    """
+    remainder = f"MOD(MOD({expression}, {slices}) + {slices}, {slices})"
+    return [f"{remainder} = {i}" + (f" OR ({expression}) IS NULL" if i == 0 else "") for i in range(slices)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,7 +18,9 @@ def delta_writer(sink_dir: str, reduce):
 def read_deltas(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(sink_dir)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

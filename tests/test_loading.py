@@ -106,18 +106,20 @@ def test_number_rows_gives_one_to_n(spark):
     assert sorted(ids) == list(range(1, 1004))
 
 
-def test_upsert_rerun_and_late_rows(spark):
-    target = tempfile.mkdtemp(prefix="upsert-")
-    cols = "order_id string, customer_id string, order_status string"
-    b1 = spark.createDataFrame([("o1", "c1", "created"), ("o2", "c2", "created"), ("o2", "c2", "created")], cols)
-    b2 = spark.createDataFrame([("o1", "c1", "delivered"), ("o3", "c3", "created")], cols)
-    items = spark.createDataFrame([("o3", 1, "p"), ("o4", 1, "p")], "order_id string, order_item_id int, product_id string")
-    upsert.merge_order_batch(spark, target, b1, items.limit(0))
-    upsert.merge_order_batch(spark, target, b2, items)
-    upsert.merge_order_batch(spark, target, b2, items)
-    got = sorted(tuple(r) for r in upsert.current_orders(spark, target).collect())
-    assert got == [("o1", "c1", "delivered"), ("o2", "c2", "created"), ("o3", "c3", "created")]
-    assert [r["order_id"] for r in upsert.current_items(spark, target).collect()] == ["o3"]
+def test_the_highest_batch_wins_in_any_order(spark):
+    cols = "order_id string, customer_id string, order_status string, batch_seq int"
+    first = spark.createDataFrame([("o1", "c1", "created", 1), ("o2", "c2", "created", 1), ("o2", "c2", "created", 1)], cols)
+    second = spark.createDataFrame([("o1", "c1", "delivered", 2), ("o3", "c3", "created", 2)], cols)
+    items = spark.createDataFrame([("o3", 1, "p", 2), ("o4", 1, "p", 2)], "order_id string, order_item_id int, product_id string, batch_seq int")
+    for order in ((first, second, first), (second, first)):
+        target = tempfile.mkdtemp(prefix="upsert-")
+        for batch in order:
+            upsert.merge_order_batches(target, batch, items)
+        upsert.compact(spark, target, f"{target}/compacted")
+        for place in (target, f"{target}/compacted"):
+            got = sorted(tuple(r) for r in upsert.current_orders(spark, place).collect())
+            assert got == [("o1", "c1", "delivered"), ("o2", "c2", "created"), ("o3", "c3", "created")]
+            assert [r["order_id"] for r in upsert.current_items(spark, place).collect()] == ["o3"]
 
 
 def test_read_csv_keeps_quoted_breaks_and_nulls_tokens(spark):
@@ -170,3 +172,20 @@ def test_directory_report_counts_records_not_lines(spark):
         fh.write("not a table\n")
     rows = [tuple(r) for r in directory_report(spark, "file://" + folder).collect()]
     assert rows == [("a_table.csv", 1, 3, ["x", "y", "z"]), ("b_table.csv", 2, 2, ["id", "note"])]
+
+
+def test_written_tables_keep_their_column_order_and_review_numbers(spark):
+    tables = raw_tables(spark)
+    reviews = tables["order_reviews"]
+    tables["order_reviews"] = reviews.unionByName(reviews.withColumn("review_score", F.lit(6).cast(reviews.schema["review_score"].dataType)))
+    ids = []
+    for partitions in (1, 5):
+        target = tempfile.mkdtemp(prefix="load-")
+        load.load_with_quarantine_tables(spark, {k: v.repartition(partitions) for k, v in tables.items()}, target)
+        for t in load.TARGETS:
+            raw = tables[t.source].withColumn("review_record_id", F.lit(0)) if t.name == "reviews" else tables[t.source]
+            assert spark.read.parquet(f"{target}/{t.name}").columns == load.CONFORM[t.name](raw).columns
+        written = spark.read.parquet(f"{target}/reviews").orderBy("review_record_id").collect()
+        assert [r["review_record_id"] for r in written] == list(range(1, len(written) + 1))
+        ids.append(written)
+    assert ids[0] == ids[1]

@@ -102,7 +102,7 @@ def test_sales_edges(spark):
     assert (kpis["total_orders"], kpis["revenue_orders"], kpis["unique_customers"], kpis["total_items_sold"]) == (4, 3, 2, 4)
     assert kpis["total_revenue"] == d("38.50") and kpis["average_order_value"] == d("12.83")
     months = [(str(r["month"]), r["total_orders"], r["items_sold"], r["revenue"]) for r in sales.monthly_revenue(orders, items).collect()]
-    assert months == [("2022-01-01", 1, 2, d("33.00")), ("2022-02-01", 1, 1, None)]
+    assert months == [("2022-01-01", 1, 2, d("33.00")), ("2022-02-01", 1, 1, d("0.00"))]
     cats = {r["category"]: r for r in sales.category_revenue(orders, items, products, translation).collect()}
     assert set(cats) == {"Alpha", "cat_b", "Unknown"}
     assert cats["Alpha"]["orders"] == 1 and cats["cat_b"]["orders"] == 1

@@ -30,14 +30,17 @@ def test_run_all_stages_resumes_at_the_failed_stage(spark, monkeypatch):
 
     monkeypatch.setattr(stages, "STAGES", (("first", first), ("second", second), ("third", third)))
     folder = tempfile.mkdtemp(prefix="stages-input-")
-    run1 = [(r["stage"], r["status"]) for r in stages.run_all_stages(spark, folder).collect()]
-    assert run1 == [("first", "done"), ("second", "failed"), ("third", "not_run")]
+    with pytest.raises(stages.StageFailed, match="second"):
+        stages.run_all_stages(spark, folder)
     broken["second"] = False
     run2 = [(r["stage"], r["status"]) for r in stages.run_all_stages(spark, folder).collect()]
     assert run2 == [("first", "skipped"), ("second", "done"), ("third", "done")]
     run3 = [r["status"] for r in stages.run_all_stages(spark, folder).collect()]
     assert run3 == ["skipped", "skipped", "skipped"]
     assert calls == {"first": 1, "second": 2, "third": 1}
+    with open(f"{folder}/new_file", "w") as f:
+        f.write("x")
+    assert [r["status"] for r in stages.run_all_stages(spark, folder).collect()] == ["done"] * 3
 
 
 def test_strategy_fails_without_a_playbook_entry(spark):
