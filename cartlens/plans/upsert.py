@@ -1,7 +1,7 @@
 """Keyed merge of order batches into warehouse tables.
 
-A table is a log of batches, one folder for each batch number.  Merging adds
-rows and never rewrites or deletes any, so a failed merge loses nothing.  The
+A table is a log of rows with the number of their batch.  Merging adds rows
+and never rewrites or deletes any, so a failed merge loses nothing.  The
 current table is resolved on reading: for each key the row of the highest
 batch number wins, whatever the order in which batches were merged or rerun.
 Items are kept whether or not their order has arrived yet; the current items
@@ -21,7 +21,7 @@ BATCH_COL = "batch_seq"
 def merge_order_batches(target_dir: str, orders: DataFrame, items: DataFrame) -> None:
     """Add batches of orders and items; ``batch_seq`` has the number of each row's batch."""
     for name, rows in (("orders", orders), ("order_items", items)):
-        rows.dropDuplicates().repartition(BATCH_COL).write.mode("append").partitionBy(BATCH_COL).parquet(f"{target_dir}/{name}")
+        rows.dropDuplicates().write.mode("append").parquet(f"{target_dir}/{name}")
 
 
 def _current(spark: SparkSession, table_dir: str, key: tuple[str, ...]) -> DataFrame:
@@ -46,4 +46,4 @@ def compact(spark: SparkSession, target_dir: str, compacted_dir: str) -> None:
     for name, key in (("orders", ORDER_KEY), ("order_items", ITEM_KEY)):
         log = spark.read.parquet(f"{target_dir}/{name}")
         latest = log.groupBy(*key).agg(F.max(BATCH_COL).alias(BATCH_COL))
-        log.join(latest, [*key, BATCH_COL]).dropDuplicates(list(key)).select(log.columns).write.partitionBy(BATCH_COL).parquet(f"{compacted_dir}/{name}")
+        log.join(latest, [*key, BATCH_COL]).dropDuplicates(list(key)).select(log.columns).write.parquet(f"{compacted_dir}/{name}")
