@@ -133,9 +133,9 @@ def _pairs(candidates: DataFrame, bucket: list[str], min_percent: int) -> DataFr
     return pairs.select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")).distinct()
 
 
-def _component_samples(members: DataFrame, labels: DataFrame) -> DataFrame:
+def _component_samples(members: DataFrame, labels: DataFrame, first_turn: int) -> DataFrame:
     """For each bucket and turn one member of each component that it holds, chosen at random."""
-    chance = [F.xxhash64("set_id", "bucket", F.lit(turn)) for turn in range(TURNS)]
+    chance = [F.xxhash64("set_id", "bucket", F.lit(first_turn + turn)) for turn in range(TURNS)]
     samples = [
         F.struct(
             F.lit(turn).alias("turn"),
@@ -158,15 +158,22 @@ def _connected(members: DataFrame, shingles: DataFrame, min_percent: int) -> Dat
 
     First each bucket compares all its members with the most central one,
     which settles groups of copies of one text, however large.  Then it
-    compares members of the different components that are left in it, several
-    times with another choice.  Similar sets share dozens of buckets, so they
-    meet in one of these comparisons.
+    compares members of the different components that are left in it, each
+    time with another choice, until a comparison links nothing more.
     """
     central = F.shiftleft("weight", 20) + F.pmod("set_id", F.lit(1 << 20))
     with_centre = _pairs(members.withColumn("rank", central), ["bucket"], min_percent)
     links = stored(_confirmed(with_centre, shingles, min_percent))
-    across = _pairs(_component_samples(members, connected_components(links)), ["bucket", "turn"], min_percent)
-    return connected_components(links.unionByName(stored(_confirmed(across, shingles, min_percent))))
+    labels = connected_components(links)
+    turn = 0
+    while True:
+        across = _pairs(_component_samples(members, labels, turn), ["bucket", "turn"], min_percent)
+        found = stored(_confirmed(across, shingles, min_percent))
+        if found.isEmpty():
+            return labels
+        links = links.unionByName(found)
+        labels = connected_components(links)
+        turn += TURNS
 
 
 def near_duplicates(docs: DataFrame, min_percent: int = 80) -> DataFrame:
