@@ -7,13 +7,12 @@ in one task.  Here the quantile is found by rank instead, in two passes:
 1. a quantile sketch (``percentile_approx``, rank error at most n / accuracy)
    gives, per group and target, a value bracket that must contain the exact
    order statistic, together with the group size;
-2. one aggregation counts the values below each bracket and gathers the
-   distinct values inside it with their counts; ties collapse, so only a few
-   rows per target reach the driver, which walks them to the exact ranks.
+2. one aggregation counts the values below each bracket and the distinct
+   values inside it, and running counts over those lead to the exact ranks.
 
-Should a bracket miss (it cannot when the sketch keeps its guarantee), the
-rank-interval method is used instead: range-partition the distinct values,
-number them with per-partition offsets and match the target ranks.
+Only the answers, one row per group and target, reach the driver.  Should a
+bracket miss (it cannot when the sketch keeps its guarantee), the passes are
+repeated with wider ones.
 
 Quantile q of n sorted values is the linear interpolation between the values
 at zero-based positions floor(q (n - 1)) and ceil(q (n - 1)).
@@ -28,14 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartlens.session import checkpoint_root
-
-MAX_GROUPS = 100_000
 SKETCH_ACCURACY = 10_000
 BRACKET_SLACK = 3.0  # bracket half-width in units of the sketch's rank error
-# The sketch bounds each bracket to about 2 * BRACKET_SLACK * n / SKETCH_ACCURACY
-# distinct values; past this many the rank-interval method is used instead.
-MAX_BRACKET_VALUES = 2_000_000
 
 
 def exact_quantiles(
@@ -43,11 +36,12 @@ def exact_quantiles(
     value_col: str,
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
-    partitions: int | None = None,
+    slack: float = BRACKET_SLACK,
 ) -> DataFrame:
     """Rows (group columns..., prob, value) for each group with a non-NULL value.
 
-    ``value`` is a double.  Groups without values are absent.
+    ``value`` is a double.  Groups without values are absent.  Meant for few
+    groups (clusters, segments, features): each has a row on the driver.
     """
     spark = df.sparkSession
     g = list(group_cols)
@@ -55,7 +49,7 @@ def exact_quantiles(
     vals = df.select(*g, F.col(value_col).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    eps = BRACKET_SLACK / SKETCH_ACCURACY
+    eps = slack / SKETCH_ACCURACY
     edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-eps, eps)})
     sketch = vals.groupBy(*g).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -63,170 +57,59 @@ def exact_quantiles(
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
     ).collect()
-    if len(sketch) > MAX_GROUPS:
-        raise ValueError(f"too many groups for exact quantiles: {len(sketch)}")
-    sketch = [r for r in sketch if r["_n"]]
     key_fields = list(df.select(*g).schema.fields)
     out_schema = T.StructType(key_fields + [T.StructField("prob", T.DoubleType()), T.StructField("value", T.DoubleType())])
-    if not sketch:
-        return spark.createDataFrame([], out_schema)
 
-    brackets = []
-    for gi, r in enumerate(sketch):
-        at = dict(zip(edges, r["_edges"]))
-        for pi, p in enumerate(probs):
-            lo = r["_min"] if p - eps <= 0 else at[min(1.0, max(0.0, p - eps))]
-            hi = r["_max"] if p + eps >= 1 else at[min(1.0, max(0.0, p + eps))]
-            brackets.append((*[r[c] for c in g], gi, pi, float(lo), float(hi)))
-    bracket_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("_gi", T.IntegerType()),
-            T.StructField("_pi", T.IntegerType()),
-            T.StructField("_lo", T.DoubleType()),
-            T.StructField("_hi", T.DoubleType()),
-        ]
-    )
-    table = spark.createDataFrame(brackets, bracket_schema).alias("b")
-    v = vals.alias("v")
-    on = F.lit(True)
-    for c in g:
-        on = on & F.col(f"v.{c}").eqNullSafe(F.col(f"b.{c}"))
-    matched = v.join(F.broadcast(table), on).select("b._gi", "b._pi", "b._lo", "b._hi", "v._v")
-    # One aggregation: per target, the count below the bracket (value NULL)
-    # and the distinct values inside it with their counts.
-    below = F.col("_v") < F.col("_lo")
-    inside = F.col("_v").between(F.col("_lo"), F.col("_hi"))
-    counted = (
-        matched.where(below | inside)
-        .select("_gi", "_pi", F.when(inside, F.col("_v")).alias("_k"))
-        .groupBy("_gi", "_pi", "_k")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .collect()
-    )
-    if sum(1 for r in counted if r["_k"] is not None) > MAX_BRACKET_VALUES:
-        return rank_quantiles(df, value_col, probs, group_cols, partitions)
-    below_counts: dict = {}
-    values: dict = {}
-    for r in counted:
-        key = (r["_gi"], r["_pi"])
-        if r["_k"] is None:
-            below_counts[key] = int(r["_c"])
-        else:
-            values.setdefault(key, []).append((r["_k"], int(r["_c"])))
+    targets = []
+    for r in sketch:
+        at = dict(zip(edges, r["_edges"] or ()))
+        for p in probs if r["_n"] else ():
+            lo = r["_min"] if p - eps <= 0 else at[p - eps]
+            hi = r["_max"] if p + eps >= 1 else at[p + eps]
+            position = p * (r["_n"] - 1)
+            targets.append((*[r[c] for c in g], len(targets), lo, hi, math.floor(position), math.ceil(position), p, position % 1))
+    if not targets:
+        return spark.createDataFrame([], out_schema)
 
+    found = {r["_t"]: r for r in _values_at_ranks(vals, g, key_fields, [t[: len(g) + 5] for t in targets]).collect()}
     out = []
-    for gi, r in enumerate(sketch):
-        n = int(r["_n"])
-        for pi, p in enumerate(probs):
-            pos = p * (n - 1)
-            ranks = (math.floor(pos), math.ceil(pos))
-            found = _walk(below_counts.get((gi, pi), 0), sorted(values.get((gi, pi), [])), ranks)
-            if found is None:
-                return rank_quantiles(df, value_col, probs, group_cols, partitions)
-            lo_v, hi_v = found
-            out.append((*[r[c] for c in g], p, lo_v + (pos - ranks[0]) * (hi_v - lo_v)))
+    for *key, t, _lo, _hi, low_rank, _high_rank, p, part in targets:
+        r = found[t]
+        if r["_below"] > low_rank or r["_high"] is None:
+            return exact_quantiles(df, value_col, probs, group_cols, slack * 10)
+        out.append((*key, p, r["_low"] + part * (r["_high"] - r["_low"])))
     return spark.createDataFrame(out, out_schema)
 
 
-def _walk(below: int, values: list[tuple[float, int]], ranks: tuple[int, int]):
-    """Values at two zero-based ranks, from the count below and sorted (value, count)."""
-    found = []
-    for rank in ranks:
-        if rank < below:
-            return None
-        cum = below
-        hit = None
-        for value, count in values:
-            if rank < cum + count:
-                hit = value
-                break
-            cum += count
-        if hit is None:
-            return None
-        found.append(hit)
-    return found[0], found[1]
-
-
-def rank_quantiles(
-    df: DataFrame,
-    value_col: str,
-    probs: Sequence[float],
-    group_cols: Sequence[str] = (),
-    partitions: int | None = None,
-) -> DataFrame:
-    """Rows (group columns..., prob, value) for each group with a non-NULL value.
+def _values_at_ranks(vals: DataFrame, g: list[str], key_fields: list, targets: list[tuple]) -> DataFrame:
+    """Per target ``_t``: values at its two zero-based ranks, and how many values lie below its bracket.
 
-    ``value`` is a double.  Groups without values are absent.
+    ``targets`` are rows (group columns..., number, bracket's lowest and highest value, two ranks).
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    g = list(group_cols)
-    v = F.col(value_col).cast("double")
-    vals = df.select(*g, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    distinct = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        distinct.repartitionByRange(parts, *g, "_v")
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    totals = ranged.groupBy("_pid", *g).agg(F.sum("_c").alias("_pt"))
-    before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_pid", *g, F.coalesce(F.sum("_pt").over(before), F.lit(0)).alias("_off"), "_pt"
-    ).checkpoint(eager=True)
-    sizes = offsets.groupBy(*g).agg(F.sum("_pt").alias("_n")).collect()
-    if len(sizes) > MAX_GROUPS:
-        raise ValueError(f"too many groups for exact quantiles: {len(sizes)}")
-
-    target_rows = []
-    for row in sizes:
-        if not row["_n"]:
-            continue
-        n = int(row["_n"])
-        key = [row[c] for c in g]
-        for p in probs:
-            pos = p * (n - 1)
-            lo = math.floor(pos)
-            hi = math.ceil(pos)
-            target_rows.append((*key, float(p), lo + 1, hi + 1, float(pos - lo)))
-    key_fields = [f for f in df.select(*g).schema.fields]
-    target_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("prob", T.DoubleType()),
-            T.StructField("_lo", T.LongType()),
-            T.StructField("_hi", T.LongType()),
-            T.StructField("_frac", T.DoubleType()),
-        ]
-    )
-    targets = spark.createDataFrame(target_rows, target_schema)
-
-    within = Window.partitionBy("_pid", *g).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        ranged.withColumn("_cum", F.sum("_c").over(within))
-        .join(F.broadcast(offsets.drop("_pt")), ["_pid", *g])
-        .select(*g, "_v", (F.col("_off") + F.col("_cum")).alias("_end"), "_c")
-        .withColumn("_start", F.col("_end") - F.col("_c") + 1)
-    )
-    t = targets.alias("t")
-    r = ranked.alias("r")
-    key_match = [F.col(f"t.{c}").eqNullSafe(F.col(f"r.{c}")) for c in g]
-    hit_lo = (F.col("t._lo") >= F.col("r._start")) & (F.col("t._lo") <= F.col("r._end"))
-    hit_hi = (F.col("t._hi") >= F.col("r._start")) & (F.col("t._hi") <= F.col("r._end"))
-    cond = hit_lo | hit_hi
-    for m in key_match:
-        cond = cond & m
-    matched = r.join(F.broadcast(t), cond).select(
-        *[F.col(f"t.{c}").alias(c) for c in g],
-        "t.prob",
-        "t._frac",
-        F.when(hit_lo, F.col("r._v")).alias("_vlo"),
-        F.when(hit_hi, F.col("r._v")).alias("_vhi"),
+    names = ("_t", "_lo", "_hi", "_low_rank", "_high_rank")
+    if g:
+        kinds = (T.LongType(), T.DoubleType(), T.DoubleType(), T.LongType(), T.LongType())
+        schema = T.StructType(key_fields + [T.StructField(n, k) for n, k in zip(names, kinds)])
+        table = vals.sparkSession.createDataFrame(targets, schema).alias("t")
+        same_group = [F.col(f"v.{c}").eqNullSafe(F.col(f"t.{c}")) for c in g]
+        matched = vals.alias("v").join(F.broadcast(table), same_group).select("_v", *names)
+    else:
+        matched = vals.select("_v", F.inline(F.array(*[F.struct(*[F.lit(x).alias(n) for n, x in zip(names, t)]) for t in targets])))
+    # Values below a bracket are counted under NULL, which sorts first.
+    counted = (
+        matched.where("_v <= _hi")
+        .groupBy("_t", "_low_rank", "_high_rank", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_k"))
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
-    return matched.groupBy(*g, "prob").agg(
-        (F.max("_vlo") + F.first("_frac") * (F.max("_vhi") - F.max("_vlo"))).alias("value")
+    running = Window.partitionBy("_t").orderBy(F.asc_nulls_first("_k")).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        counted.withColumn("_end", F.sum("_c").over(running))
+        .groupBy("_t")
+        .agg(
+            F.min(F.when(F.col("_end") > F.col("_low_rank"), F.col("_k"))).alias("_low"),
+            F.min(F.when(F.col("_end") > F.col("_high_rank"), F.col("_k"))).alias("_high"),
+            F.coalesce(F.max(F.when(F.col("_k").isNull(), F.col("_c"))), F.lit(0)).alias("_below"),
+        )
     )
 
 

@@ -26,6 +26,9 @@ from pyspark.sql import types as T
 
 FEATURES = ("recency_scaled", "frequency_scaled", "monetary_scaled")
 
+# Silhouette tasks for each place where a task can run at the same time.
+TASKS_PER_SLOT = 8
+
 # Four fixed points in scaled (recency, frequency, monetary) space, clusters 0..3,
 # giving a reproducible labelling for checking the scores and reports.
 FIXED_POINTS = (
@@ -314,8 +317,11 @@ def silhouettes(
         + [T.StructField(f"s{j}", T.DoubleType()) for j in range(kmax)]
     )
     # Tiles are CPU-heavy but small in bytes: a fixed partition count keeps
-    # adaptive execution from packing many tiles into one task.
-    spread = left.unionByName(right).repartition(tiles, "_tl", "_tr")
+    # adaptive execution from packing them into few tasks.  Tiles grow with the
+    # square of the people, tasks only with the cluster.
+    spark = df.sparkSession
+    slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = left.unionByName(right).repartition(min(tiles, TASKS_PER_SLOT * slots), "_tl", "_tr")
     partial = spread.groupBy("_tl", "_tr").applyInPandas(_tile_sums(cols, labels, kmax), sum_schema)
     totals = partial.groupBy("_id", "_lab", "_own").agg(*[F.sum(f"s{j}").alias(f"s{j}") for j in range(kmax)])
     scores = totals.mapInPandas(_silhouette_finish(labels, sizes, kmax), "_lab int, s double")

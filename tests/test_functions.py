@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from cartlens.functions.parsing import coerce_count, parse_time
-from cartlens.functions.quantiles import exact_quantiles, rank_quantiles
+from cartlens.functions.quantiles import exact_quantiles
 from cartlens.functions.rounding import round2_even
 from cartlens.functions.stats import corrected_skewness
 
@@ -61,18 +62,17 @@ def test_exact_quantiles_match_numpy_interpolation(spark):
     rows = [(g, float(v)) for g, vals in groups.items() for v in vals] + [("a", None), ("d", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = {(r["g"], r["prob"]): r["value"] for r in exact_quantiles(df, "v", probs, ["g"], partitions=5).collect()}
+    got = {(r["g"], r["prob"]): r["value"] for r in exact_quantiles(df, "v", probs, ["g"]).collect()}
     assert {g for g, _ in got} == {"a", "b", "c"}
     for g, vals in groups.items():
         for p in probs:
             assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
 
 
-@pytest.mark.parametrize("method", [exact_quantiles, rank_quantiles])
-def test_both_quantile_methods_handle_heavy_ties(spark, method):
+def test_exact_quantiles_handle_heavy_ties(spark):
     values = [1.0] * 900 + [2.0] * 90 + [float(v) for v in range(3, 13)]
     df = spark.createDataFrame([(v,) for v in values], "v double").repartition(4)
-    got = {r["prob"]: r["value"] for r in method(df, "v", [0.5, 0.9, 0.99, 0.995]).collect()}
+    got = {r["prob"]: r["value"] for r in exact_quantiles(df, "v", [0.5, 0.9, 0.99, 0.995]).collect()}
     for p in (0.5, 0.9, 0.99, 0.995):
         assert got[p] == pytest.approx(float(np.quantile(values, p)), abs=1e-9)
 
@@ -80,3 +80,16 @@ def test_both_quantile_methods_handle_heavy_ties(spark, method):
 def test_exact_quantiles_of_empty_input(spark):
     df = spark.createDataFrame([], "v double")
     assert exact_quantiles(df, "v", [0.5]).collect() == []
+
+
+def test_exact_quantiles_of_many_distinct_values(spark):
+    values = np.random.default_rng(3).lognormal(size=200_000)
+    df = spark.createDataFrame(pd.DataFrame({"v": values}))
+    probs = [0.001, 0.25, 0.5, 0.99]
+    want = {p: pytest.approx(float(np.quantile(values, p)), rel=1e-12) for p in probs}
+    assert {r["prob"]: r["value"] for r in exact_quantiles(df, "v", probs).collect()} == want
+
+
+def test_exact_quantiles_widen_brackets_that_miss(spark):
+    df = spark.range(100_001).selectExpr("cast(id as double) AS v")
+    assert exact_quantiles(df, "v", [0.5], slack=1e-6).first()["value"] == 50_000.0
