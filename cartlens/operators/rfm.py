@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,8 +28,8 @@ SCALED = ("recency_scaled", "frequency_scaled", "monetary_scaled")
 SCALED_FROM = ("recency", "frequency_log", "monetary_log")
 
 
-def person_activity(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
-    """Per person with a qualifying order: last purchase date, orders, revenue.
+def qualifying_orders(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """``customer_unique_id, purchase_date, revenue`` of each qualifying order.
 
     Copies count once.  Qualifying: status neither canceled nor unavailable,
     purchase time parses, customer record found, at least one admissible
@@ -52,8 +52,13 @@ def person_activity(orders: DataFrame, customers: DataFrame, items: DataFrame) -
         .where(F.col("purchase_date").isNotNull())
     )
     records = distinct_rows(customers.select("customer_id", "customer_unique_id"), "customers")
-    qualifying = distinct_rows(kept, "shop_orders").join(admissible, "order_id").join(records, "customer_id")
-    return qualifying.groupBy("customer_unique_id").agg(
+    joined = distinct_rows(kept, "shop_orders").join(admissible, "order_id").join(records, "customer_id")
+    return joined.select("customer_unique_id", "purchase_date", "revenue")
+
+
+def person_activity(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """Per person with a qualifying order: last purchase date, orders, revenue."""
+    return qualifying_orders(orders, customers, items).groupBy("customer_unique_id").agg(
         F.max("purchase_date").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("revenue").alias("monetary"),
@@ -83,6 +88,50 @@ def build_customer_rfm(orders: DataFrame, customers: DataFrame, items: DataFrame
     return rfm_from_activity(person_activity(orders, customers, items))
 
 
+def cohort_spending(purchases: DataFrame) -> DataFrame:
+    """``cohort_month, month, active, spent`` for months in which a cohort bought.
+
+    A cohort is the people whose first qualifying order falls in one month.
+    Orders are first summed per person and month, so a person has few rows
+    when their first month is looked up.
+    """
+    per_month = purchases.groupBy("customer_unique_id", F.trunc("purchase_date", "month").alias("month")).agg(
+        F.sum("revenue").alias("spent")
+    )
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    return per_month.withColumn("cohort_month", first).groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("active"), F.sum("spent").alias("spent")
+    )
+
+
+def customer_lifetime_value(spending: DataFrame) -> DataFrame:
+    """Retention and lifetime value of each cohort for every month since its first.
+
+    ``spending`` is ``cohort_spending``, one row per cohort and month.  Months
+    without purchases are filled in up to the latest month of all cohorts.
+    """
+    latest = spending.agg(F.max("month")).first()[0]
+    month_of = F.months_between("month", "cohort_month").cast("int").alias("month_number")
+    bought = spending.select("cohort_month", month_of, "active", "spent")
+    cohorts = bought.where("month_number = 0").select("cohort_month", F.col("active").alias("cohort_customers"))
+    last_number = F.months_between(F.lit(latest), "cohort_month").cast("int")
+    months = cohorts.select("*", F.explode(F.sequence(F.lit(0), last_number)).alias("month_number"))
+    so_far = Window.partitionBy("cohort_month").orderBy("month_number").rowsBetween(Window.unboundedPreceding, 0)
+    zero = F.lit(0)
+    filled = months.join(bought, ["cohort_month", "month_number"], "left").select(
+        "cohort_month",
+        "month_number",
+        "cohort_customers",
+        F.coalesce("active", zero).cast("bigint").alias("active_customers"),
+        F.coalesce("spent", zero).cast("decimal(38,2)").alias("revenue"),
+    )
+    return filled.withColumn("cumulative_revenue", F.sum("revenue").over(so_far).cast("decimal(38,2)")).select(
+        "*",
+        (F.col("active_customers").cast("double") / F.col("cohort_customers")).alias("retention_rate"),
+        (F.col("cumulative_revenue").cast("double") / F.col("cohort_customers")).alias("lifetime_value"),
+    )
+
+
 def validate_rfm(rfm: DataFrame) -> DataFrame:
     """One-row report of the guards checked before clustering."""
     def missing(c: str):

@@ -69,3 +69,14 @@ def describe_features(spark: SparkSession, folder: str) -> DataFrame:
 def feature_skewness(spark: SparkSession, folder: str) -> DataFrame:
     """Corrected skewness before and after the transforms."""
     return ops.feature_skewness(features(spark, folder)[0])
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention and lifetime value by month of first purchase."""
+    checkpoint_root(spark)
+    purchases = ops.qualifying_orders(
+        read_table(spark, folder, "shop_orders"),
+        read_table(spark, folder, "customers"),
+        read_table(spark, folder, "order_items"),
+    )
+    return ops.customer_lifetime_value(ops.cohort_spending(purchases).checkpoint(eager=True))
