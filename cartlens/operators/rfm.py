@@ -132,6 +132,38 @@ def customer_lifetime_value(spending: DataFrame) -> DataFrame:
     )
 
 
+def monthly_rfm(purchases: DataFrame, latest: F.Column) -> DataFrame:
+    """RFM rows of every person as of the end of every month from their first order to ``latest``.
+
+    ``month`` is the first day of the month; recency counts to the first day
+    of the next one.  Orders are summed per person and month, running totals
+    taken over those few rows, and each carried on through the months until
+    the person buys again.
+    """
+    per_month = purchases.groupBy("customer_unique_id", F.trunc("purchase_date", "month").alias("bought")).agg(
+        F.max("purchase_date").alias("last_purchase"), F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("spent")
+    )
+    by_month = Window.partitionBy("customer_unique_id").orderBy("bought")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.coalesce(F.add_months(F.lead("bought").over(by_month), -1), latest)
+    states = per_month.select(
+        "customer_unique_id",
+        "last_purchase",
+        F.sum("orders").over(so_far).alias("frequency"),
+        F.sum("spent").over(so_far).cast("decimal(38,2)").alias("monetary"),
+        "bought",
+        until.alias("until"),
+    )
+    months = F.explode(F.sequence("bought", "until", F.expr("interval 1 month"))).alias("month")
+    return states.select("customer_unique_id", "last_purchase", "frequency", "monetary", months).select(
+        "customer_unique_id",
+        F.datediff(F.add_months("month", 1), "last_purchase").alias("recency"),
+        "frequency",
+        "monetary",
+        "month",
+    )
+
+
 def validate_rfm(rfm: DataFrame) -> DataFrame:
     """One-row report of the guards checked before clustering."""
     def missing(c: str):
@@ -264,13 +296,13 @@ def apply_scaling(rfm: DataFrame, model: ScalingModel) -> DataFrame:
     )
 
 
-def people_features(rfm: DataFrame, model: ScalingModel) -> DataFrame:
+def people_features(rfm: DataFrame, model: ScalingModel, keep: tuple[str, ...] = ()) -> DataFrame:
     """Like ``apply_scaling`` but keeping recency, frequency and monetary in
-    their RFM types, so that revenue sums stay exact decimals."""
+    their RFM types, so that revenue sums stay exact decimals, and the columns ``keep``."""
     freq = F.col("frequency").cast("double")
     cap = model.frequency_cap
     capped = freq if cap is None else F.when(freq > F.lit(cap), F.lit(cap)).otherwise(freq)
-    return rfm.select(*RFM_COLUMNS).withColumn("frequency_capped", capped).withColumns(
+    return rfm.select(*RFM_COLUMNS, *keep).withColumn("frequency_capped", capped).withColumns(
         {
             "frequency_log": F.log1p("frequency_capped"),
             "monetary_log": F.log1p(F.col("monetary").cast("double")),

@@ -224,3 +224,17 @@ def segment_kpis(people: DataFrame) -> DataFrame:
         F.try_divide(F.col("total_revenue").cast("double"), F.col("total_customers")).alias("revenue_per_customer"),
         "at_risk_customers",
     )
+
+
+def segment_movement(snapshots: DataFrame) -> DataFrame:
+    """People per month, previous segment and present one.
+
+    ``snapshots`` has a row ``customer_unique_id, month, segment`` for each
+    person and month since their first order; 'New' stands before the first.
+    """
+    before = F.lag("segment", 1, "New").over(Window.partitionBy("customer_unique_id").orderBy("month"))
+    return (
+        snapshots.select("month", before.alias("from_segment"), F.col("segment").alias("to_segment"))
+        .groupBy("month", "from_segment", "to_segment")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )

@@ -71,12 +71,16 @@ def feature_skewness(spark: SparkSession, folder: str) -> DataFrame:
     return ops.feature_skewness(features(spark, folder)[0])
 
 
-def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
-    """Retention and lifetime value by month of first purchase."""
-    checkpoint_root(spark)
-    purchases = ops.qualifying_orders(
+def qualifying_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Person, date and revenue of every order that counts for RFM."""
+    return ops.qualifying_orders(
         read_table(spark, folder, "shop_orders"),
         read_table(spark, folder, "customers"),
         read_table(spark, folder, "order_items"),
     )
-    return ops.customer_lifetime_value(ops.cohort_spending(purchases).checkpoint(eager=True))
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention and lifetime value by month of first purchase."""
+    checkpoint_root(spark)
+    return ops.customer_lifetime_value(ops.cohort_spending(qualifying_orders(spark, folder)).checkpoint(eager=True))
