@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -50,38 +51,62 @@ def _byte_characters() -> dict[str, int]:
 
 
 @cache
-def load_vocabulary(definition: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoder of a byte-level BPE tokenizer file's text, and the bytes of each token.
+def load_vocabulary(definition: str) -> tuple[tiktoken.Encoding, np.ndarray, dict[bytes, int]]:
+    """The encoder of a byte-level BPE tokenizer file's text, the bytes of each token, and the ids of added tokens.
 
     Ids follow the order of the merges in these files, so they serve as merge ranks.
     """
     held = json.loads(definition)
-    special = {x["content"] for x in held.get("added_tokens", [])}
+    added = held.get("added_tokens", [])
+    if any(x.get(option) for x in added for option in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens that depend on the text around them are not supported")
+    special = {x["content"] for x in added}
     of_character = _byte_characters()
     ranks = {bytes(of_character[c] for c in token): i for token, i in held["model"]["vocab"].items() if token not in special}
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, i in ranks.items():
         sizes[i] = len(token)
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes, {
+        x["content"].encode(): x["id"] for x in added
+    }
+
+
+def _added_spans(data: np.ndarray, offsets: np.ndarray, added: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Where added tokens begin and end; none runs from one text into the next."""
+    spans: list[tuple[int, int]] = []
+    if added:
+        held, pattern = data.tobytes(), re.compile(b"|".join(re.escape(x) for x in sorted(added, key=len, reverse=True)))
+        if pattern.search(held):
+            for low, high in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+                spans += [found.span() for found in pattern.finditer(held, low, high)]
+    starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
+    return starts, ends
 
 
 def token_ids(data: np.ndarray, offsets: np.ndarray, definition: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of the texts one after another, and where each text's ids begin.
 
-    Texts are cut at spaces that always begin a token; each distinct part is
-    encoded once and its ids are copied to all its places.
+    Texts are cut around added tokens, which have ids of their own, and at
+    spaces that always begin a token; each distinct part is encoded once and
+    its ids are copied to all its places.
     """
-    encoder, sizes = load_vocabulary(definition)
+    encoder, sizes, added = load_vocabulary(definition)
     spaces = np.flatnonzero((data[:-1] == 0x20) & _SOLID[data[1:]])
     filled = offsets[:-1][np.diff(offsets) > 0]
+    added_starts, added_ends = _added_spans(data, offsets, added)
+    if len(added_starts):
+        # White space before an added token ends a stretch of text, and spaces inside one begin nothing.
+        before = np.searchsorted(added_starts, spaces + 1, side="right") - 1
+        spaces = spaces[(before < 0) | (spaces >= added_ends[before])]
+        filled = np.union1d(filled, np.concatenate([added_starts, added_ends[added_ends < len(data)]]))
     starts = np.union1d(spaces, filled)
     ends = np.append(starts[1:], len(data))[: len(starts)]
     first = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.zeros(0, np.uint32), first
     keys = hash_spans(data, starts, ends)
-    # Parts that open a text and have no space before them would run into the part they follow.
-    bare = np.isin(starts, filled) & (data[starts] != 0x20)
+    # Parts that open a stretch of text other than with such a space would run into the part they follow.
+    bare = ~np.isin(starts, spaces)
     keys[bare] ^= np.uint64(0x5555555555555555)
     _, sample, which = np.unique(keys, return_index=True, return_inverse=True)
     joined = sample[~bare[sample]]
@@ -94,7 +119,8 @@ def token_ids(data: np.ndarray, offsets: np.ndarray, definition: str) -> tuple[n
     begins[~bare[sample]] = stops - np.diff(stops, prepend=0)
     total = len(ids[0])
     for i in np.flatnonzero(bare[sample]).tolist():
-        own = encoder.encode_ordinary(data[starts[sample[i]] : ends[sample[i]]].tobytes().decode())
+        part = data[starts[sample[i]] : ends[sample[i]]].tobytes()
+        own = [added[part]] if part in added else encoder.encode_ordinary(part.decode())
         ids.append(np.array(own, np.uint32))
         begins[i], counts[i] = total, len(own)
         total += len(own)

@@ -38,6 +38,8 @@ def test_benchmark_passages_match_direct_search(spark):
 
 def test_token_ids_equal_the_tokenizer_library():
     texts = [r[1] or "" for r in documents()] + ["It's  we'll\n\n x", " lead", "a  b", "a  b 12 34!?", "don't 's", "日本 語 \t x ", "\x1c y \x85z"]
+    end = "<|endoftext|>"
+    texts += [end, f"one {end} two", f"one  {end}  two{end}{end} {end}\n", f" {end}é", "<|endof", "text|> a ", "  b", f"{end[:-1]} {end}"]
     encoded = [t.encode() for t in texts]
     ids, begins = token_ids(np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)]), read_tokenizer())
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
