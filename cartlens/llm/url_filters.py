@@ -55,34 +55,31 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     null URL or time matches nothing.  Input columns of these names are
     replaced.
 
-    Entries are looked up once for each distinct host, so a host with a large
-    share of all captures costs one lookup, and its captures are joined by
-    adaptive execution in as many parts as they need.
+    Each distinct URL and time is looked up once, by the beginnings of its path
+    that have the length of some entry's path, so an entry meets only the
+    captures that it covers in address, however many entries a host has.
     """
     captures = captures.drop("matches", "listed")
-    columns = captures.columns
     intervals = active_intervals(entries).select(host(F.col("pattern")).alias("domain"), path(F.col("pattern")).alias("begins"), "*")
-    located = captures.select(F.struct("*").alias("capture"), host(F.col("url")).alias("host"))
-    parts = F.split("host", r"\.")
+    lengths = intervals.groupBy("domain").agg(F.collect_set(F.char_length("begins")).alias("lengths"))
+    asked = captures.select("url", "fetched_at").where("url is not null and fetched_at is not null").distinct()
+    parts = F.split(host(F.col("url")), r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
-    of_host = (
-        located.where("host is not null")
-        .select("host")
-        .distinct()
-        .select("host", F.explode(parents).alias("domain"))
-        .join(intervals, "domain")
-        .groupBy("host")
-        .agg(F.array_sort(F.collect_list(F.struct("pattern", "category", "begins", "active_from", "active_to"))).alias("entries"))
-    )
-    at, own_path = F.col("capture.fetched_at"), path(F.col("capture.url"))
-    active = F.filter(
-        "entries",
-        lambda x: (at >= x["active_from"]) & (x["active_to"].isNull() | (at < x["active_to"])) & own_path.startswith(x["begins"]),
+    own_path = path(F.col("url"))
+    beginnings = F.transform(F.filter("lengths", lambda n: n <= F.char_length("own_path")), lambda n: F.substring("own_path", F.lit(1), n))
+    found = (
+        asked.select("url", "fetched_at", own_path.alias("own_path"), F.explode(parents).alias("domain"))
+        .join(lengths, "domain")
+        .select("url", "fetched_at", "domain", F.explode(beginnings).alias("begins"))
+        .join(intervals, ["domain", "begins"])
+        .where("fetched_at >= active_from and (active_to is null or fetched_at < active_to)")
+        .groupBy("url", "fetched_at")
+        .agg(F.array_sort(F.collect_list(F.struct("pattern", "category"))).alias("matches"))
     )
+    located = captures.select(F.struct("*").alias("capture"), "url", "fetched_at")
     none = F.array().cast("array<struct<pattern:string,category:string>>")
-    matches = F.coalesce(F.transform(active, lambda x: F.struct(x["pattern"].alias("pattern"), x["category"].alias("category"))), none)
     return (
-        located.join(of_host, "host", "left")
-        .select(*(F.col("capture")[c].alias(c) for c in columns), matches.alias("matches"))
+        located.join(found, ["url", "fetched_at"], "left")
+        .select(*(F.col("capture")[c].alias(c) for c in captures.columns), F.coalesce("matches", none).alias("matches"))
         .withColumn("listed", F.size("matches") > 0)
     )

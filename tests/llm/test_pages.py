@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlens.llm.archives import read_archives, write_archives
 from cartlens.llm.main_text import extract_main_text, main_text
@@ -63,3 +64,18 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
         spark.createDataFrame(entries, "listed_at timestamp_ntz, action string, pattern string, category string"),
     ).collect()
     assert len(found) == len(captures) and all(r.listed == bool(r.expected) and r.host == "own" for r in found)
+
+
+def test_entries_of_a_shared_host_are_not_gathered(spark):
+    day = datetime(2024, 1, 1)
+    entries = spark.range(3000).select(
+        F.lit(day).alias("listed_at"), F.lit("add").alias("action"), F.format_string("shared.example/%d/", "id").alias("pattern"), F.lit("x").alias("category")
+    )
+    captures = spark.range(6000).select(F.format_string("http://a.shared.example/%d/page", "id").alias("url"), F.lit(day).alias("fetched_at"), "id")
+    judged = judge_captures(captures, entries)
+    found = judged.collect()
+    assert len(found) == 6000
+    assert all([m.pattern for m in r.matches] == ([f"shared.example/{r.id}/"] if r.id < 3000 else []) for r in found)
+    plan = judged._jdf.queryExecution().optimizedPlan().toString()
+    gathered = [line for line in plan.splitlines() if "collect_list" in line]
+    assert gathered and all("Aggregate [url#" in line for line in gathered)
