@@ -4,9 +4,11 @@ A streaming parser turns a page into lines, one for each block element, and
 counts the tags around each.  The ratio of text to tags, smoothed over
 neighbouring lines with a Gaussian, is high where a page has prose; lines
 above the threshold mark the regions that hold the content.  A region is an
-article with such a line, or else a container whose text lies mostly in such
-lines, and counts as a whole, so its headings and short paragraphs stay.  Elements that are never content (menus,
-adverts, forms and the like) are left out by what they declare themselves to be.
+article with such a line, or a container beside it whose text lies mostly in
+such lines.  Without an article it is the innermost container around all prose.
+A region counts as a whole, so its headings, lists and short paragraphs stay.
+Elements that are never content (menus, adverts, forms and the like) are left
+out by what they declare themselves to be.
 """
 
 from __future__ import annotations
@@ -31,16 +33,22 @@ CONTAINERS = frozenset("article body center details div dl fieldset main ol sect
 LEFT_OUT = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
 )
-#: Words of a class, id or role that mark an element as no part of the main text.
+#: Classes, ids and roles that mark an element as no part of the main text.
 MARKS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies dialog discussion disqus footer masthead menu modal nav navbar navigation newsletter notice notices overlay popup promo "
     "promotion related replies reply search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside a mark in one name, as in site-footer; others, as in has-sidebar, speak of something else.
+BESIDE_MARKS = frozenset(
+    "area articles bar block bottom box buttons container form global inner items links list main page posts section site top wrapper".split()
+)
 #: Site headers are left out, but an article's own header holds its title.
 HEADS = frozenset(["header"])
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 REGIONS = frozenset(["article", "main"])
+#: Elements that a head can hold; any other one begins the body.
+IN_HEAD = frozenset("base head link meta noscript script style template title".split())
 
 #: Lines on either side that the smoothing reaches.
 RADIUS = 2
@@ -48,6 +56,15 @@ _KERNEL = np.exp(-0.5 * np.arange(-RADIUS, RADIUS + 1) ** 2)
 _KERNEL /= _KERNEL.sum()
 
 
+def _marked(names: str, marks: frozenset[str]) -> bool:
+    """Whether one of the names is a mark, alone or with words that only say where or what kind."""
+    for name in names.lower().split():
+        words = {w for w in re.split(r"[^a-z0-9]+", name) if w and not w[0].isdigit()}
+        if words & marks and words <= marks | BESIDE_MARKS:
+            return True
+    return False
+
+
 class _Lines(HTMLParser):
     """Collects ``(text, tags, region)`` for each line outside the elements left out."""
 
@@ -55,7 +72,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
         self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # element, left out, region
-        self.regions = 0
+        self.around = [0]  # for each region the one that holds it
         self.articles: list[int] = []
         self.text: list[str] = []
         self.tags = 0
@@ -67,8 +84,16 @@ class _Lines(HTMLParser):
             self.tags = 0
         self.text.clear()
 
+    def _end_head(self) -> None:
+        for at, (tag, _, _) in enumerate(self.open):
+            if tag == "head":
+                del self.open[at:]
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        if tag == "body" or (self.open[-1][0] == "head" and tag not in IN_HEAD):
+            self._end_head()
         if tag in BLOCKS:
             self._end_line()
         elif tag == "br":
@@ -81,14 +106,13 @@ class _Lines(HTMLParser):
             hidden = tag in LEFT_OUT or (tag in HEADS and not in_article)
             for name, value in attrs:
                 if name in ("class", "id", "role") and value and tag not in ("html", "body", *REGIONS):
-                    words = re.split(r"[^a-z0-9]+", value.lower())
-                    hidden |= not MARKS.isdisjoint(words) or (not in_article and not HEADS.isdisjoint(words))
+                    hidden |= _marked(value, MARKS) or (not in_article and _marked(value, HEADS))
                 elif name == "hidden":
                     hidden = True
         if hidden or tag in BLOCKS:
             if tag in CONTAINERS and not in_article:
-                self.regions += 1
-                region = self.regions
+                self.around.append(region)
+                region = len(self.around) - 1
                 if tag in REGIONS:
                     self.articles.append(region)
             self.open.append((tag, hidden, region))
@@ -108,6 +132,8 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._end_head()
         if not self.open[-1][1]:
             self.text.append(data)
 
@@ -116,6 +142,18 @@ class _Lines(HTMLParser):
         self._end_line()
 
 
+def _enclosing(around: list[int], regions: np.ndarray) -> np.ndarray:
+    """For each region whether it is the innermost one around all the given ones, or inside that."""
+    held = np.bincount(regions, minlength=len(around))
+    for region in range(len(around) - 1, 0, -1):
+        held[around[region]] += held[region]
+    innermost = int(np.flatnonzero(held == len(regions))[-1])
+    inside = np.zeros(len(around), bool)
+    for region, outer in enumerate(around):
+        inside[region] = region == innermost or inside[outer]
+    return inside
+
+
 def main_text(html: str) -> str:
     """The page's main text, one line for each block; empty if there is none."""
     page = _Lines()
@@ -125,11 +163,17 @@ def main_text(html: str) -> str:
         return ""
     ratio = np.array([len(text) / max(tags, 1) for text, tags, _ in page.lines])
     smooth = np.convolve(np.pad(ratio, RADIUS, mode="edge"), _KERNEL, mode="valid")
-    selected = smooth >= min(smooth.std(), smooth.max())
+    threshold = min(smooth.std(), smooth.max())
+    selected = smooth >= threshold
     lengths, regions = np.array([len(text) for text, _, _ in page.lines]), np.array([region for _, _, region in page.lines])
-    share = np.bincount(regions, lengths * selected) / np.maximum(np.bincount(regions, lengths), 1)
-    content = share >= 0.5
-    content[[region for region in page.articles if region < len(share) and share[region]]] = True
+    n = len(page.around)
+    share = np.bincount(regions, lengths * selected, n) / np.maximum(np.bincount(regions, lengths, n), 1)
+    articles = [region for region in page.articles if share[region]]
+    if articles:
+        content = share >= 0.5
+        content[articles] = True
+    else:
+        content = _enclosing(page.around, regions[ratio >= threshold])
     return "\n".join(text for text, _, region in page.lines if content[region])
 
 

@@ -28,6 +28,25 @@ def test_without_an_article_prose_wins_over_links():
     assert main_text(page).split("\n") == ["Title", *(prose(i, 40) for i in range(6))]
 
 
+def test_without_an_article_lists_and_tables_stay():
+    paragraphs = [prose(i, 60) for i in range(6)]
+    items = [f"item {i}" for i in range(8)]
+    body = "".join(f"<p>{p}</p>" for p in paragraphs) + "<ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul><table><tr><td>cell</table>"
+    links = "".join(f"<li><a href=/{i}>go {i}</a></li>" for i in range(30))
+    page = f"<body><ul>{links}</ul><div class=text>{body}</div><ul>{links}</ul></body>"
+    assert main_text(page).split("\n") == [*paragraphs, *items, "cell"]
+
+
+def test_only_whole_names_mark_what_is_left_out():
+    page = "<div class='content has-sidebar'><article><p>Text</p></article></div><div class='site-footer'><p>Imprint</p></div>"
+    assert main_text(page) == "Text"
+
+
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", ""])
+def test_a_head_ends_where_the_body_begins(start):
+    assert main_text(f"<html><head><title>Site</title><meta charset=utf-8>{start}Text") == "Text"
+
+
 @pytest.mark.parametrize("html", ["", "   ", "<p>", "<nav>only a menu</nav>", "<script>x"])
 def test_pages_without_main_text(html):
     assert main_text(html) == ""
