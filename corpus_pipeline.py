@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm import benchmark_overlap, near_duplicates, packing, quality, repeated_passages
+from cartlens.llm.tables import stored
 from cartlens.session import checkpoint_root
 
 
@@ -36,14 +37,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id.
+    """One row of each group of near duplicates, the one with the smallest id; a row without an id comes last.
 
-    Of rows that share an id one stays.  Rows without an id stay unless their text repeats.
+    Rows are told apart by a key of their own, so different texts may share an
+    id or have none.  Of texts without words only repeated rows go.
     """
-    kept = near_duplicates.near_duplicates(docs).where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id")).distinct()
-    marked = carrying(docs).join(kept, F.col("doc_id") == F.col("kept_id"), "left").where("kept_id is not null or doc_id is null")
-    unnamed = F.when(F.col("doc_id").isNull(), F.sha2("text", 256))
-    return restored(marked.withColumn("unnamed", unnamed).dropDuplicates(["doc_id", "unnamed"]), docs.columns)
+    rows = stored(carrying(docs).select("*", F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "text").alias("content")))
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id", (F.col("n_shingles") == 0).alias("wordless"))
+    kept = (
+        rows.select("row", "doc_id", "content")
+        .join(groups, "row")
+        .groupBy("wordless", F.when(F.col("wordless"), F.col("content")).otherwise(F.col("component_id")))
+        .agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row"))
+    )
+    return restored(rows.join(kept, "row", "left_semi"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
