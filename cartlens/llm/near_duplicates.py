@@ -7,9 +7,10 @@ second: ``m`` tuples on either side make ``m * m`` tables, so the number of
 MinHashes is about the square root of what separate tables would need.
 Every candidate is confirmed on the full sets.
 
-Documents with the same set are handled as one.  Within a bucket of a table no
-pairs are listed: members are compared with one of them at a time, so a large
-group costs one comparison per member.
+Documents with the same set are handled as one.  Within a bucket of a table
+members are first compared with one of them at a time, so a large group of
+copies costs one comparison per member.  What is then still apart in a bucket
+is settled by an exact join on the rarest shingles.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ TUPLE = 3
 MISS = 2e-4
 #: Choices of members by which a bucket compares the components in it.
 TURNS = 4
+#: Sets with a common shingle that are compared in one piece.
+BLOCK = 1000
 
 
 def tuples_per_side(min_percent: int) -> int:
@@ -153,13 +156,75 @@ def _component_samples(members: DataFrame, labels: DataFrame, first_turn: int) -
     )
 
 
+def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(set_id, n_shingles, component)`` of buckets where sets of different components may not have been compared."""
+    placed = members.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "bucket", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component")
+    )
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    return placed.join(mixed.where("low < high and n > 2").select("bucket"), "bucket").select("set_id", "n_shingles", "component").distinct()
+
+
+def _rarest_shingles(sets: DataFrame, shingles: DataFrame, min_percent: int) -> DataFrame:
+    """``sets`` with each of the rarest shingles that another set has too, and its ``place`` from the rarest on.
+
+    Two sets that overlap enough have one of these in common: all the others
+    are too few for the overlap.
+    """
+    each = sets.join(shingles, "set_id").select("set_id", "n_shingles", "component", F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    own = (
+        each.join(shared, "shingle")
+        .groupBy("set_id", "n_shingles", "component")
+        .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("own"))
+        .withColumn("alone", F.col("n_shingles") - F.size("own"))
+    )
+    wanted = F.floor(F.col("n_shingles") * (100 - min_percent) / 100) + 1 - F.col("alone")
+    rarest = own.select("set_id", "n_shingles", "component", "alone", F.posexplode(F.slice("own", F.lit(1), F.greatest(wanted, F.lit(0)).cast("int"))))
+    return rarest.select("set_id", "n_shingles", "component", F.col("col.shingle").alias("shingle"), (F.col("alone") + F.col("pos")).alias("place"))
+
+
+def _pairs_across(sets: DataFrame, shingles: DataFrame, min_percent: int) -> DataFrame:
+    """All pairs ``(a, b)`` of different components that may overlap enough.
+
+    Sets with a common rare shingle meet in blocks, so that no task gets all
+    of a large group.  Those of its largest component are not compared with
+    each other.
+    """
+    rare = stored(_rarest_shingles(sets, shingles, min_percent))
+    groups = (
+        rare.groupBy("shingle", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("shingle")
+        .agg(F.sum("n").alias("n"), F.max("n").alias("n_largest"), F.max_by("component", F.struct("n", "component")).alias("largest"))
+        .where("n > n_largest")
+        .select("shingle", "largest", F.ceil((F.col("n") - F.col("n_largest")) / BLOCK).alias("rows"), F.ceil(F.col("n") / BLOCK).alias("columns"))
+    )
+    placed = rare.join(groups, "shingle").withColumn("side", F.struct("set_id", "n_shingles", "component", "place"))
+    chance = F.xxhash64("set_id")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+    first = placed.where("component <> largest").select("shingle", F.pmod(chance, "rows").alias("row"), every("columns").alias("column"), F.col("side").alias("x"))
+    second = placed.select("shingle", every("rows").alias("row"), F.pmod(chance, "columns").alias("column"), F.col("side").alias("y"), "largest")
+    # What two sets can have in common from their places on must suffice.
+    most = F.least(F.col("x.n_shingles") - F.col("x.place"), F.col("y.n_shingles") - F.col("y.place"))
+    enough = most * (100 + min_percent) >= (F.col("x.n_shingles") + F.col("y.n_shingles")) * min_percent
+    once = (F.col("y.component") == F.col("largest")) | (F.col("x.set_id") < F.col("y.set_id"))
+    return (
+        first.join(second, ["shingle", "row", "column"])
+        .where((F.col("x.component") != F.col("y.component")) & once & enough)
+        .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
+        .distinct()
+    )
+
+
 def _connected(members: DataFrame, shingles: DataFrame, min_percent: int) -> DataFrame:
     """Components ``(node, component)`` of the sets that overlap enough.
 
     First each bucket compares all its members with the most central one,
     which settles groups of copies of one text, however large.  Then it
     compares members of the different components that are left in it, each
-    time with another choice, until a comparison links nothing more.
+    time with another choice, until a comparison links nothing more.  Sets of
+    buckets that still hold several components are joined exactly.
     """
     central = F.shiftleft("weight", 20) + F.pmod("set_id", F.lit(1 << 20))
     with_centre = _pairs(members.withColumn("rank", central), ["bucket"], min_percent)
@@ -170,10 +235,13 @@ def _connected(members: DataFrame, shingles: DataFrame, min_percent: int) -> Dat
         across = _pairs(_component_samples(members, labels, turn), ["bucket", "turn"], min_percent)
         found = stored(_confirmed(across, shingles, min_percent))
         if found.isEmpty():
-            return labels
+            break
         links = links.unionByName(found)
         labels = connected_components(links)
         turn += TURNS
+    apart = stored(_unsettled(members, labels))
+    found = stored(_confirmed(_pairs_across(apart, shingles, min_percent), shingles, min_percent))
+    return labels if found.isEmpty() else connected_components(links.unionByName(found))
 
 
 def near_duplicates(docs: DataFrame, min_percent: int = 80) -> DataFrame:

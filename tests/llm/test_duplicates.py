@@ -52,6 +52,18 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted((r.component_id or 0, r.kept) for r in found if r.doc_id is None) == [(0, True), (3, False)]
 
 
+def test_copies_are_found_among_many_forms_with_different_entries(spark):
+    def filled(i, *places):
+        return " ".join(f"entry{i}" if k in places else f"word{k}" for k in range(100))
+
+    # All overlap by less than 80 percent, but for the last two, which overlap by 86; four others have less of their own than these.
+    texts = [filled(i, 10, 11, 12, 20 + 5 * (i % 15)) for i in range(2500)]
+    texts += [filled(2500 + i, k, k + 1) for i, k in enumerate((25, 40, 65, 80))]
+    texts += [filled(i, 10, 11, 12) for i in (2504, 2505)]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), min_percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found if r.component_id != r.doc_id} == {2505: 2504}
+
+
 def test_repeated_passages_match_direct_search(spark):
     rows = [r for r in documents() if r[0] is not None]
     cleaned = remove_repeated_passages(spark.createDataFrame(rows, DOCUMENTS))
