@@ -117,6 +117,8 @@ def _rounded(units: DataFrame) -> DataFrame:
     counts = units.groupBy("number", "octave").agg(fewer(F.count("*")).alias("groups"))
     widest = counts.agg(F.max("groups")).first()[0] or 0
     now = units.join(counts, ["number", "octave"]).withColumn("place", F.pmod(F.xxhash64(*_KEY), F.col("groups")))
+    # Dealt by the whole key: after the join all of one length of a large source may lie together.
+    now = now.repartition("number", "octave", "place")
     unit = lambda level: F.struct(*_KEY, "size", "words", _draw(level).alias("draw"))
     settled, level = [], 0
     while widest:
