@@ -21,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm.components import connected_components
@@ -37,6 +37,8 @@ MISS = 2e-4
 TURNS = 4
 #: Sets with a common shingle that are compared in one piece.
 BLOCK = 1000
+#: Bits of a set's signature, in 64-bit numbers.
+SIGNATURE = 16
 
 
 def tuples_per_side(min_percent: int) -> int:
@@ -63,16 +65,33 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    """For each of 1,024 classes of shingles whether the set holds an odd number of them.
+
+    Two signatures differ in at most as many bits as there are shingles that
+    only one of the sets has.
+    """
+    odd = np.bincount((shingles & np.uint64(64 * SIGNATURE - 1)).astype(np.int64), minlength=64 * SIGNATURE) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_overlap(x: Column, y: Column, min_percent: int) -> Column:
+    """False only where two sets ``(n_shingles, signature)`` differ in too many shingles to overlap enough."""
+    bits = [F.bit_count(F.get(x["signature"], F.lit(i)).bitwiseXOR(F.get(y["signature"], F.lit(i)))) for i in range(SIGNATURE)]
+    return sum(bits[1:], bits[0]) * (100 + min_percent) <= (x["n_shingles"] + y["n_shingles"]) * (100 - min_percent)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[pa.RecordBatch]:
     random = np.random.default_rng(7)
     factors = random.integers(0, 1 << 63, 2 * side * TUPLE, np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
     masks = random.integers(0, 1 << 63, 2 * side * TUPLE, np.uint64)[:, None]
     for batch in batches:
         for low, high, data, offsets in blocks(batch.column(1)):
-            sizes, ids, tuples = [], [], []
+            sizes, ids, tuples, signatures = [], [], [], []
             for shingles in shingle_sets(data, offsets):
                 sizes.append(len(shingles))
                 ids.append(_set_id(shingles) if len(shingles) else None)
+                signatures.append(_signature(shingles) if len(shingles) else None)
                 if len(shingles):
                     least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
                     for at in range(0, len(shingles), 4096):
@@ -81,8 +100,11 @@ def _sketches(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[pa.Recor
                 else:
                     tuples.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[low:high], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(tuples, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "tuples"],
+                [
+                    batch.column(0)[low:high], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                    pa.array(tuples, pa.list_(pa.int64())), pa.array(signatures, pa.list_(pa.int64())),
+                ],
+                ["doc_id", "n_shingles", "set_id", "tuples", "signature"],
             )
 
 
@@ -116,10 +138,19 @@ def _table_members(sets: DataFrame, side: int) -> DataFrame:
     return matched.select(F.explode(keys).alias("bucket"), "set_id", "n_shingles", "weight")
 
 
-def _confirmed(pairs: DataFrame, shingles: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` whose full sets overlap enough."""
-    joined = pairs.join(shingles.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a")), "a").join(
-        shingles.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b")), "b"
+def _confirmed(pairs: DataFrame, sets: DataFrame, shingles: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` whose full sets overlap enough.
+
+    Most others are told by their signatures, so that full sets are read and
+    moved only for pairs that are probably linked.
+    """
+    of = lambda name: sets.select(F.col("set_id").alias(name), F.struct("n_shingles", "signature").alias(f"of_{name}"))
+    likely = pairs.join(of("a"), "a").join(of("b"), "b").where(_may_overlap(F.col("of_a"), F.col("of_b"), min_percent))
+    likely = stored(likely.select("a", "b"))
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    needed = shingles.join(wanted, "set_id", "left_semi")
+    joined = likely.join(needed.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a")), "a").join(
+        needed.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b")), "b"
     )
     both = F.size(F.array_intersect("of_a", "of_b"))
     return joined.where(100 * both >= min_percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
@@ -184,14 +215,14 @@ def _rarest_shingles(sets: DataFrame, shingles: DataFrame, min_percent: int) ->
     return rarest.select("set_id", "n_shingles", "component", F.col("col.shingle").alias("shingle"), (F.col("alone") + F.col("pos")).alias("place"))
 
 
-def _pairs_across(sets: DataFrame, shingles: DataFrame, min_percent: int) -> DataFrame:
+def _pairs_across(apart: DataFrame, sets: DataFrame, shingles: DataFrame, min_percent: int) -> DataFrame:
     """All pairs ``(a, b)`` of different components that may overlap enough.
 
     Sets with a common rare shingle meet in blocks, so that no task gets all
     of a large group.  Those of its largest component are not compared with
     each other.
     """
-    rare = stored(_rarest_shingles(sets, shingles, min_percent))
+    rare = stored(_rarest_shingles(apart, shingles, min_percent).join(sets.select("set_id", "signature"), "set_id"))
     groups = (
         rare.groupBy("shingle", "component")
         .agg(F.count("*").alias("n"))
@@ -200,7 +231,7 @@ def _pairs_across(sets: DataFrame, shingles: DataFrame, min_percent: int) -> Dat
         .where("n > n_largest")
         .select("shingle", "largest", F.ceil((F.col("n") - F.col("n_largest")) / BLOCK).alias("rows"), F.ceil(F.col("n") / BLOCK).alias("columns"))
     )
-    placed = rare.join(groups, "shingle").withColumn("side", F.struct("set_id", "n_shingles", "component", "place"))
+    placed = rare.join(groups, "shingle").withColumn("side", F.struct("set_id", "n_shingles", "component", "place", "signature"))
     chance = F.xxhash64("set_id")
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
     first = placed.where("component <> largest").select("shingle", F.pmod(chance, "rows").alias("row"), every("columns").alias("column"), F.col("side").alias("x"))
@@ -211,13 +242,13 @@ def _pairs_across(sets: DataFrame, shingles: DataFrame, min_percent: int) -> Dat
     once = (F.col("y.component") == F.col("largest")) | (F.col("x.set_id") < F.col("y.set_id"))
     return (
         first.join(second, ["shingle", "row", "column"])
-        .where((F.col("x.component") != F.col("y.component")) & once & enough)
+        .where((F.col("x.component") != F.col("y.component")) & once & enough & _may_overlap(F.col("x"), F.col("y"), min_percent))
         .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
         .distinct()
     )
 
 
-def _connected(members: DataFrame, shingles: DataFrame, min_percent: int) -> DataFrame:
+def _connected(members: DataFrame, sets: DataFrame, shingles: DataFrame, min_percent: int) -> DataFrame:
     """Components ``(node, component)`` of the sets that overlap enough.
 
     First each bucket compares all its members with the most central one,
@@ -228,19 +259,19 @@ def _connected(members: DataFrame, shingles: DataFrame, min_percent: int) -> Dat
     """
     central = F.shiftleft("weight", 20) + F.pmod("set_id", F.lit(1 << 20))
     with_centre = _pairs(members.withColumn("rank", central), ["bucket"], min_percent)
-    links = stored(_confirmed(with_centre, shingles, min_percent))
+    links = stored(_confirmed(with_centre, sets, shingles, min_percent))
     labels = connected_components(links)
     turn = 0
     while True:
         across = _pairs(_component_samples(members, labels, turn), ["bucket", "turn"], min_percent)
-        found = stored(_confirmed(across, shingles, min_percent))
+        found = stored(_confirmed(across, sets, shingles, min_percent))
         if found.isEmpty():
             break
         links = links.unionByName(found)
         labels = connected_components(links)
         turn += TURNS
     apart = stored(_unsettled(members, labels))
-    found = stored(_confirmed(_pairs_across(apart, shingles, min_percent), shingles, min_percent))
+    found = stored(_confirmed(_pairs_across(apart, sets, shingles, min_percent), sets, shingles, min_percent))
     return labels if found.isEmpty() else connected_components(links.unionByName(found))
 
 
@@ -258,12 +289,12 @@ def near_duplicates(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     side = tuples_per_side(min_percent)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     rows = stored(
-        texts.mapInArrow(partial(_sketches, side=side), "doc_id bigint, n_shingles bigint, set_id bigint, tuples array<bigint>")
+        texts.mapInArrow(partial(_sketches, side=side), "doc_id bigint, n_shingles bigint, set_id bigint, tuples array<bigint>, signature array<bigint>")
     )
     sets = stored(
         rows.where("set_id is not null")
         .groupBy("set_id", "n_shingles")
-        .agg(F.min("doc_id").alias("first_id"), F.any_value("tuples").alias("tuples"))
+        .agg(F.min("doc_id").alias("first_id"), F.any_value("tuples").alias("tuples"), F.any_value("signature").alias("signature"))
     )
     members = stored(_table_members(sets, side))
     wanted = members.select("set_id").distinct().join(sets, "set_id").select(F.col("first_id").alias("doc_id"), "set_id")
@@ -273,7 +304,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = 80) -> DataFrame:
         .mapInArrow(_full_sets, "set_id bigint, shingles array<bigint>")
         .dropDuplicates(["set_id"])
     )
-    labels = _connected(members, shingles, min_percent)
+    labels = _connected(members, sets, shingles, min_percent)
     grouped = sets.select("set_id", "first_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "set_id"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
