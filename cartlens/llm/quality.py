@@ -11,14 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm.words import Words, blocks
+from cartlens.llm.words import SPAN, Words, blocks
 
 #: Labelled documents that a model learns from at most, chosen by a hash of their id.
 SAMPLE = 20_000
@@ -36,8 +35,10 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     n = len(offsets) - 1
     words = Words(data, offsets)
     texts = words.texts()
-    owner = np.repeat(np.arange(n), np.diff(offsets))
-    bytes_of = np.bincount(owner * 256 + data, minlength=n * 256).reshape(n, 256).astype(float)
+    bytes_of = np.zeros((n, 256))
+    for i, (start, end) in enumerate(zip(offsets, offsets[1:])):
+        for at in range(start, end, SPAN):
+            bytes_of[i] += np.bincount(data[at : min(at + SPAN, end)], minlength=256)
     size, count = np.maximum(np.diff(offsets), 1), np.maximum(words.counts, 1)
     per_text = lambda values: np.bincount(texts, values, n) / count
 
@@ -131,13 +132,6 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0)[low:high], pa.array(rows, pa.list_(pa.float32()))], ["label", "statistics"])
 
 
-def _scored(batches: Iterator[pa.RecordBatch], model: Trees, at: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for low, high, data, offsets in blocks(batch.column(at)):
-            scores = pa.array(model.scores(text_statistics(data, offsets)), pa.float64())
-            yield pa.RecordBatch.from_arrays([*(c[low:high] for c in batch.columns), scores], [*batch.schema.names, "score"])
-
-
 def fold(doc_id: str = "doc_id") -> F.Column:
     """Number from 0 to 4 that splits documents into those to learn from and those held out (0)."""
     return F.crc32(F.col(doc_id).cast("string")) % 5
@@ -172,9 +166,13 @@ def score(docs: DataFrame, model: Trees) -> DataFrame:
 
     An input column ``score`` is replaced.
     """
-    docs = docs.drop("score")
-    schema = docs.select("*", F.lit(0.0).alias("score")).schema
-    return docs.mapInArrow(partial(_scored, model=model, at=docs.columns.index("text")), schema)
+
+    def scores(texts: pa.Array) -> pa.Array:
+        found = [model.scores(text_statistics(data, offsets)) for _, _, data, offsets in blocks(texts)]
+        return pa.array(np.concatenate(found) if found else [], pa.float64())
+
+    # Only texts go to Python and only scores return.  A filter on the score must not have it computed twice.
+    return docs.drop("score").withColumn("score", F.arrow_udf(scores, "double").asNondeterministic()("text"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

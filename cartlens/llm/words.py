@@ -1,7 +1,7 @@
 """Words of many texts at once, as NumPy arrays over their UTF-8 bytes.
 
 Tasks receive texts in Arrow batches.  ``blocks`` cuts a batch into runs of
-whole texts of a few megabytes, so memory stays bounded however many rows a
+whole texts of about a megabyte, so memory stays bounded however many rows a
 batch holds, and ``Words`` finds and hashes the words of one such run without
 a Python loop over words.
 """
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 #: Bytes hashed with one table of powers.
 SPAN = 1 << 20
 
