@@ -156,18 +156,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, shingles: DataFrame, min_perce
     return joined.where(100 * both >= min_percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
-def _pairs(candidates: DataFrame, bucket: list[str], min_percent: int) -> DataFrame:
-    """Each candidate of a bucket ``(set_id, n_shingles, rank)`` with the bucket's highest-ranked one, as ``(a, b)``."""
+def _with_centres(candidates: DataFrame, bucket: list[str], min_percent: int) -> DataFrame:
+    """``(set_id, centre, top)``: each candidate ``(set_id, n_shingles, rank)`` beside its bucket's highest-ranked one."""
     centres = candidates.groupBy(bucket).agg(
-        F.max_by("set_id", "rank").alias("centre"), F.max_by("n_shingles", "rank").alias("n_centre"), F.count("*").alias("n")
+        F.max_by("set_id", "rank").alias("centre"), F.max_by("n_shingles", "rank").alias("n_centre"), F.max("rank").alias("top"), F.count("*").alias("n")
     )
     # Sets of too different sizes cannot overlap enough.
     close = F.least("n_shingles", "n_centre") * 100 >= F.greatest("n_shingles", "n_centre") * min_percent
-    pairs = candidates.join(centres.where("n > 1"), bucket).where(close & (F.col("set_id") != F.col("centre")))
-    return pairs.select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")).distinct()
+    return candidates.join(centres.where("n > 1"), bucket).where(close & (F.col("set_id") != F.col("centre"))).select("set_id", "centre", "top")
 
 
-def _component_samples(members: DataFrame, labels: DataFrame, first_turn: int) -> DataFrame:
+def _pairs(meetings: DataFrame) -> DataFrame:
+    """``(a, b)`` for each set and centre that meet."""
+    return meetings.select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")).distinct()
+
+
+def _component_samples(members: DataFrame, first_turn: int) -> DataFrame:
     """For each bucket and turn one member of each component that it holds, chosen at random."""
     chance = [F.xxhash64("set_id", "bucket", F.lit(first_turn + turn)) for turn in range(TURNS)]
     samples = [
@@ -180,20 +184,24 @@ def _component_samples(members: DataFrame, labels: DataFrame, first_turn: int) -
         for turn, c in enumerate(chance)
     ]
     return (
-        members.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .groupBy("bucket", F.coalesce("component", "set_id"))
+        members.groupBy("bucket", "component")
         .agg(F.array(*samples).alias("samples"))
         .select("bucket", F.inline("samples"))
     )
 
 
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(set_id, n_shingles, component)`` of buckets where sets of different components may not have been compared."""
-    placed = members.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "bucket", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component")
+    """The members of buckets that hold sets of several components, with their ``component`` now.
+
+    Sets that meet in many tables leave many buckets with the same members, of which one is enough.
+    """
+    placed = members.drop("component", "n").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "set_id"))
+    mixed = placed.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("members")
     )
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    return placed.join(mixed.where("low < high and n > 2").select("bucket"), "bucket").select("set_id", "n_shingles", "component").distinct()
+    once = mixed.where("low < high").groupBy("low", "high", "n", "members").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
+    return placed.join(once, "bucket").select("bucket", "set_id", "n_shingles", "component", "n")
 
 
 def _rarest_shingles(sets: DataFrame, shingles: DataFrame, min_percent: int) -> DataFrame:
@@ -251,26 +259,30 @@ def _pairs_across(apart: DataFrame, sets: DataFrame, shingles: DataFrame, min_pe
 def _connected(members: DataFrame, sets: DataFrame, shingles: DataFrame, min_percent: int) -> DataFrame:
     """Components ``(node, component)`` of the sets that overlap enough.
 
-    First each bucket compares all its members with the most central one,
-    which settles groups of copies of one text, however large.  Then it
-    compares members of the different components that are left in it, each
-    time with another choice, until a comparison links nothing more.  Sets of
-    buckets that still hold several components are joined exactly.
+    First each set is compared with the most central one that it meets in any
+    bucket, which settles groups of copies of one text, however large.  Then
+    buckets that still hold several components compare members of them, each
+    time with another choice, until a comparison links nothing more.  What is
+    still apart then is joined exactly, unless it has been compared already:
+    two sets alone in a bucket.
     """
     central = F.shiftleft("weight", 20) + F.pmod("set_id", F.lit(1 << 20))
-    with_centre = _pairs(members.withColumn("rank", central), ["bucket"], min_percent)
-    links = stored(_confirmed(with_centre, sets, shingles, min_percent))
+    met = _with_centres(members.withColumn("rank", central), ["bucket"], min_percent)
+    nearest = met.groupBy("set_id").agg(F.max_by("centre", F.struct("top", "centre")).alias("centre"))
+    links = stored(_confirmed(_pairs(nearest), sets, shingles, min_percent))
     labels = connected_components(links)
+    members = stored(_unsettled(members, labels))
     turn = 0
     while True:
-        across = _pairs(_component_samples(members, labels, turn), ["bucket", "turn"], min_percent)
+        across = _pairs(_with_centres(_component_samples(members, turn), ["bucket", "turn"], min_percent))
         found = stored(_confirmed(across, sets, shingles, min_percent))
         if found.isEmpty():
             break
         links = links.unionByName(found)
         labels = connected_components(links)
+        members = stored(_unsettled(members, labels))
         turn += TURNS
-    apart = stored(_unsettled(members, labels))
+    apart = stored(members.where("n > 2").select("set_id", "n_shingles", "component").distinct())
     found = stored(_confirmed(_pairs_across(apart, sets, shingles, min_percent), sets, shingles, min_percent))
     return labels if found.isEmpty() else connected_components(links.unionByName(found))
 

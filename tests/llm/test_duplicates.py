@@ -2,11 +2,12 @@
 
 import math
 
+import numpy as np
 import pytest
 
 from cartlens.llm.components import connected_components
 from cartlens.llm.embedding_duplicates import embedding_duplicates
-from cartlens.llm.near_duplicates import near_duplicates
+from cartlens.llm.near_duplicates import _signature, near_duplicates
 from cartlens.llm.repeated_passages import remove_repeated_passages
 from tests.llm.texts import DOCUMENTS, documents
 
@@ -107,3 +108,17 @@ def test_embeddings_match_all_pairs(spark):
 ])
 def test_empty_tables(spark, operator, schema):
     assert operator(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_signatures_never_tell_near_sets_apart():
+    """Signatures differ in no more bits than sets in shingles, and tell most pairs below the threshold."""
+    random = np.random.default_rng(9)
+    told = 0
+    for _ in range(300):
+        common = random.integers(0, 1 << 63, random.integers(1, 400), np.uint64)
+        one, other = (np.concatenate([common, random.integers(0, 1 << 63, random.integers(0, 200), np.uint64)]) for _ in range(2))
+        bits = sum(int(x).bit_count() for x in (_signature(one) ^ _signature(other)).view(np.uint64))
+        apart = len(one) + len(other) - 2 * len(common)
+        assert bits <= apart
+        told += 100 * len(common) < 80 * (len(common) + apart) and bits * 180 > (len(one) + len(other)) * 20
+    assert told > 200
