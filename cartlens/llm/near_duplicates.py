@@ -33,8 +33,6 @@ SHINGLE_WORDS = 5
 TUPLE = 3
 #: Chance that two documents exactly at the threshold meet in no table.
 MISS = 2e-4
-#: Choices of members by which a bucket compares the components in it.
-TURNS = 4
 #: Sets with a common shingle that are compared in one piece.
 BLOCK = 1000
 #: Bits of a set's signature, in 64-bit numbers.
@@ -156,14 +154,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, shingles: DataFrame, min_perce
     return joined.where(100 * both >= min_percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
-def _with_centres(candidates: DataFrame, bucket: list[str], min_percent: int) -> DataFrame:
+def _with_centres(candidates: DataFrame, min_percent: int) -> DataFrame:
     """``(set_id, centre, top)``: each candidate ``(set_id, n_shingles, rank)`` beside its bucket's highest-ranked one."""
-    centres = candidates.groupBy(bucket).agg(
+    centres = candidates.groupBy("bucket").agg(
         F.max_by("set_id", "rank").alias("centre"), F.max_by("n_shingles", "rank").alias("n_centre"), F.max("rank").alias("top"), F.count("*").alias("n")
     )
     # Sets of too different sizes cannot overlap enough.
     close = F.least("n_shingles", "n_centre") * 100 >= F.greatest("n_shingles", "n_centre") * min_percent
-    return candidates.join(centres.where("n > 1"), bucket).where(close & (F.col("set_id") != F.col("centre"))).select("set_id", "centre", "top")
+    return candidates.select("bucket", "set_id", "n_shingles").join(centres.where("n > 1"), "bucket").where(close & (F.col("set_id") != F.col("centre"))).select("set_id", "centre", "top")
 
 
 def _pairs(meetings: DataFrame) -> DataFrame:
@@ -171,22 +169,11 @@ def _pairs(meetings: DataFrame) -> DataFrame:
     return meetings.select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")).distinct()
 
 
-def _component_samples(members: DataFrame, first_turn: int) -> DataFrame:
-    """For each bucket and turn one member of each component that it holds, chosen at random."""
-    chance = [F.xxhash64("set_id", "bucket", F.lit(first_turn + turn)) for turn in range(TURNS)]
-    samples = [
-        F.struct(
-            F.lit(turn).alias("turn"),
-            F.max_by("set_id", c).alias("set_id"),
-            F.max_by("n_shingles", c).alias("n_shingles"),
-            F.max(c).alias("rank"),
-        )
-        for turn, c in enumerate(chance)
-    ]
-    return (
-        members.groupBy("bucket", "component")
-        .agg(F.array(*samples).alias("samples"))
-        .select("bucket", F.inline("samples"))
+def _component_samples(members: DataFrame, turn: int) -> DataFrame:
+    """For each bucket one member of each component that it holds, chosen at random, another one each turn."""
+    chance = F.xxhash64("set_id", "bucket", F.lit(turn))
+    return members.groupBy("bucket", "component").agg(
+        F.max_by("set_id", chance).alias("set_id"), F.max_by("n_shingles", chance).alias("n_shingles"), F.max(chance).alias("rank")
     )
 
 
@@ -267,21 +254,21 @@ def _connected(members: DataFrame, sets: DataFrame, shingles: DataFrame, min_per
     two sets alone in a bucket.
     """
     central = F.shiftleft("weight", 20) + F.pmod("set_id", F.lit(1 << 20))
-    met = _with_centres(members.withColumn("rank", central), ["bucket"], min_percent)
+    met = _with_centres(members.withColumn("rank", central), min_percent)
     nearest = met.groupBy("set_id").agg(F.max_by("centre", F.struct("top", "centre")).alias("centre"))
     links = stored(_confirmed(_pairs(nearest), sets, shingles, min_percent))
     labels = connected_components(links)
     members = stored(_unsettled(members, labels))
     turn = 0
     while True:
-        across = _pairs(_with_centres(_component_samples(members, turn), ["bucket", "turn"], min_percent))
+        across = _pairs(_with_centres(_component_samples(members, turn), min_percent))
         found = stored(_confirmed(across, sets, shingles, min_percent))
         if found.isEmpty():
             break
         links = links.unionByName(found)
         labels = connected_components(links)
         members = stored(_unsettled(members, labels))
-        turn += TURNS
+        turn += 1
     apart = stored(members.where("n > 2").select("set_id", "n_shingles", "component").distinct())
     found = stored(_confirmed(_pairs_across(apart, sets, shingles, min_percent), sets, shingles, min_percent))
     return labels if found.isEmpty() else connected_components(links.unionByName(found))
