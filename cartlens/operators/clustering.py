@@ -6,28 +6,21 @@ pass; Davies-Bouldin takes a second pass for the spread around each mean.
 The per-cluster rows are few (one per cluster), so the last arithmetic on
 them is done on the driver.
 
-The exact silhouette needs every pairwise distance.  It is computed over
-tiles: people are hashed into blocks of bounded size, each task takes one
-(block, block) pair and reduces its distance matrix in NumPy to per-person
-sums of distances to each cluster, so no pair is ever emitted as a row and
-no task holds more than two blocks.
+The exact silhouette is in ``operators.silhouettes``.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-FEATURES = ("recency_scaled", "frequency_scaled", "monetary_scaled")
+from cartlens.operators.silhouettes import mean_silhouettes
+from cartlens.session import checkpoint_root
 
-# Silhouette tasks for each place where a task can run at the same time.
-TASKS_PER_SLOT = 8
+FEATURES = ("recency_scaled", "frequency_scaled", "monetary_scaled")
 
 # Four fixed points in scaled (recency, frequency, monetary) space, clusters 0..3,
 # giving a reproducible labelling for checking the scores and reports.
@@ -175,158 +168,36 @@ def adjusted_rand_index(df: DataFrame, a: str, b: str) -> DataFrame:
 
 # ---------------------------------------------------------------- silhouette
 
-def _tile_sums(cols: list[str], labels: list[str], kmax: int):
-    """Per person of a tile: summed distances to the other block's members of each cluster.
-
-    A tile is a pair of blocks (left <= right).  Each distance is computed
-    once and credited to both of its people; a diagonal tile pairs a block
-    with itself.
-    """
-    out_cols = ["_id", "_lab", "_own"] + [f"s{j}" for j in range(kmax)]
-
-    def onehots(frame: pd.DataFrame) -> list[np.ndarray]:
-        result = []
-        for lab in labels:
-            values = frame[lab].to_numpy()
-            oh = np.zeros((len(frame), kmax))
-            ok = (values >= 0) & (values < kmax)
-            oh[np.nonzero(ok)[0], values[ok].astype(int)] = 1.0
-            result.append(oh)
-        return result
-
-    def rows(frame_in: pd.DataFrame, sums: list[np.ndarray]) -> list[pd.DataFrame]:
-        parts = []
-        ids = frame_in["_id"].to_numpy()
-        for li, s in enumerate(sums):
-            frame = pd.DataFrame(s, columns=[f"s{j}" for j in range(kmax)])
-            frame.insert(0, "_own", frame_in[labels[li]].to_numpy())
-            frame.insert(0, "_lab", li)
-            frame.insert(0, "_id", ids)
-            parts.append(frame)
-        return parts
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        left = pdf[pdf["_side"] == 0]
-        right = pdf[pdf["_side"] == 1]
-        diagonal = right.empty
-        if diagonal:
-            right = left
-        if left.empty:
-            return pd.DataFrame({c: [] for c in out_cols})
-        xl = left[cols].to_numpy(dtype=float)
-        xr = right[cols].to_numpy(dtype=float)
-        # One-hot cluster matrices of all labellings side by side, so one
-        # matrix product per chunk reduces the distances for every labelling.
-        oh_l = np.hstack(onehots(left))
-        oh_r = np.hstack(onehots(right))
-        width = len(labels) * kmax
-        all_l = np.zeros((len(left), width))
-        all_r = np.zeros((len(right), width))
-        chunk = max(1, 1_000_000 // max(1, len(right)))
-        buf = None
-        for start in range(0, len(left), chunk):
-            stop = min(len(left), start + chunk)
-            if buf is None or buf.shape[0] != stop - start:
-                buf = np.empty((stop - start, len(right)))
-                d = np.empty_like(buf)
-            for dim in range(xr.shape[1]):
-                np.subtract.outer(xl[start:stop, dim], xr[:, dim], out=buf)
-                np.multiply(buf, buf, out=buf)
-                if dim == 0:
-                    d[...] = buf
-                else:
-                    d += buf
-            np.sqrt(d, out=d)
-            all_l[start:stop] += d @ oh_r
-            if not diagonal:
-                all_r += d.T @ oh_l[start:stop]
-        sums_l = [all_l[:, li * kmax:(li + 1) * kmax] for li in range(len(labels))]
-        sums_r = [all_r[:, li * kmax:(li + 1) * kmax] for li in range(len(labels))]
-        parts = rows(left, sums_l)
-        if not diagonal:
-            parts += rows(right, sums_r)
-        return pd.concat(parts, ignore_index=True)
-
-    return run
-
-
-def _silhouette_finish(labels: list[str], sizes: dict[tuple[int, int], int], kmax: int):
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                yield pd.DataFrame({"_lab": [], "s": []})
-                continue
-            lab = pdf["_lab"].to_numpy().astype(int)
-            own = pdf["_own"].to_numpy().astype(int)
-            sums = pdf[[f"s{j}" for j in range(kmax)]].to_numpy(dtype=float)
-            n = np.zeros((len(pdf), kmax))
-            for (li, j), c in sizes.items():
-                n[lab == li, j] = c
-            rows = np.arange(len(pdf))
-            n_own = n[rows, own]
-            a = np.where(n_own > 1, sums[rows, own] / np.maximum(n_own - 1, 1), 0.0)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                mean_other = np.where(n > 0, sums / np.where(n > 0, n, 1), np.inf)
-            mean_other[rows, own] = np.inf
-            b = mean_other.min(axis=1)
-            denom = np.maximum(a, b)
-            s = np.where((n_own > 1) & (denom > 0) & np.isfinite(b), (b - a) / np.where(denom > 0, denom, 1), 0.0)
-            yield pd.DataFrame({"_lab": lab, "s": s})
-
-    return run
-
-
 def silhouettes(
     df: DataFrame,
     id_col: str,
     labels: Sequence[str],
     cols: Sequence[str] = FEATURES,
-    block_rows: int = 8000,
+    block_rows: int | None = None,
 ) -> dict[str, float]:
     """Exact mean silhouette of several labellings of the same people at once.
 
-    Each distance is computed once and reduced for every labelling.  Labels
-    must be small non-negative integers (cluster ids).
+    Labels must be small non-negative integers (cluster ids).  Distances to far
+    cells of people are interpolated with a relative error below 1e-10.
     """
-    labels = list(labels)
-    cols = list(cols)
-    base = df.select(F.col(id_col).cast("string").alias("_id"), *cols, *[F.col(l).cast("int").alias(l) for l in labels])
-    size_rows = (
-        base.select(F.inline(F.array(*[F.struct(F.lit(i).alias("li"), F.col(l).alias("j")) for i, l in enumerate(labels)])))
-        .groupBy("li", "j")
-        .count()
-        .collect()
-    )
-    sizes = {(int(r["li"]), int(r["j"])): int(r["count"]) for r in size_rows}
-    n = sum(c for (li, _j), c in sizes.items() if li == 0)
-    kmax = max((j for (_li, j) in sizes), default=0) + 1
-    for i, l in enumerate(labels):
-        k = sum(1 for (li, _j) in sizes if li == i)
-        _require_cluster_count(k, n)
-    blocks = max(1, math.ceil(n / block_rows))
-    blocked = base.withColumn("_blk", F.pmod(F.xxhash64("_id"), F.lit(blocks)).cast("int"))
-    last = F.lit(blocks - 1)
-    # Tile (l, r) with l <= r: block l as the left side, block r (if different) as the right side.
-    left = blocked.select("*", F.lit(0).alias("_side"), F.col("_blk").alias("_tl"), F.explode(F.sequence(F.col("_blk"), last)).alias("_tr"))
-    right = blocked.where(F.col("_blk") > 0).select(
-        "*", F.lit(1).alias("_side"), F.explode(F.sequence(F.lit(0), F.col("_blk") - 1)).alias("_tl"), F.col("_blk").alias("_tr")
-    )
-    tiles = blocks * (blocks + 1) // 2
-    sum_schema = T.StructType(
-        [T.StructField("_id", T.StringType()), T.StructField("_lab", T.IntegerType()), T.StructField("_own", T.IntegerType())]
-        + [T.StructField(f"s{j}", T.DoubleType()) for j in range(kmax)]
+    checkpoint_root(df.sparkSession)
+    names = [f"label_{i}" for i in range(len(labels))]
+    places = (
+        df.groupBy(*[F.col(c).cast("double").alias(c) for c in cols], *[F.col(l).cast("int").alias(name) for l, name in zip(labels, names)])
+        .agg(F.count(id_col).alias("people"))
+        .checkpoint(eager=True)
     )
-    # Tiles are CPU-heavy but small in bytes: a fixed partition count keeps
-    # adaptive execution from packing them into few tasks.  Tiles grow with the
-    # square of the people, tasks only with the cluster.
-    spark = df.sparkSession
-    slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    spread = left.unionByName(right).repartition(min(tiles, TASKS_PER_SLOT * slots), "_tl", "_tr")
-    partial = spread.groupBy("_tl", "_tr").applyInPandas(_tile_sums(cols, labels, kmax), sum_schema)
-    totals = partial.groupBy("_id", "_lab", "_own").agg(*[F.sum(f"s{j}").alias(f"s{j}") for j in range(kmax)])
-    scores = totals.mapInPandas(_silhouette_finish(labels, sizes, kmax), "_lab int, s double")
-    result = {int(r["_lab"]): float(r["m"]) for r in scores.groupBy("_lab").agg(F.avg("s").alias("m")).collect()}
-    return {l: result[i] for i, l in enumerate(labels)}
+    counted = F.inline(F.array(*[F.struct(F.lit(name).alias("label"), F.col(name).alias("j"), "people") for name in names]))
+    sizes: dict[str, dict[int, int]] = {name: {} for name in names}
+    n_places = 0
+    for r in places.select(counted).groupBy("label", "j").agg(F.sum("people").alias("n"), F.count("*").alias("places")).collect():
+        sizes[r["label"]][r["j"]] = r["n"]
+        n_places += r["places"] if r["label"] == names[0] else 0
+    for own in sizes.values():
+        _require_cluster_count(len(own), sum(own.values()))
+    table = {name: np.array([own.get(j, 0) for j in range(max(own) + 1)]) for name, own in sizes.items()}
+    means = mean_silhouettes(places, list(cols), table, n_places, block_rows)
+    return {l: means[name] for l, name in zip(labels, names)}
 
 
 def silhouette(df: DataFrame, id_col: str, cols: Sequence[str] = FEATURES, label: str = "cluster") -> DataFrame:

@@ -13,7 +13,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartlens.operators import approx, clustering, kmeans, rfm, segments
+from cartlens.operators import approx, clustering, kmeans, rfm, segments, silhouettes
+from cartlens.operators.silhouettes import ROWS_FACTOR, Boxes, Cuts
 
 TWELVE = [
     (0, 20, 5, 900), (0, 30, 6, 1000), (0, 40, 9, 1100),
@@ -109,6 +110,35 @@ def test_tiled_silhouette_equals_brute_force(spark):
     assert sample["silhouette"] == pytest.approx(got["a"], abs=1e-9)
 
 
+def test_far_cells_keep_silhouettes_exact(spark, monkeypatch):
+    monkeypatch.setattr(silhouettes, "COMPUTED_OUTRIGHT", 0)
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.normal(c, 0.5, size=(700, 2)) for c in (0, 4, 30)])
+    # One dimension with few values, a place that many people share, and labels that ignore the places.
+    x = np.column_stack([x, np.repeat([0, 1, 0], 700)])
+    x[:300] = x[0]
+    a, b = np.repeat([0, 1, 2], 700), rng.integers(0, 5, len(x))
+    rows = [(f"id{i}", *map(float, x[i]), int(a[i]), int(b[i])) for i in range(len(x))]
+    df = spark.createDataFrame(rows, "id string, recency_scaled double, frequency_scaled double, monetary_scaled double, a int, b int")
+    got = clustering.silhouettes(df, "id", ["a", "b"], block_rows=400)
+    assert got["a"] == pytest.approx(brute_silhouette(x, a), abs=1e-9)
+    assert got["b"] == pytest.approx(brute_silhouette(x, b), abs=1e-9)
+
+
+def test_share_of_distances_to_compute_falls_as_people_grow():
+    def share(n):
+        x = np.random.default_rng(1).random((n, 2))
+        cuts = Cuts.of(x, round(ROWS_FACTOR * n ** (1 / 3)))
+        leaves = cuts.find(x)
+        order = np.argsort(leaves)
+        cells = np.split(x[order], np.flatnonzero(np.diff(leaves[order])) + 1)
+        boxes = Boxes(np.array([p.min(axis=0) for p in cells]), np.array([p.max(axis=0) for p in cells]), np.array([len(p) for p in cells]))
+        sizes = boxes.places
+        return sum(size * sizes[boxes.near(cell)].sum() for cell, size in enumerate(sizes)) / n**2
+
+    assert share(800_000) < 0.4 * share(100_000)
+
+
 def test_scores_reject_a_single_cluster(spark, twelve):
     _, people = twelve
     with pytest.raises(ValueError):
