@@ -270,9 +270,9 @@ def score_labellings(
 ) -> dict[str, dict]:
     """Inertia, silhouette, Calinski-Harabasz and Davies-Bouldin per labelling.
 
-    The silhouette is exact (all pairs) unless ``silhouette_sample`` is set:
+    The silhouette covers everyone unless ``silhouette_sample`` is set:
     then each labelling is scored on a uniform sample of at most that many
-    people against everyone, a linear pass for inputs too large for all pairs.
+    people against everyone, a linear pass for very large inputs.
     """
     labels = list(labels)
     moments = moments_many(df, labels, cols)

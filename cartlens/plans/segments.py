@@ -66,7 +66,7 @@ def inertia_fixed_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silhouette_fixed_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact all-pairs silhouette of the fixed-point labelling."""
+    """Silhouette of the fixed-point labelling over all people."""
     return clustering.silhouette(labelled_people(spark, folder), "customer_unique_id")
 
 
