@@ -41,12 +41,16 @@ MARKS = frozenset(
 )
 #: Words that may stand beside a mark in one name, as in site-footer; others, as in has-sidebar, speak of something else.
 BESIDE_MARKS = frozenset(
-    "area articles bar block bottom box buttons container form global inner items links list main page posts section site top wrapper".split()
+    "area articles bar block bottom box buttons container form global inner items links list main page posts reader section signup site slot top user wrapper".split()
 )
 #: Site headers are left out, but an article's own header holds its title.
 HEADS = frozenset(["header"])
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 REGIONS = frozenset(["article", "main"])
+#: Elements without a needed end tag, and those that end when one begins.
+ENDED_BY = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
+}
 #: Elements that a head can hold; any other one begins the body.
 IN_HEAD = frozenset("base head link meta noscript script style template title".split())
 
@@ -96,9 +100,13 @@ class _Lines(HTMLParser):
             self._end_head()
         if tag in BLOCKS:
             self._end_line()
+            if self.open[-1][0] == "p":
+                self.open.pop()
+            while self.open[-1][0] in ENDED_BY.get(tag, ()):
+                self.open.pop()
         elif tag == "br":
             self.text.append(" ")
-        if tag in VOID or tag == "p":
+        if tag in VOID:
             return
         _, hidden, region = self.open[-1]
         in_article = any(x[0] in REGIONS for x in self.open)

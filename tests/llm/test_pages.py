@@ -1,5 +1,6 @@
 """Main text, archives and URL lists on made-up pages."""
 
+import time
 from datetime import datetime
 
 import pytest
@@ -42,6 +43,19 @@ def test_only_whole_names_mark_what_is_left_out():
     assert main_text(page) == "Text"
 
 
+def test_marked_blocks_go_and_end_where_the_next_begins():
+    page = """<article><p>One<p class="ad">Buy<p>Two</p><p class=notice>Closed today</p><ul><li>a<li class=ad>Buy<li>b</ul>
+    <table><tr><td>c<td class=ad>Buy<tr><td>d</table><div class=ad-slot>Buy</div><div class=newsletter-signup>Join</div>
+    <div class=user-comments><p>Nice</div><p>Three</article>"""
+    assert main_text(page).split("\n") == ["One", "Two", "a", "b", "c", "d", "Three"]
+
+
+def test_many_rows_without_end_tags():
+    started = time.process_time()
+    assert main_text("<table>" + "<tr><td>x" * 20_000).count("x") == 20_000
+    assert time.process_time() - started < 5
+
+
 @pytest.mark.parametrize("start", ["<body><p>", "<p>", ""])
 def test_a_head_ends_where_the_body_begins(start):
     assert main_text(f"<html><head><title>Site</title><meta charset=utf-8>{start}Text") == "Text"
