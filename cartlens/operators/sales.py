@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.parsing import parse_time
+from cartlens.functions.quantiles import exact_quantiles, pivot_quantiles
 from cartlens.functions.rounding import money, ratio_half_up
 from cartlens.sources.tables import distinct_rows
 
@@ -107,6 +108,19 @@ def yearly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def with_category(sold: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
+    """Rows of known products with their ``category``, in English where there is a translation."""
+    names = translation.select(
+        F.col("product_category_name").alias("_source"),
+        F.col("product_category_name_english").alias("_english"),
+    )
+    return (
+        sold.join(products.select("product_id", "product_category_name"), "product_id")
+        .join(F.broadcast(names), F.col("product_category_name") == F.col("_source"), "left")
+        .withColumn("category", F.coalesce("_english", "product_category_name", F.lit("Unknown")))
+    )
+
+
 def category_revenue_unrounded(
     orders: DataFrame, items: DataFrame, products: DataFrame, translation: DataFrame
 ) -> DataFrame:
@@ -125,16 +139,7 @@ def category_revenue_unrounded(
         .groupBy("order_id", "product_id")
         .agg(F.count(F.lit(1)).alias("items"), F.coalesce(F.sum(unit_revenue()), F.lit(0)).alias("revenue"))
     )
-    names = translation.select(
-        F.col("product_category_name").alias("_source"),
-        F.col("product_category_name_english").alias("_english"),
-    )
-    with_category = (
-        per_product.join(products.select("product_id", "product_category_name"), "product_id")
-        .join(F.broadcast(names), F.col("product_category_name") == F.col("_source"), "left")
-        .withColumn("category", F.coalesce("_english", "product_category_name", F.lit("Unknown")))
-    )
-    per_order = with_category.groupBy("category", "order_id").agg(
+    per_order = with_category(per_product, products, translation).groupBy("category", "order_id").agg(
         F.sum("items").alias("items"), F.sum("revenue").alias("revenue")
     )
     per_category = per_order.groupBy("category").agg(
@@ -174,3 +179,43 @@ def order_status_counts(orders: DataFrame) -> DataFrame:
         .agg(F.count_distinct("order_id").alias("orders"))
         .orderBy(F.desc("orders"), F.asc_nulls_last("order_status"))
     )
+
+
+def order_values_by_category(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
+    """One row per order and category it touches: ``order_value``, the revenue of its items there.
+
+    Copies count once; items without price, freight or known product are left out.
+    """
+    priced = distinct_rows(
+        items.where(unit_revenue().isNotNull()).select("order_id", "order_item_id", "product_id", "price", "freight_value"),
+        "order_items",
+    )
+    per_product = priced.groupBy("order_id", "product_id").agg(F.sum(unit_revenue()).alias("revenue"))
+    return (
+        with_category(per_product, products, translation)
+        .groupBy("order_id", "category")
+        .agg(F.sum("revenue").cast("decimal(38,2)").alias("order_value"))
+    )
+
+
+def order_value_outliers(values: DataFrame, orders: DataFrame, reach: int = 3) -> DataFrame:
+    """Orders worth unusually much or little in a category.
+
+    ``values`` has a row per order and category (``order_values_by_category``)
+    and is read several times.  The usual range of a category reaches ``reach``
+    interquartile distances beyond its quartiles, ends included.  An order
+    absent from ``orders`` has no status.
+    """
+    quartiles = pivot_quantiles(exact_quantiles(values, "order_value", [0.25, 0.75], ["category"]), {0.25: "q1", 0.75: "q3"}, ["category"])
+    # A quartile lies between two amounts in cents, at a quarter of their distance: four decimals hold it.
+    q1, q3 = (F.col(q).cast("decimal(20,4)") for q in ("q1", "q3"))
+    ranges = quartiles.select(
+        "category",
+        (q1 - reach * (q3 - q1)).cast("decimal(38,4)").alias("range_low"),
+        (q3 + reach * (q3 - q1)).cast("decimal(38,4)").alias("range_high"),
+    )
+    outside = values.join(F.broadcast(ranges), "category").where("order_value < range_low or order_value > range_high")
+    status = distinct_rows(orders.select("order_id", "order_status"), "shop_orders")
+    return outside.join(status, "order_id", "left").select(
+        "order_id", "category", "order_status", "order_value", "range_low", "range_high"
+    )

@@ -109,3 +109,14 @@ def test_sales_edges(spark):
     assert cats["Alpha"]["revenue_share_pct"] == d("33.33")
     none = sales.sales_kpis(orders.where(F.lit(False)), customers, items).first()
     assert none["total_orders"] == 0 and none["average_order_value"] is None
+
+
+def test_order_value_outliers_ignore_unpriced_items_and_keep_unknown_orders(spark):
+    prices = [("a", 1, "p", 10), ("b", 1, "p", 11), ("c", 1, "p", 12), ("d", 1, "p", 13), ("gone", 1, "p", 99), ("gone", 1, "p", 99)]
+    rows = [(o, i, p, Decimal(v), Decimal(0)) for o, i, p, v in prices] + [("e", 1, "p", None, Decimal(0)), ("f", 1, "no such", Decimal(999), Decimal(0))]
+    items = spark.createDataFrame(rows, "order_id string, order_item_id int, product_id string, price decimal(12,2), freight_value decimal(12,2)")
+    products = spark.createDataFrame([("p", "brinquedos")], "product_id string, product_category_name string")
+    names = spark.createDataFrame([("brinquedos", "toys")], "product_category_name string, product_category_name_english string")
+    orders = spark.createDataFrame([("a", "delivered")], "order_id string, order_status string")
+    found = sales.order_value_outliers(sales.order_values_by_category(items, products, names), orders).collect()
+    assert [tuple(r) for r in found] == [("gone", "toys", None, Decimal(99), Decimal(5), Decimal(19))]
