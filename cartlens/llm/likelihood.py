@@ -1,19 +1,22 @@
 """Likelihood of texts under a compressor-style language model.
 
-A text is coded word by word, byte by byte and bit by bit.  Several predictors
-each look at another hashed context (the last one to four bytes of the word,
-and all of it so far) and know how often either bit followed there in the
-training texts.  A logistic mixer combines them with weights that it picks by
-how much of the context has been seen, and an adaptive table corrects what
-remains.  Weights and table are learned online, one run of bits after another.
-The bits a text takes are its score.
-
-A word may also simply be one that is frequent, or that the text has had
-before, so its probability mixes three: by its counts over all training texts,
-by its share of the text so far, and by its spelling as above.  Texts of a kind
-(those with the same most frequent word, which mostly tells the language)
-count common words on their own.  The commonest words travel to the tasks; the
-others are joined.
+A text is coded byte by byte and bit by bit, as its words in lower case with a
+space after each and a line feed at the end.  Each predictor looks at another
+context, which may reach back over earlier words: the last one to five bytes,
+and the word so far.  It knows how often either bit followed there in the
+training texts.  A logistic mixer combines the predictors with weights that it
+picks by the longest context known and how often that was seen, and an
+adaptive table corrects what remains.  The bits a text takes are its score.
+
+What a byte costs depends on its state only: the byte with the five before it
+and the word so far.  So runs of texts are reduced to their distinct states,
+Spark counts these over all training texts, and each state is worked out once.
+States with the same last three bytes of context meet in one task, which
+therefore sees all that followed in every context of three bytes or more;
+shorter contexts have few enough followers to be sent along.  The mixer learns
+online from every state of the training texts, as often as it occurs, with the
+occurrence itself left out of the counts.  Tasks learn side by side and their
+weights are averaged.
 """
 
 from __future__ import annotations
@@ -21,107 +24,211 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm.tables import stored
 from cartlens.llm.words import Words, blocks, gather, mix
 
-#: Bytes of context of each predictor; the last one sees the whole word so far.
-ORDERS = (1, 2, 3, 4, None)
-#: Contexts that each predictor tells apart: two to this power.
-SLOT_BITS = 20
-#: Counter tables travel in pieces of this many counters.
-PIECE = 1 << 16
-#: Words whose counts are sent to every task.
-COMMON_WORDS = 200_000
-#: Kinds of texts; naming a text's kind is part of its cost.
-KINDS = 32
-#: Shares of word counts, of the text so far and of spelling in a word's probability.
-BY_COUNT, BY_TEXT, BY_SPELLING = 0.65, 0.1, 0.25
-#: Documents and words that the mixer learns from.
-MIXER_DOCUMENTS, MIXER_WORDS = 100, 30_000
-RATE = 0.002
-#: Text whose distinct words are counted and scored together.
-RUN_BYTES = 8 << 20
-#: Distinct words spelled out at a time.
-RUN_WORDS = 50_000
-
-_SLOTS = 1 << SLOT_BITS
-_GATES = 3 * len(ORDERS) + 1
+#: Bytes of context of the predictors; a last one sees the word so far.
+ORDERS = (1, 2, 3, 4, 5)
+REACH = max(ORDERS)
+#: Text whose distinct states are found together; longer texts are cut between words.
+RUN_BYTES = 4 << 20
+#: States worked out together, on average.
+GROUP_STATES = 400_000
+#: States that the mixer predicts before it learns from them.
+STEP_STATES = 4096
+RATE = 0.1
+#: Added to the count of either bit.
+UNSEEN = 0.15
+
+_INPUTS = len(ORDERS) + 1
+_GATES = 3 * _INPUTS + 1
 _BINS = 33
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-_END_OF_WORD, _END_OF_TEXT = 0x20, 0x0A
+_SPACE, _END = 0x20, 0x0A
+_WORD = -1
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _spelled(words: Words) -> tuple[bytes, np.ndarray]:
+    """Each text as it is coded, after ``REACH`` line feeds; and where the texts start, with the end of the last."""
+    lengths = words.ends - words.starts
+    texts = words.texts()
+    before = np.concatenate([[0], np.cumsum(lengths + 1)])
+    starts = before[words.first] + (REACH + 1) * np.arange(len(words.counts) + 1)
+    data = np.full(int(starts[-1]), _END, np.uint8)
+    places = before[:-1] + (REACH + 1) * texts + REACH
+    letters = words.data[gather(words.starts, lengths)]
+    data[gather(places, lengths)] = np.where((letters >= 0x41) & (letters <= 0x5A), letters + 0x20, letters)
+    data[places + lengths] = _SPACE
+    return data.tobytes(), starts
+
+
+def _cut(held: bytes, start: int, end: int) -> Iterator[bytes]:
+    """The text between two places in pieces of whole words, each after the ``REACH`` bytes before it."""
+    at = start + REACH
+    while end - at > RUN_BYTES:
+        cut = held.rfind(b" ", at, at + RUN_BYTES) + 1 or held.find(b" ", at + RUN_BYTES, end) + 1
+        if not cut:
+            break
+        yield held[at - REACH : cut]
+        at = cut
+    yield held[at - REACH : end]
 
 
 @dataclass(frozen=True)
-class Spelling:
-    """Words in lower case one after another, each with its terminator; the last one is the end of a text."""
+class Run:
+    """States of all bytes of some pieces of texts, and the words that end there.
 
-    data: np.ndarray
-    starts: np.ndarray
+    ``recent`` holds a byte and the five before it, ``word`` a hash of the word
+    so far where that has three bytes or more.  ``order`` sorts the bytes by
+    state; ``heads`` are the first ones of each state in that order.
+    """
+
+    lengths: np.ndarray
+    recent: np.ndarray
+    word: np.ndarray
+    order: np.ndarray
+    heads: np.ndarray
+    ends: np.ndarray
+    words: np.ndarray
 
     @classmethod
-    def of(cls, words: Words, chosen: np.ndarray) -> Spelling:
-        lengths = (words.ends - words.starts)[chosen]
-        starts = np.concatenate([[0], np.cumsum(lengths + 1)])
-        data = np.full(int(starts[-1]) + 1, _END_OF_WORD, np.uint8)
-        letters = words.data[gather(words.starts[chosen], lengths)]
-        data[gather(starts[:-1], lengths)] = np.where((letters >= 0x41) & (letters <= 0x5A), letters + 0x20, letters)
-        data[-1] = _END_OF_TEXT
-        return cls(data, starts)
-
-    def contexts(self) -> list[np.ndarray]:
-        """For each predictor a hash of what it sees before each byte."""
-        n = len(self.data)
-        start = np.repeat(self.starts, np.diff(np.append(self.starts, n)))
-        place = np.arange(n) - start
-        out, seen = [], np.zeros(n, np.uint64)
-        for back in range(1, max(o for o in ORDERS if o) + 1):
-            before = np.zeros(n, np.uint64)
-            before[back:] = self.data[:-back]
-            before[place < back] = 0
-            seen = seen | (before << np.uint64(8 * (back - 1)))
-            if back in ORDERS:
-                out.append(mix(seen + np.uint64(back << 40)))
-        # The whole word so far: running sums of position-dependent values, less the sum at its start.
-        values = mix(self.data.astype(np.uint64) + (np.minimum(place, 1 << 30).astype(np.uint64) << np.uint64(8)))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
-        out.append(mix(sums[:-1] - sums[start]))
-        return out
-
-    def bits(self) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        """For each of the eight bits of all bytes: the bit, and each predictor's slot."""
-        contexts = self.contexts()
-        for shift in (4, 0):
-            # One hash for each half of a byte finds a line of 16 slots, one for each node of its four bits.
-            known = np.zeros(len(self.data), np.uint64) if shift else (self.data >> np.uint8(4)).astype(np.uint64) + np.uint64(1)
-            lines = [(((c ^ (known * _STEP)) * _STEP) >> np.uint64(68 - SLOT_BITS) << np.uint64(4)).astype(np.int64) for c in contexts]
-            half = (self.data >> np.uint8(shift)) & np.uint8(15)
-            for k in range(4):
-                node = np.uint8(1 << k) | (half >> np.uint8(4 - k))
-                yield (half >> np.uint8(3 - k)) & 1, [line + node for line in lines]
-
-
-def _without_own(counts: np.ndarray, slots: list[np.ndarray], own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log odds of each predictor, and the gate: the longest context seen and how often.
-
-    The bits ``own`` are among those counted; each is taken back where it is predicted.
+    def of(cls, pieces: list[bytes]) -> Run:
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        sizes = np.array([len(p) for p in pieces])
+        scored = np.ones(len(data), bool)
+        scored[((np.cumsum(sizes) - sizes)[:, None] + np.arange(REACH)).ravel()] = False
+        recent = data.astype(np.uint64)
+        for back in range(1, REACH + 1):
+            recent[back:] |= data[:-back].astype(np.uint64) << np.uint64(8 * back)
+        # The word so far: a running sum of values for byte and place, less the sum at the word's start.
+        ends = (data == _SPACE) | (data == _END)
+        place = np.arange(len(data))
+        start = np.concatenate([[0], np.maximum.accumulate(np.where(ends, place + 1, 0))[:-1]])
+        place -= start
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(data + (place.astype(np.uint64) << np.uint64(8))), dtype=np.uint64)])
+        word = (sums[:-1] - sums[start])[scored]
+        ends, recent, place = np.flatnonzero(ends[scored]), recent[scored], place[scored]
+        words = word[ends]
+        word[place < 3] = 0
+        key = state_keys(recent, word)
+        order = sorting(key)
+        key = key[order]
+        return cls(sizes - REACH, recent, word, order, np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])), ends, words)
+
+    def pieces(self) -> np.ndarray:
+        """Where each piece starts."""
+        return np.cumsum(self.lengths) - self.lengths
+
+
+def state_keys(recent: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(recent ^ (word * _ODD))
+
+
+def sorting(hashes: np.ndarray) -> np.ndarray:
+    """Indices that sort the hashes.
+
+    Sorting values is many times faster than sorting indices, so each index
+    takes the place of its hash's last bits.  Only if these matter, which is
+    rare, are the indices sorted themselves.
     """
-    inputs, gate = [], np.zeros(len(slots[0]), np.int64)
-    for order, slot in enumerate(slots):
-        seen = counts[order][slot]
-        zeros, ones = seen[:, 0], seen[:, 1]
-        zeros, ones = np.maximum(zeros - (own == 0), 0), np.maximum(ones - (own == 1), 0)
-        total = zeros + ones
-        inputs.append(np.log((ones + 0.02) / (zeros + 0.02)) * (total > 0))
-        gate = np.where(total > 0, 1 + 3 * order + (total > 3) + (total > 30), gate)
-    return np.column_stack([*inputs, np.full(len(gate), 0.3)]), gate
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    order = (packed & low).astype(np.int64)
+    found = hashes[order]
+    return np.argsort(hashes) if (found[1:] < found[:-1]).any() else order
+
+
+def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces of texts in runs, and each run's distinct states and words with their number in training texts."""
+    part = TaskContext.get().partitionId()
+    run = row = size = 0
+    held: list[tuple] = []
+    for batch in batches:
+        for low, high, data, offsets in blocks(batch.column(2)):
+            spelled, starts = _spelled(Words(data, offsets))
+            own = zip(batch.column(0)[low:high].to_pylist(), batch.column(1)[low:high].to_pylist(), starts, starts[1:])
+            for doc_id, learns, start, end in own:
+                for piece in _cut(spelled, start, end):
+                    if held and size + len(piece) > RUN_BYTES:
+                        yield from _run_rows((part << 32) + run, held)
+                        run, size, held = run + 1, 0, []
+                    held.append(((part << 40) + row, doc_id, learns, piece))
+                    size += len(piece)
+                row += 1
+    if held:
+        yield from _run_rows((part << 32) + run, held)
+
+
+_FACTS = pa.schema(
+    [("run", pa.int64()), ("row", pa.int64()), ("doc_id", pa.int64()), ("piece", pa.binary())]
+    + [("recent", pa.int64()), ("word", pa.int64()), ("n", pa.int64())]
+)
+
+
+def _run_rows(number: int, held: list[tuple]) -> Iterator[pa.RecordBatch]:
+    rows, ids, learns, pieces = zip(*held)
+    run = Run.of(list(pieces))
+    weight = np.repeat(np.array(learns, np.int64), run.lengths)
+    first = run.order[run.heads]
+    words, which = np.unique(run.words, return_inverse=True)
+    recent = np.concatenate([run.recent[first].view(np.int64), np.full(len(words), _WORD)])
+    word = np.concatenate([run.word[first], words]).view(np.int64)
+    n = np.concatenate([np.add.reduceat(weight[run.order], run.heads), np.bincount(which, weight[run.ends]).astype(np.int64)])
+    for columns in ({"row": rows, "doc_id": ids, "piece": pieces}, {"recent": recent, "word": word, "n": n}):
+        size = len(next(iter(columns.values())))
+        values = {"run": np.full(size, number), **columns}
+        yield pa.RecordBatch.from_arrays([pa.array(values[f.name], f.type) if f.name in values else pa.nulls(size, f.type) for f in _FACTS], schema=_FACTS)
+
+
+def _followers(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For keys of context and next byte: how often the context occurred, then how often with each further bit of the byte."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    out = np.empty((9, len(keys)), np.float32)
+    for bits in range(9):
+        node = keys >> np.uint64(8 - bits)
+        heads = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
+        out[bits, order] = np.repeat(np.add.reduceat(counts, heads), np.diff(np.append(heads, len(keys))))
+    return out
+
+
+class States:
+    """What the predictors know of states that share their last three bytes of context with no other group.
+
+    The states are in the order of their hashes, thus mixed well and always in the same way.
+    """
+
+    def __init__(self, table: pa.Table, short: tuple[np.ndarray, np.ndarray]):
+        recent, word = (table.column(c).to_numpy().view(np.uint64) for c in ("recent", "word"))
+        self.order = sorting(state_keys(recent, word))
+        recent, word = recent[self.order], word[self.order]
+        self.counts = table.column("c").to_numpy()[self.order].astype(float)
+        keys, counts = short
+        place = np.searchsorted(keys, recent & np.uint64(0xFFFFFF))
+        self.seen = []
+        for order in ORDERS:
+            mask = np.uint64((1 << 8 * (order + 1)) - 1)
+            self.seen.append(_followers(keys & mask, counts)[:, place] if order < 3 else _followers(recent & mask, self.counts))
+        so_far = _followers((word << np.uint64(8)) | (recent & np.uint64(0xFF)), self.counts)
+        so_far[:, word == 0] = 0
+        self.seen.append(so_far)
+
+    def inputs(self, bit: int, own: slice, without: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Each predictor's log odds of the bit that comes, and the gate; ``without`` so many of the state's occurrences."""
+        odds, gate = [], 0
+        for k, seen in enumerate(self.seen):
+            total, same = np.maximum(seen[bit, own] - without, 0), np.maximum(seen[bit + 1, own] - without, 0)
+            odds.append(np.log((same + UNSEEN) / (total - same + UNSEEN)))
+            gate = np.where(total > 0, 1 + 3 * k + (total > 3) + (total > 30), gate)
+        return np.column_stack(odds), gate
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -134,297 +241,153 @@ def _bin(odds: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Mixer:
-    """Weights for each gate, and for gate and predicted odds the share of ones that came."""
+    """Weights for each gate; and for gate and odds, how often a bit was predicted and how often it came."""
 
     weights: np.ndarray
-    refined: np.ndarray
+    mass: np.ndarray
+    predicted: np.ndarray
+    came: np.ndarray
 
     @classmethod
     def fresh(cls) -> Mixer:
-        weights = np.full((_GATES, len(ORDERS) + 1), 1 / len(ORDERS))
-        return cls(weights, np.tile(_squash(np.linspace(-8, 8, _BINS)), (_GATES, 1)))
-
-    def settled(self, counts: np.ndarray) -> Settled:
-        """All answers of the predictors, worked out once for many texts."""
-        zeros, ones = counts[:, :, 0], counts[:, :, 1]
-        total = zeros + ones
-        odds = np.where(total > 0, np.log((ones + 0.02) / (zeros + 0.02)), 0).astype(np.float32)
-        first = 1 + 3 * np.arange(len(ORDERS))[:, None]
-        return Settled(self, odds, np.where(total > 0, first + (total > 3) + (total > 30), 0).astype(np.uint8))
+        return cls(np.full((_GATES, _INPUTS), 0.3), np.zeros((_GATES, 1)), *np.zeros((2, _GATES, _BINS)))
 
     def odds(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
         return np.einsum("ij,ij->i", inputs, self.weights[gate])
 
-    def learn(self, inputs: np.ndarray, gate: np.ndarray, bit: np.ndarray) -> None:
-        """Predict a run of bits, then move weights and table towards what came."""
+    def learn(self, inputs: np.ndarray, gate: np.ndarray, counts: np.ndarray) -> None:
+        """Predict bits that come ``counts`` times, then move the weights towards them."""
         odds = self.odds(inputs, gate)
-        number = np.maximum(np.bincount(gate, minlength=_GATES), 1)[:, None]
-        slope = (bit - _squash(odds))[:, None] * inputs
-        self.weights += RATE * np.column_stack([np.bincount(gate, s, _GATES) for s in slope.T]) / np.sqrt(number)
-        cell = gate * _BINS + _bin(odds)
-        n, ones = (np.bincount(cell, w, _GATES * _BINS).reshape(_GATES, _BINS) for w in (None, bit))
-        self.refined += (ones - n * self.refined) / (n + 50)
-
-
-@dataclass(frozen=True)
-class Settled:
-    """A mixer with each predictor's log odds and gate for every slot."""
-
-    mixer: Mixer
-    answers: np.ndarray
-    gates: np.ndarray
-
-    def chance(self, slots: list[np.ndarray]) -> np.ndarray:
-        """Probability of a one."""
-        gate = np.maximum.reduce([gates[slot] for gates, slot in zip(self.gates, slots)]).astype(np.int64)
-        weights = self.mixer.weights.T
-        odds = 0.3 * weights[-1][gate]
-        for weight, answers, slot in zip(weights, self.answers, slots):
-            odds += weight[gate] * answers[slot]
-        return np.clip((_squash(odds) + self.mixer.refined[gate, _bin(odds)]) / 2, 1e-6, 1 - 1e-6)
-
-
-@dataclass(frozen=True)
-class Occurrences:
-    """Words of a run of texts: the distinct ones, and for each word how often its text had it before."""
+        mass = np.bincount(gate, counts, _GATES)[:, None]
+        slope = ((1 - _squash(odds)) * counts)[:, None] * inputs
+        self.weights += RATE * np.column_stack([np.bincount(gate, s, _GATES) for s in slope.T]) / np.maximum(mass, 1)
+        self.mass += mass
+        # The other bit was predicted with the opposite odds and did not come.
+        came, other = (np.bincount(gate * _BINS + _bin(x), counts, _GATES * _BINS).reshape(_GATES, _BINS) for x in (odds, -odds))
+        self.came += came
+        self.predicted += came + other
+
+    def chance(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        """Probability of the bit that comes."""
+        odds = self.odds(inputs, gate)
+        refined = (self.came + 50 * _squash(np.linspace(-8, 8, _BINS))) / (self.predicted + 50)
+        return np.clip((_squash(odds) + refined[gate, _bin(odds)]) / 2, 1e-6, 1 - 1e-6)
 
-    hashes: np.ndarray
-    sample: np.ndarray
-    which: np.ndarray
-    earlier: np.ndarray
-    kinds: np.ndarray
+    def cells(self) -> np.ndarray:
+        """All numbers in a row, such that those of several mixers can be added up."""
+        return np.concatenate([x.ravel() for x in (self.weights * self.mass, self.mass, self.predicted, self.came)])
 
     @classmethod
-    def of(cls, words: Words) -> Occurrences:
-        hashes, sample, which = np.unique(words.hashes(fold_case=True), return_index=True, return_inverse=True)
-        texts = words.texts()
-        pair = texts * max(len(hashes), 1) + which
-        order = np.argsort(pair, kind="stable")
-        heads = np.flatnonzero(np.diff(pair[order], prepend=-1))
-        counts = np.diff(np.append(heads, len(pair)))
-        earlier = np.empty(len(pair), np.int64)
-        earlier[order] = np.arange(len(pair)) - np.repeat(heads, counts)
-        # The most frequent word of each text, of equal ones that with the largest hash.
-        kinds = np.zeros(len(words.counts), np.int64)
-        first = order[heads]
-        best = np.lexsort((hashes[which[first]], counts, texts[first]))
-        kinds[texts[first][best]] = (hashes[which[first]][best] % np.uint64(KINDS)).astype(np.int64)
-        return cls(hashes, sample, which, earlier, kinds)
-
-
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts of training texts by kind, and at the end of a task its counters for every predictor."""
-    counts = np.zeros((len(ORDERS), 2 * _SLOTS), np.uint32)
-    for batch in batches:
-        for _, _, data, offsets in blocks(batch.column(0), RUN_BYTES):
-            words = Words(data, offsets)
-            found = Occurrences.of(words)
-            cells, n = np.unique(found.which * KINDS + found.kinds[words.texts()], return_counts=True)
-            yield _sent(found.hashes.view(np.int64)[cells // KINDS], cells % KINDS, n, None)
-            times = np.bincount(found.which, minlength=len(found.hashes))
-            for at in range(0, max(len(times), 1), RUN_WORDS):
-                own = slice(at, at + RUN_WORDS)
-                spelling = Spelling.of(words, found.sample[own])
-                ends = len(words.counts) if at == 0 else 0
-                weight = np.repeat(np.append(times[own], ends), np.diff(np.append(spelling.starts, len(spelling.data)))).astype(np.uint32)
-                for bit, slots in spelling.bits():
-                    for order, slot in enumerate(slots):
-                        np.add.at(counts[order], 2 * slot + bit, weight)
-    part = TaskContext.get().partitionId()
-    pieces = counts.reshape(-1, PIECE)
-    filled = np.flatnonzero(pieces.any(axis=1))
-    yield _sent(filled, np.zeros(len(filled), int), np.full(len(filled), part), [_packed(pieces[i]) for i in filled])
-
-
-def _sent(key: np.ndarray, kind: np.ndarray, n: np.ndarray, counters: list[bytes] | None) -> pa.RecordBatch:
-    held = pa.nulls(len(key), pa.binary()) if counters is None else pa.array(counters, pa.binary())
-    return pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in (key, kind, n)), held], ["key", "kind", "n", "counters"])
-
+    def averaged(cls, cells: np.ndarray) -> Mixer:
+        weights, mass, predicted, came = np.split(cells, np.cumsum([_GATES * _INPUTS, _GATES, _GATES * _BINS]))
+        weights, mass = weights.reshape(_GATES, -1), mass.reshape(_GATES, 1)
+        weights = np.where(mass > 0, weights / np.maximum(mass, 1), cls.fresh().weights)
+        return cls(weights, mass, predicted.reshape(_GATES, -1), came.reshape(_GATES, -1))
 
-def _packed(counts: np.ndarray) -> bytes:
-    """32-bit counters with equal-rank bytes side by side, compressed."""
-    return pa.compress(counts.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
-
-def _unpacked(held: bytes) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(held, PIECE * 4, "zstd", asbytes=True), np.uint8).reshape(4, PIECE)
-    return np.ascontiguousarray(planes.T).view(np.uint32).ravel()
-
-
-def _summed(table: pa.Table) -> pa.Table:
-    """Counters of one piece of the tables, added up."""
-    total = np.zeros(PIECE, np.uint64)
-    for held in table.column("counters"):
-        total += _unpacked(held.as_py())
-    total = np.minimum(total, np.iinfo(np.uint32).max)
-    return pa.table({"key": table.column("key")[:1], "counters": pa.array([_packed(total)], pa.binary())})
+def _learned(states: States) -> pa.Table:
+    """A mixer's numbers after all states of a group, each with an occurrence or more in training texts."""
+    mixer = Mixer.fresh()
+    for at in range(0, len(states.counts), STEP_STATES):
+        own = slice(at, at + STEP_STATES)
+        for bit in range(8):
+            mixer.learn(*states.inputs(bit, own, without=1), states.counts[own])
+    cells = mixer.cells()
+    return pa.table({"cell": np.arange(len(cells)), "value": cells})
+
+
+def _spent(states: States, mixer: Mixer) -> np.ndarray:
+    """The bits that the byte of each state takes, in the order of the table."""
+    bits = np.zeros(len(states.counts))
+    for at in range(0, len(bits), 1 << 16):
+        own = slice(at, at + (1 << 16))
+        for bit in range(8):
+            bits[own] -= np.log2(mixer.chance(*states.inputs(bit, own)))
+    out = np.empty(len(bits))
+    out[states.order] = bits
+    return out
+
+
+def _scored(pieces: pa.Table, values: pa.Table) -> pa.Table:
+    """Sums over each piece of a run, from what its states cost and how often its words occur."""
+    run = Run.of(pieces.column("piece").to_pylist())
+    recent, word, value = (values.column(c).to_numpy() for c in ("recent", "word", "value"))
+    is_word = recent == _WORD
+    keys = state_keys(recent[~is_word].view(np.uint64), word[~is_word].view(np.uint64))
+    bits = np.empty(len(run.order))
+    bits[run.order] = np.repeat(value[~is_word][sorting(keys)], np.diff(np.append(run.heads, len(run.order))))
+    words, counts = word[is_word].view(np.uint64), value[is_word]
+    order = np.argsort(words)
+    counts = counts[order][np.searchsorted(words[order], run.words)]
+    which = np.searchsorted(run.pieces(), run.ends, side="right") - 1
+    n = len(run.lengths)
+    return pa.table(
+        {
+            "row": pieces.column("row"),
+            "doc_id": pieces.column("doc_id"),
+            "n_bytes": run.lengths,
+            "n_tokens": np.bincount(which, minlength=n),
+            "n_known": np.bincount(which[counts > 0], minlength=n),
+            "plain": np.bincount(which, np.log10(counts + 0.5), n),
+            "bits": np.add.reduceat(bits, run.pieces()),
+        }
+    )
 
 
-@dataclass(frozen=True)
-class CommonWords:
-    """Hashes of the commonest words, ascending, their counts, and their share in each kind of text."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-    shares: np.ndarray
-
-    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each hash whether it is here, and where."""
-        if not len(self.hashes):
-            return np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
-        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return self.hashes[place] == hashes, place
-
-
-def _scores(batches: Iterator[pa.RecordBatch], held: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Scores of each text; words that are not among the common ones are listed for a join."""
-    common, packed, mixer = held.value
-    predictors = mixer.settled(_tables(packed))
-    part, n = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        for low, high, data, offsets in blocks(batch.column(1), RUN_BYTES):
-            words = Words(data, offsets)
-            found, texts = Occurrences.of(words), words.texts()
-            runs = [found.sample[at : at + RUN_WORDS] for at in range(0, max(len(found.sample), 1), RUN_WORDS)]
-            spent = [_bits_of_words(Spelling.of(words, run), predictors) for run in runs]
-            bits, end = np.concatenate([x[:-1] for x in spent]), spent[0][-1]
-            so_far = np.maximum(np.arange(len(words)) - words.first[:-1][texts], 1)
-            chance = BY_SPELLING * np.exp2(-bits[found.which]) + BY_TEXT * found.earlier / so_far
-            is_common, place = (x[found.which] for x in common.places(found.hashes))
-            rare = ~is_common
-            plain = np.zeros(len(words))
-            if is_common.any():
-                plain[is_common] = np.log10(common.counts[place[is_common]] + 0.5)
-                chance[is_common] += BY_COUNT * common.shares[place[is_common], found.kinds[texts[is_common]]]
-            ends = np.append(0, np.cumsum(np.bincount(texts[rare], minlength=high - low)))
-            score = np.bincount(texts, np.log10(chance), high - low) - end * math.log10(2) - math.log10(KINDS)
-            others = pa.StructArray.from_arrays(
-                [pa.array(found.hashes[found.which[rare]].view(np.int64)), pa.array(chance[rare])], ["key", "chance"]
-            )
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0)[low:high],
-                    pa.array((part << 40) + n + np.arange(high - low), pa.int64()),
-                    pa.array(words.counts + 1, pa.int64()),
-                    pa.array(np.bincount(texts[is_common], minlength=high - low), pa.int64()),
-                    pa.array(np.bincount(texts, plain, high - low).astype(float)),
-                    pa.array(score),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), others),
-                ],
-                ["doc_id", "row", "n_tokens", "n_common", "common_log", "score", "rare"],
-            )
-            n += high - low
-
-
-def _tables(packed: list[bytes]) -> np.ndarray:
-    """Counters by predictor, slot and bit."""
-    flat = np.zeros((len(packed), PIECE), np.float32)
-    for counters, held in zip(flat, packed):
-        if held:
-            counters[:] = _unpacked(held)
-    return flat.reshape(len(ORDERS), _SLOTS, 2)
-
-
-def _bits_of_words(spelling: Spelling, predictors: Settled) -> np.ndarray:
-    """Bits that each word takes with its terminator; the last value is for the end of a text."""
-    spent = np.zeros(len(spelling.data))
-    for bit, slots in spelling.bits():
-        for at in range(0, len(bit), 1 << 18):
-            own = slice(at, at + (1 << 18))
-            ones = predictors.chance([s[own] for s in slots])
-            spent[own] -= np.log2(np.where(bit[own] == 1, ones, 1 - ones))
-    return np.add.reduceat(spent, spelling.starts)
-
-
-def _fit_mixer(texts: list[str], counts: np.ndarray) -> Mixer:
-    """Learn from words as they come; each one's own count is left out of what the predictors know."""
-    mixer = Mixer.fresh()
-    joined = np.frombuffer(" ".join(texts).encode(), np.uint8)
-    words = Words(joined, np.array([0, len(joined)]))
-    spelling = Spelling.of(words, np.arange(min(len(words), MIXER_WORDS)))
-    steps = list(spelling.bits())
-    for at in range(0, len(spelling.data), 512):
-        for bit, slots in steps:
-            own = slice(at, at + 512)
-            mixer.learn(*_without_own(counts, [s[own] for s in slots], bit[own]), bit[own].astype(float))
-    return mixer
-
-
-def _common_words(gathered: DataFrame, vocabulary: DataFrame) -> CommonWords:
-    top = stored(vocabulary.orderBy(F.desc("c"), "key").limit(COMMON_WORDS))
-    by_kind = gathered.where("counters is null").join(F.broadcast(top), "key").groupBy("key", "kind").agg(F.sum("n").alias("n")).toArrow()
-    in_kind = {r["kind"]: r["n"] for r in gathered.where("counters is null").groupBy("kind").agg(F.sum("n").alias("n")).collect()}
-    words = top.toArrow()
-    hashes, counts = words.column("key").to_numpy().view(np.uint64), words.column("c").to_numpy()
-    order = np.argsort(hashes)
-    hashes, counts = hashes[order], counts[order]
-    # Each kind's own counts, with those of all texts as a thousand words more.
-    overall = counts / max(sum(in_kind.values()), 1)
-    totals = np.array([in_kind.get(k, 0) for k in range(KINDS)])
-    shares = np.repeat(1000 * overall[:, None], KINDS, axis=1).astype(np.float32)
-    place = np.searchsorted(hashes, by_kind.column("key").to_numpy().view(np.uint64))
-    np.add.at(shares, (place, by_kind.column("kind").to_numpy()), by_kind.column("n").to_numpy())
-    return CommonWords(hashes, counts, shares / (totals + 1000))
-
-
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Scores of ``docs (doc_id, text)`` under models of all texts of ``training``.
+def score_texts(docs: DataFrame, teaches: F.Column) -> DataFrame:
+    """Scores of ``docs (doc_id, text)`` under models of those of its texts for which ``teaches`` is true.
 
     Tokens are the words with A-Z in lower case and one end for each text.
     Returns for each row ``doc_id``; ``n_tokens``; ``n_known``, those that occur in the training
     texts; ``train_tokens``; ``base_score``, the log10 probability by smoothed
-    word counts; and ``score``, that of the mixing model.  A null text is
-    empty: it has its end only.  Other columns are ignored.
+    word counts; ``score``, that of the mixing model; and ``bits_per_byte``, what the model
+    takes for a byte of the text, with one byte between words and one at the end.
+    A null text is empty: it has its end only.  Repeated rows are scored each,
+    and each teaches.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    gathered = stored(training.select("text").mapInArrow(_gathered, "key bigint, kind bigint, n bigint, counters binary"))
-    vocabulary = stored(gathered.where("counters is null").groupBy("key").agg(F.sum("n").alias("c")))
-    n_texts = training.count()
-    n_words, distinct = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    train_tokens, kinds = n_words + n_texts, distinct + (n_texts > 0)
-    floor = math.log10(train_tokens + 0.5 * (kinds + 1))
-
-    # Added up in two steps of equal width, so that no task takes in the counters of all tasks.
-    schema = "key bigint, counters binary"
-    counters = gathered.where("counters is not null")
-    width = math.isqrt(counters.select("n").distinct().count()) + 1
-    tables = counters.groupBy("key", F.pmod("n", F.lit(width))).applyInArrow(_summed, schema)
-    packed: list[bytes] = [b""] * (2 * _SLOTS * len(ORDERS) // PIECE)
-    for row in tables.groupBy("key").applyInArrow(_summed, schema).collect():
-        packed[row["key"]] = bytes(row["counters"])
-    sample = training.where(F.octet_length("text") < 100_000).orderBy(F.xxhash64("text")).select("text").limit(MIXER_DOCUMENTS)
-    mixer = _fit_mixer([r["text"] for r in sample.collect()], _tables(packed))
-
-    held = spark.sparkContext.broadcast((_common_words(gathered, vocabulary), packed, mixer))
-    scored = stored(
-        docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-            partial(_scores, held=held),
-            "doc_id bigint, row bigint, n_tokens bigint, n_common bigint, common_log double, score double, "
-            "rare array<struct<key:bigint,chance:double>>",
-        )
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(teaches, F.lit(False)).alias("teaches"), "text")
+    schema = "run bigint, row bigint, doc_id bigint, piece binary, recent bigint, word bigint, n bigint"
+    facts = stored(texts.mapInArrow(_facts, schema))
+    found = facts.where("piece is null").select("run", "recent", "word", "n")
+    counted = stored(found.groupBy("recent", "word").agg(F.sum("n").alias("c")))
+    words, states = counted.where(F.col("recent") == _WORD), counted.where(F.col("recent") != _WORD)
+    train_tokens, kinds = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
+
+    # At most one row for any three bytes.
+    short = states.groupBy(F.col("recent").bitwiseAND(0xFFFFFF).alias("key")).agg(F.sum("c").alias("c")).orderBy("key").toArrow()
+    held = spark.sparkContext.broadcast((short.column("key").to_numpy().astype(np.uint64), short.column("c").to_numpy().astype(float)))
+    groups = states.count() // GROUP_STATES + 1
+    group = F.pmod(F.xxhash64(F.shiftright("recent", 8).bitwiseAND(0xFFFFFF)), F.lit(groups))
+
+    def learn(table: pa.Table) -> pa.Table:
+        return _learned(States(table, held.value))
+
+    cells = np.zeros(len(Mixer.fresh().cells()))
+    for cell, value in states.where("c > 0").groupBy(group).applyInArrow(learn, "cell bigint, value double").groupBy("cell").agg(F.sum("value")).collect():
+        cells[cell] = value
+    mixer = Mixer.averaged(cells)
+
+    def spend(table: pa.Table) -> pa.Table:
+        return table.select(["recent", "word"]).append_column("value", pa.array(_spent(States(table, held.value), mixer)))
+
+    spent = states.groupBy(group).applyInArrow(spend, "recent bigint, word bigint, value double")
+
+    values = found.drop("n").join(spent.unionByName(words.select("recent", "word", F.col("c").cast("double").alias("value"))), ["recent", "word"])
+    pieces = facts.where("piece is not null").select(F.col("run").alias("own_run"), "row", "doc_id", "piece")
+    sums = pieces.groupBy("own_run").cogroup(values.groupBy("run")).applyInArrow(
+        _scored, "row bigint, doc_id bigint, n_bytes bigint, n_tokens bigint, n_known bigint, plain double, bits double"
     )
-    with_count = F.col("chance") + F.col("c") * (BY_COUNT / max(n_words, 1))
-    rare = (
-        scored.select("row", F.inline("rare"))
-        .join(vocabulary, "key")
-        .groupBy("row")
-        .agg(
-            F.count("*").alias("n_rare"),
-            F.sum(F.log10(F.col("c") + 0.5) - math.log10(0.5)).alias("rare_log"),
-            F.sum(F.log10(with_count) - F.log10("chance")).alias("rare_gain"),
-        )
-    )
-    known_ends = 1 if n_texts else 0
-    n_rare = F.coalesce("n_rare", F.lit(0))
-    # Rare words count as unknown first; the join adds what their counts are worth.
-    plain = F.col("common_log") + F.coalesce("rare_log", F.lit(0.0)) + F.size("rare") * math.log10(0.5) + math.log10(n_texts + 0.5)
-    return scored.join(rare, "row", "left").select(
+    floor = math.log10(train_tokens + 0.5 * (kinds + 1))
+    whole = sums.groupBy("row", "doc_id").agg(*[F.sum(c).alias(c) for c in ("n_bytes", "n_tokens", "n_known", "plain", "bits")])
+    return whole.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_common") + n_rare + known_ends).alias("n_known"),
+        "n_known",
         F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-        (plain - F.col("n_tokens") * floor).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_gain", F.lit(0.0))).alias("score"),
+        (F.col("plain") - F.col("n_tokens") * floor).alias("base_score"),
+        (F.col("bits") * -math.log10(2)).alias("score"),
+        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
@@ -432,5 +395,5 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all ``documents``, learned from four fifths of them; the others are held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
-    scores = score_texts(docs, docs.where(~held_out))
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    scores = score_texts(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

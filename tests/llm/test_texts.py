@@ -2,19 +2,22 @@
 
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cartlens.llm import quality
+from cartlens.llm import likelihood, quality
 from cartlens.llm.benchmark_overlap import benchmark_passages
 from cartlens.llm.likelihood import score_texts
 from cartlens.llm.packing import pack, plan_sequences, read_tokenizer, token_ids
-from tests.llm.texts import DOCUMENTS, documents, prose
+from cartlens.llm.words import Words
+from tests.llm.texts import DOCUMENTS, WORDS, documents, prose
 
 
 def test_benchmark_passages_match_direct_search(spark):
@@ -92,11 +95,10 @@ def test_quality_separates_held_out_texts(spark):
 def test_likelihood_counts_and_order(spark):
     rows = [(i, prose(i, 80)) for i in range(60)] + [(60, None), (61, ""), (62, "Zyx qqqq Zyx"), (62, "Zyx qqqq Zyx")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    training = docs.where("doc_id < 40")
     tokens = {i: [*(t or "").lower().split(), None] for i, t in rows}
     counts = Counter(w for i in range(40) for w in tokens[i])
     n, kinds = sum(counts.values()), len(counts)
-    found = score_texts(docs, training).collect()
+    found = score_texts(docs, F.col("doc_id") < 40).collect()
     assert len(found) == len(rows)
     for r in found:
         own = tokens[r.doc_id]
@@ -105,3 +107,49 @@ def test_likelihood_counts_and_order(spark):
         assert r.score < 0
     per_token = {r.doc_id: r.score / r.n_tokens for r in found}
     assert per_token[62] < min(per_token[i] for i in range(60))
+
+
+def chained(seed: int, n: int) -> str:
+    """Made-up text in which each word is followed by one of two others."""
+    pick, at, out = random.Random(seed), seed % len(WORDS), []
+    for _ in range(n):
+        out.append(WORDS[at])
+        at = (at * 7 + pick.choice((3, 10))) % len(WORDS)
+    return " ".join(out)
+
+
+def test_likelihood_knows_word_order(spark):
+    shuffled = lambda i: " ".join(random.Random(i).sample(words := chained(i, 100).split(), len(words)))
+    rows = [(i, chained(i, 100)) for i in range(200)] + [(1000 + i, shuffled(i)) for i in range(180, 200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") < 180).collect()}
+    assert len(found) == len(rows)
+    for i in range(180, 200):
+        assert found[i].score > 0.7 * found[i].base_score
+        assert found[i].score > 0.8 * found[1000 + i].score
+        assert found[i].bits_per_byte == pytest.approx(-found[i].score / math.log10(2) / (len(rows[i][1]) + 2))
+
+
+def test_likelihood_without_texts_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id bigint, text string")
+    assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+    assert all((r.n_known, r.train_tokens) == (0, 0) and r.score < 0 for r in score_texts(docs, F.lit(None).cast("boolean")).collect())
+
+
+def test_long_texts_are_cut_without_changing_their_states(monkeypatch):
+    data = np.frombuffer(f"{prose(1, 300)} {'x' * 90} {prose(2, 9)}".encode(), np.uint8)
+    spelled, (start, end) = likelihood._spelled(Words(data, np.array([0, len(data)])))
+    whole = likelihood.Run.of(list(likelihood._cut(spelled, start, end)))
+    monkeypatch.setattr(likelihood, "RUN_BYTES", 60)
+    pieces = list(likelihood._cut(spelled, start, end))
+    cut = likelihood.Run.of(pieces)
+    assert len(pieces) > 20
+    for name in ("recent", "word", "ends", "words"):
+        assert (getattr(whole, name) == getattr(cut, name)).all()
+
+
+def test_chances_of_both_bits_add_up_to_one():
+    pick = np.random.default_rng(1)
+    mixer, inputs, gate = likelihood.Mixer.fresh(), pick.normal(0, 3, (500, 6)), pick.integers(0, 19, 500)
+    mixer.learn(inputs, gate, pick.integers(1, 9, 500).astype(float))
+    assert mixer.chance(inputs, gate) + mixer.chance(-inputs, gate) == pytest.approx(np.ones(500))
