@@ -16,7 +16,8 @@ therefore sees all that followed in every context of three bytes or more;
 shorter contexts have few enough followers to be sent along.  The mixer learns
 online from every state of the training texts, as often as it occurs, with the
 occurrence itself left out of the counts.  Tasks learn side by side and their
-weights are averaged.
+weights are averaged.  The commonest states then travel to the texts with what
+they cost; the texts' other states are joined.
 """
 
 from __future__ import annotations
@@ -41,6 +42,10 @@ REACH = max(ORDERS)
 RUN_BYTES = 4 << 20
 #: States worked out together, on average.
 GROUP_STATES = 400_000
+#: Distinct states that a task gathers before it hands them on.
+HELD_STATES = 2_000_000
+#: States whose values are sent to every task, and as many words; values of all others are joined.
+COMMON = 1_500_000
 #: States that the mixer predicts before it learns from them.
 STEP_STATES = 4096
 RATE = 0.1
@@ -51,7 +56,8 @@ _INPUTS = len(ORDERS) + 1
 _GATES = 3 * _INPUTS + 1
 _BINS = 33
 _SPACE, _END = 0x20, 0x0A
-_WORD = -1
+#: Stands in place of the recent bytes where a row is about a whole word.
+_WORD = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -146,46 +152,59 @@ def sorting(hashes: np.ndarray) -> np.ndarray:
     return np.argsort(hashes) if (found[1:] < found[:-1]).any() else order
 
 
-def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces of texts in runs, and each run's distinct states and words with their number in training texts."""
-    part = TaskContext.get().partitionId()
-    run = row = size = 0
-    held: list[tuple] = []
+def _pieces(ids: pa.Array, texts: pa.Array) -> Iterator[tuple[int, int, bytes]]:
+    """Number of the text in the batch, its id and each of its pieces."""
+    for low, high, data, offsets in blocks(texts):
+        spelled, starts = _spelled(Words(data, offsets))
+        for i, own, start, end in zip(range(low, high), ids[low:high].to_pylist(), starts, starts[1:]):
+            for piece in _cut(spelled, start, end):
+                yield i, own, piece
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, tuple, Run]]:
+    """Runs of pieces, with the number of each piece's text in the task and its id."""
+    held, size, before = [], 0, 0
     for batch in batches:
-        for low, high, data, offsets in blocks(batch.column(2)):
-            spelled, starts = _spelled(Words(data, offsets))
-            own = zip(batch.column(0)[low:high].to_pylist(), batch.column(1)[low:high].to_pylist(), starts, starts[1:])
-            for doc_id, learns, start, end in own:
-                for piece in _cut(spelled, start, end):
-                    if held and size + len(piece) > RUN_BYTES:
-                        yield from _run_rows((part << 32) + run, held)
-                        run, size, held = run + 1, 0, []
-                    held.append(((part << 40) + row, doc_id, learns, piece))
-                    size += len(piece)
-                row += 1
+        for i, own, piece in _pieces(batch.column(0), batch.column(1)):
+            if held and size + len(piece) > RUN_BYTES:
+                rows, ids, pieces = zip(*held)
+                yield np.array(rows), ids, Run.of(list(pieces))
+                held, size = [], 0
+            held.append((before + i, own, piece))
+            size += len(piece)
+        before += len(batch)
     if held:
-        yield from _run_rows((part << 32) + run, held)
+        rows, ids, pieces = zip(*held)
+        yield np.array(rows), ids, Run.of(list(pieces))
 
 
-_FACTS = pa.schema(
-    [("run", pa.int64()), ("row", pa.int64()), ("doc_id", pa.int64()), ("piece", pa.binary())]
-    + [("recent", pa.int64()), ("word", pa.int64()), ("n", pa.int64())]
-)
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct states and words of a task's texts, and how often those that teach have them."""
+    held: list[tuple] = []
+    for _, teaches, run in _runs(batches):
+        weight = np.repeat(np.array(teaches, np.int64), run.lengths)
+        first = run.order[run.heads]
+        held.append((run.recent[first], run.word[first], np.add.reduceat(weight[run.order], run.heads)))
+        held.append((np.full(len(run.words), _WORD), run.words, weight[run.ends]))
+        if sum(len(n) for *_, n in held) > HELD_STATES:
+            held = [_merged(held)]
+            if len(held[0][0]) > HELD_STATES // 2:
+                yield _sent(held.pop())
+    if held:
+        yield _sent(_merged(held))
+
 
+def _merged(held: list[tuple]) -> tuple:
+    recent, word, n = (np.concatenate(x) for x in zip(*held))
+    keys = state_keys(recent, word)
+    order = sorting(keys)
+    keys = keys[order]
+    heads = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return recent[order[heads]], word[order[heads]], np.add.reduceat(n[order], heads)
 
-def _run_rows(number: int, held: list[tuple]) -> Iterator[pa.RecordBatch]:
-    rows, ids, learns, pieces = zip(*held)
-    run = Run.of(list(pieces))
-    weight = np.repeat(np.array(learns, np.int64), run.lengths)
-    first = run.order[run.heads]
-    words, which = np.unique(run.words, return_inverse=True)
-    recent = np.concatenate([run.recent[first].view(np.int64), np.full(len(words), _WORD)])
-    word = np.concatenate([run.word[first], words]).view(np.int64)
-    n = np.concatenate([np.add.reduceat(weight[run.order], run.heads), np.bincount(which, weight[run.ends]).astype(np.int64)])
-    for columns in ({"row": rows, "doc_id": ids, "piece": pieces}, {"recent": recent, "word": word, "n": n}):
-        size = len(next(iter(columns.values())))
-        values = {"run": np.full(size, number), **columns}
-        yield pa.RecordBatch.from_arrays([pa.array(values[f.name], f.type) if f.name in values else pa.nulls(size, f.type) for f in _FACTS], schema=_FACTS)
+
+def _sent(states: tuple) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in states], ["recent", "word", "n"])
 
 
 def _followers(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -308,30 +327,69 @@ def _spent(states: States, mixer: Mixer) -> np.ndarray:
     return out
 
 
-def _scored(pieces: pa.Table, values: pa.Table) -> pa.Table:
-    """Sums over each piece of a run, from what its states cost and how often its words occur."""
-    run = Run.of(pieces.column("piece").to_pylist())
-    recent, word, value = (values.column(c).to_numpy() for c in ("recent", "word", "value"))
-    is_word = recent == _WORD
-    keys = state_keys(recent[~is_word].view(np.uint64), word[~is_word].view(np.uint64))
-    bits = np.empty(len(run.order))
-    bits[run.order] = np.repeat(value[~is_word][sorting(keys)], np.diff(np.append(run.heads, len(run.order))))
-    words, counts = word[is_word].view(np.uint64), value[is_word]
-    order = np.argsort(words)
-    counts = counts[order][np.searchsorted(words[order], run.words)]
-    which = np.searchsorted(run.pieces(), run.ends, side="right") - 1
-    n = len(run.lengths)
-    return pa.table(
-        {
-            "row": pieces.column("row"),
-            "doc_id": pieces.column("doc_id"),
-            "n_bytes": run.lengths,
-            "n_tokens": np.bincount(which, minlength=n),
-            "n_known": np.bincount(which[counts > 0], minlength=n),
-            "plain": np.bincount(which, np.log10(counts + 0.5), n),
-            "bits": np.add.reduceat(bits, run.pieces()),
+@dataclass(frozen=True)
+class Common:
+    """Ascending keys of the commonest states or words, and their values."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, values: DataFrame) -> Common:
+        """Those that occur most often, at most ``COMMON``: all whose count has some number of binary digits or more."""
+        digits = F.length(F.bin("c")) * (F.col("c") > 0).cast("int")
+        least, n = 0, 0
+        for level, more in sorted(values.groupBy(digits).count().collect(), reverse=True):
+            n += more
+            if n > COMMON:
+                least = level + 1
+                break
+        table = values.where(digits >= least).select("key", "value").toArrow()
+        keys = table.column("key").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        return cls(keys[order], table.column("value").to_numpy()[order])
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Their values, not a number where a key is not among the common ones."""
+        if not len(self.keys):
+            return np.full(len(keys), np.nan)
+        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[place] == keys, self.values[place], np.nan)
+
+
+def _lists(keys: np.ndarray, pieces: np.ndarray, n: int) -> pa.Array:
+    """The keys of each piece."""
+    ends = np.concatenate([[0], np.cumsum(np.bincount(pieces, minlength=n))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64)))
+
+
+def _scored(batches: Iterator[pa.RecordBatch], states: Common, words: Common) -> Iterator[pa.RecordBatch]:
+    """Sums over each piece of a text, from what its states cost and how often its words occur; and the keys still to be looked up."""
+    part = TaskContext.get().partitionId()
+    for rows, ids, run in _runs(batches):
+        n, size = len(rows), np.diff(np.append(run.heads, len(run.order)))
+        first = run.order[run.heads]
+        bits = np.empty(len(run.order))
+        bits[run.order] = np.repeat(states.find(state_keys(run.recent[first], run.word[first])), size)
+        open_states = np.flatnonzero(np.isnan(bits))
+        word_keys = state_keys(np.full(len(run.words), _WORD), run.words)
+        distinct, which = np.unique(word_keys, return_inverse=True)
+        counts = words.find(distinct)[which]
+        open_words = np.isnan(counts)
+        piece_of = lambda places: np.searchsorted(run.pieces(), places, side="right") - 1
+        own = piece_of(run.ends)
+        columns = {
+            "row": pa.array((part << 40) + rows),
+            "doc_id": pa.array(ids, pa.int64()),
+            "n_bytes": pa.array(run.lengths),
+            "n_tokens": pa.array(np.bincount(own, minlength=n)),
+            "n_known": pa.array(np.bincount(own[counts > 0], minlength=n)),
+            "plain": pa.array(np.bincount(own, np.where(open_words, 0, np.log10(counts + 0.5)), n)),
+            "bits": pa.array(np.add.reduceat(np.nan_to_num(bits), run.pieces())),
+            "states": _lists(state_keys(run.recent[open_states], run.word[open_states]), piece_of(open_states), n),
+            "words": _lists(word_keys[open_words], own[open_words], n),
         }
-    )
+        yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
 def score_texts(docs: DataFrame, teaches: F.Column) -> DataFrame:
@@ -346,12 +404,9 @@ def score_texts(docs: DataFrame, teaches: F.Column) -> DataFrame:
     and each teaches.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(teaches, F.lit(False)).alias("teaches"), "text")
-    schema = "run bigint, row bigint, doc_id bigint, piece binary, recent bigint, word bigint, n bigint"
-    facts = stored(texts.mapInArrow(_facts, schema))
-    found = facts.where("piece is null").select("run", "recent", "word", "n")
+    found = docs.select(F.coalesce(teaches, F.lit(False)), "text").mapInArrow(_counts, "recent bigint, word bigint, n bigint")
     counted = stored(found.groupBy("recent", "word").agg(F.sum("n").alias("c")))
-    words, states = counted.where(F.col("recent") == _WORD), counted.where(F.col("recent") != _WORD)
+    words, states = counted.where(F.col("recent") == -1), counted.where(F.col("recent") != -1)
     train_tokens, kinds = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
 
     # At most one row for any three bytes.
@@ -369,17 +424,37 @@ def score_texts(docs: DataFrame, teaches: F.Column) -> DataFrame:
     mixer = Mixer.averaged(cells)
 
     def spend(table: pa.Table) -> pa.Table:
-        return table.select(["recent", "word"]).append_column("value", pa.array(_spent(States(table, held.value), mixer)))
-
-    spent = states.groupBy(group).applyInArrow(spend, "recent bigint, word bigint, value double")
-
-    values = found.drop("n").join(spent.unionByName(words.select("recent", "word", F.col("c").cast("double").alias("value"))), ["recent", "word"])
-    pieces = facts.where("piece is not null").select(F.col("run").alias("own_run"), "row", "doc_id", "piece")
-    sums = pieces.groupBy("own_run").cogroup(values.groupBy("run")).applyInArrow(
-        _scored, "row bigint, doc_id bigint, n_bytes bigint, n_tokens bigint, n_known bigint, plain double, bits double"
+        keys = state_keys(*(table.column(c).to_numpy().view(np.uint64) for c in ("recent", "word")))
+        return pa.table({"key": keys.view(np.int64), "c": table.column("c"), "value": _spent(States(table, held.value), mixer)})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = state_keys(*(batch.column(i).to_numpy().view(np.uint64) for i in (0, 1)))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column(2), batch.column(2).cast(pa.float64())], ["key", "c", "value"])
+
+    schema = "key bigint, c bigint, value double"
+    costs, known = stored(states.groupBy(group).applyInArrow(spend, schema)), words.mapInArrow(count, schema)
+    common = spark.sparkContext.broadcast((Common.of(costs), Common.of(known)))
+    scored = stored(
+        docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+            lambda batches: _scored(batches, *common.value),
+            "row bigint, doc_id bigint, n_bytes bigint, n_tokens bigint, n_known bigint, plain double, bits double, "
+            "states array<bigint>, words array<bigint>",
+        )
+    )
+    # Values of the rarer states and words are joined.
+    zero = F.lit(0)
+    more_bits = scored.select("row", F.explode("states").alias("key")).join(costs, "key").select("row", F.col("value").alias("bits"))
+    more_words = scored.select("row", F.explode("words").alias("key")).join(known, "key")
+    parts = (
+        scored.drop("states", "words")
+        .unionByName(more_bits, allowMissingColumns=True)
+        .unionByName(more_words.select("row", (F.col("c") > 0).cast("bigint").alias("n_known"), F.log10(F.col("c") + 0.5).alias("plain")), allowMissingColumns=True)
+    )
+    whole = parts.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), *[F.coalesce(F.sum(c), zero).alias(c) for c in ("n_bytes", "n_tokens", "n_known", "plain", "bits")]
     )
     floor = math.log10(train_tokens + 0.5 * (kinds + 1))
-    whole = sums.groupBy("row", "doc_id").agg(*[F.sum(c).alias(c) for c in ("n_bytes", "n_tokens", "n_known", "plain", "bits")])
     return whole.select(
         "doc_id",
         "n_tokens",
