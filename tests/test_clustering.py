@@ -139,6 +139,12 @@ def test_share_of_distances_to_compute_falls_as_people_grow():
     assert share(800_000) < 0.4 * share(100_000)
 
 
+def test_sparse_cells_are_not_compared_with_everyone():
+    low = np.array([[0.0, 0, 0], [50, 50, 50], [90, 0, 0]])
+    boxes = Boxes(low, low + 1, np.array([30, 5000, 40]))
+    assert [list(boxes.near(cell)) for cell in range(3)] == [[True, False, False], [False, True, False], [False, False, True]]
+
+
 def test_scores_reject_a_single_cluster(spark, twelve):
     _, people = twelve
     with pytest.raises(ValueError):
