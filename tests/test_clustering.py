@@ -145,6 +145,20 @@ def test_sparse_cells_are_not_compared_with_everyone():
     assert [list(boxes.near(cell)) for cell in range(3)] == [[True, False, False], [False, True, False], [False, False, True]]
 
 
+def test_people_inside_a_cluster_are_counted_by_cells():
+    rng = np.random.default_rng(4)
+    x = rng.random((20_000, 2))
+    leaves = Cuts.of(x, kmeans.CELL_PEOPLE).find(x)
+    x = x[np.argsort(leaves)]
+    cells = kmeans._Cells(x.tobytes(), np.unique(leaves, return_counts=True)[1].tobytes(), 2)
+    centers, before = rng.random((4, 2)), rng.random((4, 2))
+    assert cells.sizes[cells.owners(centers) < 0].sum() < 0.4 * len(x)
+    d2, old = (((x[:, None] - c) ** 2).sum(axis=2) for c in (centers, before))
+    labels, moved = d2.argmin(axis=1), d2.argmin(axis=1) != old.argmin(axis=1)
+    want = [[own.sum(), moved[own].sum(), d2[own, j].sum(), *x[own].sum(axis=0)] for j in range(4) for own in [labels == j]]
+    assert np.allclose(cells.sums(centers, before), want, rtol=1e-10)
+
+
 def test_scores_reject_a_single_cluster(spark, twelve):
     _, people = twelve
     with pytest.raises(ValueError):
