@@ -7,6 +7,7 @@ text is a missing-value token become NULL; any other text is kept exactly.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,9 +48,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bo
 
 
 def csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the ``*.csv`` files directly in a folder, in name order."""
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder).select("path")
-    return sorted(r["path"] for r in listing.collect())
+    """Paths of the ``*.csv`` files directly in a folder, in name order.
+
+    A large table may come as a folder ``<table>.csv`` of part files, which counts as one file.
+    """
+    try:
+        files = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.csv").select("path")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    # Part files are listed below the folder that stands for their table.
+    table = F.regexp_replace("path", r"(\.csv)/[^/]+$", "$1").alias("path")
+    return sorted(r["path"] for r in files.select(table).distinct().collect())
 
 
 def read_directory(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

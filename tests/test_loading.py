@@ -160,6 +160,18 @@ def test_streams_equal_the_batch_reports_after_restart(spark):
     assert got[0][4] == Decimal("11.00")
 
 
+def test_a_table_exported_in_parts_is_one_table(spark, tmp_path):
+    from cartlens.sources.csv import directory_report
+
+    rows = spark.range(10).selectExpr("id", "'two\nlines' AS text").repartition(3)
+    rows.write.option("header", True).option("quoteAll", True).csv(f"file://{tmp_path}/towns.csv")
+    (tmp_path / "areas.csv").write_text("area\nnorth\n")
+    (tmp_path / "older").mkdir()
+    (tmp_path / "older" / "areas.csv").write_text("area\nsouth\n")
+    report = [tuple(r) for r in directory_report(spark, f"file://{tmp_path}").collect()]
+    assert report == [("areas.csv", 1, 1, ["area"]), ("towns.csv", 10, 2, ["id", "text"])]
+
+
 def test_directory_report_counts_records_not_lines(spark):
     from cartlens.sources.csv import directory_report
 
