@@ -10,6 +10,7 @@ import itertools
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -209,3 +210,26 @@ def test_sampled_scores_equal_exact_when_the_sample_is_everyone(spark, twelve):
     sampled = clustering.score_labellings(people, "customer_unique_id", ["cluster"], silhouette_sample=100)["cluster"]
     assert sampled["silhouette_score"] == pytest.approx(exact["silhouette_score"], abs=1e-9)
     assert sampled["inertia"] == pytest.approx(exact["inertia"])
+
+
+def test_slow_rounds_share_passes_over_the_people(spark):
+    x = np.random.default_rng(3).normal(size=(3000, 3))
+    points = spark.createDataFrame(pd.DataFrame(x, columns=clustering.FEATURES)).repartition(3)
+    centers, labels, rounds = x[:5], None, 0
+    while True:
+        now = ((x[:, None] - centers[None]) ** 2).sum(axis=2).argmin(axis=1)
+        rounds += 1
+        if labels is not None and (now == labels).all():
+            break
+        labels, centers = now, np.array([x[now == j].mean(axis=0) for j in range(5)])
+
+    spark.sparkContext.setJobGroup("rounds", "K-Means rounds")
+    fit = kmeans.lloyd(points, {0: x[:5]})[0]
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("rounds")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    assert fit.converged and fit.rounds == rounds
+    assert fit.counts.tolist() == np.bincount(labels).tolist()
+    assert np.allclose(fit.centers, centers, rtol=0, atol=1e-12)
+    assert np.isclose(fit.inertia, ((x - centers[labels]) ** 2).sum(), rtol=1e-12)
+    assert len(jobs) < rounds
