@@ -1,6 +1,6 @@
 """The per-person RFM table maintained from streams of orders, customers and items.
 
-Orders and items are folded per order (``order_state``) into qualifying
+Orders and items are joined (``order_state``) into qualifying
 order changes: an order qualifies once its row (status neither canceled nor
 unavailable, purchase time parsing) and an admissible item (price and
 freight present and not negative) have both arrived.  Customer records
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.parsing import parse_time
 from cartlens.operators.sales import EXCLUDED_FROM_MONTHLY
-from cartlens.streaming.order_state import OUTPUT_SCHEMA, item_events, order_changes, order_events
+from cartlens.streaming.order_state import OUTPUT_SCHEMA, order_changes
 from cartlens.streaming.sinks import delta_writer, read_deltas, run_to_end
 
 CUSTOMER_SCHEMA = "customer_id string, customer_unique_id string"
@@ -26,8 +26,7 @@ def start_orders(orders: DataFrame, items: DataFrame, sink_dir: str, checkpoint:
     purchased = parse_time("order_purchase_timestamp")
     ok = ~F.col("order_status").isin(*EXCLUDED_FROM_MONTHLY) & purchased.isNotNull()
     admissible = (F.col("price") >= 0) & (F.col("freight_value") >= 0)
-    events = order_events(orders, ok, F.to_date(purchased)).unionByName(item_events(items, admissible))
-    changes = order_changes(events)
+    changes = order_changes(orders, ok, F.to_date(purchased), items, admissible)
     run_to_end(changes.writeStream.foreachBatch(delta_writer(sink_dir, lambda b: b)), checkpoint)
 
 

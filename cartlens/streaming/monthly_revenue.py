@@ -2,7 +2,7 @@
 
 Same rules as the batch report: status neither canceled nor unavailable,
 purchase time parses, copies once, months with items only.  An item may
-arrive before its order; it waits in the order's state.
+arrive before its order; it waits in the join's state.
 """
 
 from __future__ import annotations
@@ -13,22 +13,16 @@ from pyspark.sql import functions as F
 from cartlens.functions.parsing import parse_time
 from cartlens.functions.rounding import money
 from cartlens.operators.sales import EXCLUDED_FROM_MONTHLY
-from cartlens.streaming.order_state import item_events, order_changes, order_events
+from cartlens.streaming.order_state import order_changes
 from cartlens.streaming.sinks import delta_writer, read_deltas, run_to_end
 
 DELTA_SCHEMA = "month date, total_orders bigint, items_sold bigint, revenue decimal(38,2)"
 
 
-def events(orders: DataFrame, items: DataFrame) -> DataFrame:
+def start(orders: DataFrame, items: DataFrame, sink_dir: str, checkpoint: str) -> None:
     purchased = parse_time("order_purchase_timestamp")
     ok = ~F.col("order_status").isin(*EXCLUDED_FROM_MONTHLY) & purchased.isNotNull()
-    return order_events(orders, ok, F.trunc(F.to_date(purchased), "month")).unionByName(
-        item_events(items, F.lit(True))
-    )
-
-
-def start(orders: DataFrame, items: DataFrame, sink_dir: str, checkpoint: str) -> None:
-    changes = order_changes(events(orders, items))
+    changes = order_changes(orders, ok, F.trunc(F.to_date(purchased), "month"), items, F.lit(True))
 
     def reduce(batch: DataFrame) -> DataFrame:
         return batch.groupBy(F.col("period").alias("month")).agg(

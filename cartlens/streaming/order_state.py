@@ -1,104 +1,36 @@
-"""Per-order state for streams of orders and items arriving in any order.
-
-Re-sent items are dropped first by streaming deduplication on the whole
-item key (order id and item number), whose state is spread over tasks by
-that key.  Order rows and the remaining item rows are unioned into one event
-stream keyed by order id and folded with ``applyInPandasWithState``.  The
-state of an order is constant in size: whether its row has been seen (and if
-it qualifies), and the count and revenue of items waiting for their order.
-Whenever the order's contribution grows, the fold emits a change row:
-(order_id, customer_id, period, d_orders, d_items, d_revenue), where
-d_orders is 1 the first time the order qualifies with at least one item.
+"""Orders and items that stream in, in any order, brought together once both have arrived.
+
+Re-sent orders and items are dropped by streaming deduplication.  A
+stream-stream join then keeps whatever still waits for its counterpart, and
+emits change rows ``(order_id, customer_id, period, d_orders, d_items,
+d_revenue)``: one per item, and one that counts the order itself.  The latter
+comes from a marker that every item brings along and deduplication lets pass
+once per order, so it appears together with the order's first item.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-EVENT_COLUMNS = ("order_id", "kind", "ok", "period", "customer_id", "item_id", "revenue")
 OUTPUT_SCHEMA = "order_id string, customer_id string, period date, d_orders bigint, d_items bigint, d_revenue decimal(38,2)"
-STATE_SCHEMA = (
-    "seen boolean, ok boolean, period date, customer_id string, "
-    "pending_items bigint, pending_revenue string, counted boolean"
-)
 
 
-def order_events(orders: DataFrame, ok: F.Column, period: F.Column) -> DataFrame:
-    return orders.select(
-        "order_id",
-        F.lit("o").alias("kind"),
-        ok.alias("ok"),
-        period.alias("period"),
-        "customer_id",
-        F.lit(None).cast("int").alias("item_id"),
-        F.lit(None).cast("decimal(38,2)").alias("revenue"),
+def order_changes(orders: DataFrame, ok: Column, period: Column, items: DataFrame, admissible: Column) -> DataFrame:
+    """Changes by the ``admissible`` items of ``ok`` orders; revenue is price + freight (NULL adds nothing)."""
+    first = orders.dropDuplicates(["order_id"]).where(ok).select("order_id", "customer_id", period.alias("period"))
+    revenue = F.coalesce((F.col("price") + F.col("freight_value")).cast("decimal(38,2)"), F.lit(0).cast("decimal(38,2)"))
+    arrived = (
+        items.where(admissible)
+        .select(F.col("order_id").alias("item_order"), "order_item_id", revenue.alias("revenue"), F.explode(F.array(F.lit(0), F.lit(1))).alias("marker"))
+        .withColumn("order_item_id", F.when(F.col("marker") == 0, F.col("order_item_id")))
+        .dropDuplicates(["item_order", "order_item_id", "marker"])
     )
-
-
-def item_events(items: DataFrame, admissible: F.Column) -> DataFrame:
-    """Distinct item rows that count; revenue is price + freight (NULL adds nothing)."""
-    return items.where(admissible).dropDuplicates(["order_id", "order_item_id"]).select(
+    return first.join(arrived, F.col("order_id").eqNullSafe(F.col("item_order"))).select(
         "order_id",
-        F.lit("i").alias("kind"),
-        F.lit(None).cast("boolean").alias("ok"),
-        F.lit(None).cast("date").alias("period"),
-        F.lit(None).cast("string").alias("customer_id"),
-        F.col("order_item_id").cast("int").alias("item_id"),
-        (F.col("price") + F.col("freight_value")).cast("decimal(38,2)").alias("revenue"),
-    )
-
-
-def _fold(key, frames, state):
-    order_id = key[0]
-    if state.exists:
-        seen, ok, period, customer_id, pending_items, pending_revenue, counted = state.get
-        pending_items = int(pending_items)
-        pending_revenue = Decimal(pending_revenue)
-    else:
-        seen, ok, period, customer_id, counted = False, False, None, None, False
-        pending_items, pending_revenue = 0, Decimal("0")
-    new_items, new_revenue = 0, Decimal("0")
-    for pdf in frames:
-        orders = pdf[pdf["kind"] == "o"]
-        items = pdf[pdf["kind"] == "i"]
-        if not seen and len(orders):
-            first = orders.iloc[0]
-            seen, ok, period, customer_id = True, bool(first["ok"]), first["period"], first["customer_id"]
-        if len(items):
-            new_items += len(items)
-            new_revenue += sum((Decimal(v) for v in items["revenue"] if v is not None and not pd.isna(v)), Decimal("0"))
-    d_items, d_revenue, d_orders = 0, Decimal("0"), 0
-    if seen:
-        if ok:
-            d_items = pending_items + new_items
-            d_revenue = pending_revenue + new_revenue
-        pending_items, pending_revenue = 0, Decimal("0")
-    else:
-        pending_items += new_items
-        pending_revenue += new_revenue
-    if seen and ok and d_items and not counted:
-        d_orders, counted = 1, True
-    state.update((seen, ok, period, customer_id, pending_items, str(pending_revenue), counted))
-    if d_items:
-        yield pd.DataFrame(
-            {
-                "order_id": [order_id],
-                "customer_id": [customer_id],
-                "period": [period],
-                "d_orders": [d_orders],
-                "d_items": [d_items],
-                "d_revenue": [d_revenue],
-            }
-        )
-
-
-def order_changes(events: DataFrame) -> DataFrame:
-    """Fold the event stream per order into change rows (append mode)."""
-    return events.groupBy("order_id").applyInPandasWithState(
-        _fold, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        "customer_id",
+        "period",
+        F.col("marker").cast("bigint").alias("d_orders"),
+        (1 - F.col("marker")).cast("bigint").alias("d_items"),
+        F.when(F.col("marker") == 0, F.col("revenue")).otherwise(0).cast("decimal(38,2)").alias("d_revenue"),
     )

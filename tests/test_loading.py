@@ -16,6 +16,7 @@ from cartlens.operators.conform import number_rows
 from cartlens.plans import load, upsert
 from cartlens.sources.csv import read_csv
 from cartlens.streaming import monthly_revenue, order_status
+from cartlens.streaming.order_state import order_changes
 
 S = "string"
 
@@ -160,6 +161,18 @@ def test_streams_equal_the_batch_reports_after_restart(spark):
     assert got[0][4] == Decimal("11.00")
 
 
+def test_order_changes_are_joined_within_spark(spark):
+    orders = spark.createDataFrame([("a", "p"), ("a", "p"), ("b", "q"), ("c", "r"), (None, "s")], "order_id string, customer_id string")
+    items = spark.createDataFrame(
+        [("a", 1, 2.0, 1.0), ("a", 1, 2.0, 1.0), ("a", 2, None, 1.0), ("b", 1, -1.0, 0.0), ("d", 1, 5.0, 0.0), (None, None, 4.0, 0.5)],
+        "order_id string, order_item_id int, price double, freight_value double",
+    )
+    changes = order_changes(orders, F.col("customer_id") != "r", F.lit("2022-01-01").cast("date"), items, F.coalesce(F.col("price") >= 0, F.lit(True)))
+    assert "Python" not in changes._jdf.queryExecution().toString()
+    sums = changes.groupBy("order_id", "customer_id").agg(F.sum("d_orders"), F.sum("d_items"), F.sum("d_revenue"))
+    assert {tuple(r) for r in sums.collect()} == {("a", "p", 1, 2, Decimal("3.00")), (None, "s", 1, 1, Decimal("4.50"))}
+
+
 def test_a_table_exported_in_parts_is_one_table(spark, tmp_path):
     from cartlens.sources.csv import directory_report
 
