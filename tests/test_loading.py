@@ -214,3 +214,18 @@ def test_written_tables_keep_their_column_order_and_review_numbers(spark):
         assert [r["review_record_id"] for r in written] == list(range(1, len(written) + 1))
         ids.append(written)
     assert ids[0] == ids[1]
+
+
+def test_a_load_shuffles_whole_rows_once(spark, tmp_path):
+    tables = raw_tables(spark)
+    orders = next(t for t in load.TARGETS if t.name == "orders")
+    rows = load.classify_rows(orders, tables["shop_orders"], {"customers": tables["customers"]}, f"file://{tmp_path}/keys")
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_rows_that_differ_only_in_where_a_value_is_missing_share_no_key(spark, tmp_path):
+    customers = next(t for t in load.TARGETS if t.name == "customers")
+    schema = raw_tables(spark)["customers"].schema
+    raw = spark.createDataFrame([(_id(1), _id(2), None, "a", None), (_id(1), _id(2), None, None, "a"), (_id(3), _id(2), None, None, None)], schema)
+    rows = load.classify_rows(customers, raw.unionByName(raw), {}, f"file://{tmp_path}/keys").collect()
+    assert sorted((r["customer_id"], r["_reason"]) for r in rows) == [(_id(1), "primary_key"), (_id(1), "primary_key"), (_id(3), None)]
