@@ -19,14 +19,16 @@ import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from cartlens.operators import conform
 from cartlens.operators.constraints import first_violation
-from cartlens.plans.load import CONFORM, REPORT_SCHEMA, TARGETS, Target, dependency_levels
+from cartlens.plans.load import (
+    CONFORM, REPORT_SCHEMA, TARGETS, Target, conflicting_keys, content, dependency_levels, missing_keys, noted,
+)
 from cartlens.sources.markers import read_record, write_record
 
 _CONTENT = ["_content_a", "_content_b"]
@@ -39,12 +41,6 @@ def _has_own_key(t: Target) -> bool:
     return bool(t.key) and t.name != "reviews"
 
 
-def _content(columns: list[str]) -> list[Column]:
-    """128 bits that stand for a row's values, nulls included."""
-    values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
-    return [F.xxhash64(*values).alias(_CONTENT[0]), F.xxhash64(F.lit(1), *values).alias(_CONTENT[1])]
-
-
 def export_records(spark: SparkSession, warehouse: str) -> list[dict]:
     """The records of all finished exports, the first one first."""
     try:
@@ -93,64 +89,43 @@ def rejected_rows(spark: SparkSession, warehouse: str) -> DataFrame:
     return out
 
 
-def _without_stored(t: Target, rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Leave out rows that are stored already; ``_taken`` marks those whose key is stored with other content."""
-    if stored is None:
-        return rows.withColumn("_taken", F.lit(False))
-    if not _has_own_key(t):
-        return rows.join(stored.select(_CONTENT), _CONTENT, "left_anti").withColumn("_taken", F.lit(False))
-    keys = list(t.key)
-    # First only the stored keys that the export has too: few, where it is much smaller than the warehouse.
-    known = stored.select(*keys, *(F.col(c).alias(f"_stored{c}") for c in _CONTENT)).join(rows.select(keys), keys, "left_semi")
-    equal = F.lit(True)
-    for c in _CONTENT:
-        equal = equal & (F.col(c) == F.col(f"_stored{c}"))
-    joined = rows.join(known, keys, "left").where(~F.coalesce(equal, F.lit(False)))
-    return joined.withColumn("_taken", F.col(f"_stored{_CONTENT[0]}").isNotNull()).drop(*(f"_stored{c}" for c in _CONTENT))
-
-
-def _with_missing_parents(t: Target, rows: DataFrame, parents: dict[str, list[DataFrame]]) -> DataFrame:
-    """Add ``_orphan``: a foreign key is neither stored nor in this export's parents."""
-    orphan = F.lit(False)
-    for i, (column, parent, key) in enumerate(t.parents):
-        found = f"_found{i}"
-        for keys in parents[parent]:
-            known = keys.select(F.col(key).alias(column), F.lit(True).alias(found))
-            if found in rows.columns:
-                known = known.withColumnRenamed(found, f"{found}_too")
-                rows = rows.join(known, column, "left").withColumn(found, F.coalesce(found, f"{found}_too")).drop(f"{found}_too")
-            else:
-                rows = rows.join(known, column, "left")
-        missing = F.col(found).isNull() if found in rows.columns else F.lit(True)
-        orphan = orphan | (F.col(column).isNotNull() & missing)
-    return rows.withColumn("_orphan", orphan).drop(*(f"_found{i}" for i in range(len(t.parents))))
-
-
-def new_rows(t: Target, raw: DataFrame, stored: DataFrame | None, parents: dict[str, list[DataFrame]]) -> DataFrame:
+def new_rows(t: Target, raw: DataFrame, stored: DataFrame | None, parents: dict[str, list[DataFrame]], notes: str) -> DataFrame:
     """The rows of an export that are not stored yet, with ``_reason`` where they are rejected.
 
     ``parents`` has for each parent table the stored rows and the export's own.
-    Rejected rows keep their source values as JSON text.
+    Rejected rows keep their source values as JSON text.  Keys that are stored,
+    repeated or missing are found among the keys alone and noted below
+    ``notes``, so that whole rows are seldom shuffled to join them.
     """
+    def conformed(rows: DataFrame, extra: list[str]) -> DataFrame:
+        rows = rows.withColumn("review_record_id", F.lit(0).cast("bigint")) if t.name == "reviews" else rows
+        rows = CONFORM[t.name](rows, extra=extra)
+        return rows.select("*", *content([c for c in rows.columns if c not in ("review_record_id", *extra)], _CONTENT))
+
     # Without a key repeated rows all count, but for those that an earlier export brought.
     distinct = raw.dropDuplicates() if t.key else raw
     distinct = distinct.withColumn("_rule", first_violation(t.source, raw.columns)).withColumn("_source", F.struct(*raw.columns))
-    if t.name == "reviews":
-        distinct = distinct.withColumn("review_record_id", F.lit(0).cast("bigint"))
-    rows = CONFORM[t.name](distinct, extra=["_rule", "_source"])
-    columns = [c for c in rows.columns if c not in ("_rule", "_source")]
-    rows = rows.select("*", *_content([c for c in columns if c != "review_record_id"]))
-    rows = _without_stored(t, rows, stored)
+    rows = conformed(distinct, ["_rule", "_source"])
+    columns = [c for c in rows.columns if c not in ("_rule", "_source", *_CONTENT)]
     reason = F.when(F.col("_rule").isNotNull(), "row_rule")
+    keys = list(t.key) if _has_own_key(t) else _CONTENT
+    if stored is not None:
+        known = stored.select(*keys, *[F.col(c).alias(f"_stored{c}") for c in _CONTENT]).join(conformed(raw, []).select(keys), keys, "left_semi")
+        rows = rows.join(noted(known.distinct(), f"{notes}/stored"), keys, "left")
+        equal = [F.coalesce(F.col(c) == F.col(f"_stored{c}"), F.lit(False)) for c in _CONTENT]
+        rows = rows.where(~(equal[0] & equal[1]))
+        # What is left has a stored key with other content.
+        reason = reason.when(F.col(f"_stored{_CONTENT[0]}").isNotNull(), "primary_key")
     if _has_own_key(t):
-        keys = list(t.key)
-        repeated = rows.groupBy(keys).agg(F.count("*").alias("_n")).where("_n > 1").select(*keys, F.lit(True).alias("_repeated"))
-        rows = rows.join(repeated, keys, "left")
-        reason = reason.when(F.col("_taken") | F.col("_repeated"), "primary_key")
-    rows = _with_missing_parents(t, rows, parents)
-    reason = reason.when(F.col("_orphan"), "foreign_key")
-    names = raw.columns
-    values = F.to_json(F.struct(*[F.col("_source")[c].cast("string").alias(c) for c in names]))
+        sources = raw.select(*content(raw.columns, ("_source_a", "_source_b")), *raw.columns)
+        repeated = conflicting_keys(conformed(sources, ["_source_a", "_source_b"]), keys, ["_source_a", "_source_b"])
+        rows = rows.join(noted(repeated, f"{notes}/repeated").withColumn("_repeated", F.lit(True)), keys, "left")
+        reason = reason.when(F.col("_repeated"), "primary_key")
+    for i, (column, parent, key) in enumerate(t.parents):
+        missing = noted(missing_keys(raw, column, [rows.select(key) for rows in parents[parent]]), f"{notes}/missing_{column}")
+        rows = rows.join(missing.withColumn(f"_missing{i}", F.lit(True)), column, "left")
+        reason = reason.when(F.col(f"_missing{i}"), "foreign_key")
+    values = F.to_json(F.struct(*[F.col("_source")[c].cast("string").alias(c) for c in raw.columns]))
     return rows.withColumn("_reason", reason).select(
         *columns, *_CONTENT, "_reason", F.when(F.col("_reason").isNotNull(), values).alias("_source_values")
     )
@@ -177,7 +152,7 @@ def _load_table(spark: SparkSession, t: Target, raw: DataFrame, warehouse: str,
         for _, parent, _ in t.parents
     }
     folder = f"{warehouse}/data/{t.name}-{uuid.uuid4().hex}"
-    rows = new_rows(t, raw, stored, parents)
+    rows = new_rows(t, raw, stored, parents, f"{folder}-keys")
     if t.name == "reviews":
         rows = _numbered(spark, rows, stored, f"{folder}-staged")
     part = F.when(F.col("_reason").isNull(), "stored").otherwise("rejected")

@@ -88,3 +88,11 @@ def test_gated_load_writes_clean_tables_until_a_parent_is_missing(spark):
     assert report["customers"] == ("loaded", 2) and report["orders"] == ("loaded", 1)
     assert report["order_items"] == ("failed", 0) and report["payments"] == ("not_run", 0)
     assert spark.read.parquet(f"{target}/orders").count() == 1
+
+
+def test_an_export_shuffles_whole_rows_once(spark, tmp_path):
+    tables = raw_tables(spark)
+    orders = next(t for t in load.TARGETS if t.name == "orders")
+    parents = {"customers": [tables["customers"].limit(1), tables["customers"]]}
+    rows = exports.new_rows(orders, tables["shop_orders"], None, parents, f"file://{tmp_path}/keys")
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
