@@ -39,7 +39,7 @@ from cartlens.llm.words import Words, blocks, gather, mix
 ORDERS = (1, 2, 3, 4, 5)
 REACH = max(ORDERS)
 #: Text whose distinct states are found together; longer texts are cut between words.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 #: States worked out together, on average.
 GROUP_STATES = 400_000
 #: Distinct states that a task gathers before it hands them on.

@@ -4,10 +4,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -153,3 +155,15 @@ def test_chances_of_both_bits_add_up_to_one():
     mixer, inputs, gate = likelihood.Mixer.fresh(), pick.normal(0, 3, (500, 6)), pick.integers(0, 19, 500)
     mixer.learn(inputs, gate, pick.integers(1, 9, 500).astype(float))
     assert mixer.chance(inputs, gate) + mixer.chance(-inputs, gate) == pytest.approx(np.ones(500))
+
+
+def test_counting_states_takes_little_memory_on_long_inputs():
+    words = np.random.default_rng(1).integers(0, 50_000, 800_000).astype(str)
+    batch = pa.RecordBatch.from_arrays([pa.array([True] * 80), pa.array([" ".join(words[i::80]) for i in range(80)])], ["teaches", "text"])
+    tracemalloc.start()
+    n = sum(part.column(2).to_numpy().sum() for part in likelihood._counts(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # A state for each letter, space and end, and a word for each space and end.
+    assert n == sum(map(len, words)) + 2 * len(words) + 2 * 80
+    assert peak < 250 << 20, peak
