@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.operators import approx, clustering, kmeans, rfm, segments, silhouettes
-from cartlens.operators.silhouettes import ROWS_FACTOR, Boxes, Cuts
+from cartlens.operators.silhouettes import ROWS_FACTOR, Boxes, Cuts, Regions
 
 TWELVE = [
     (0, 20, 5, 900), (0, 30, 6, 1000), (0, 40, 9, 1100),
@@ -126,6 +126,32 @@ def test_far_cells_keep_silhouettes_exact(spark, monkeypatch):
     assert got["b"] == pytest.approx(brute_silhouette(x, b), abs=1e-9)
 
 
+def test_far_regions_keep_silhouettes_exact(spark, monkeypatch):
+    monkeypatch.setattr(silhouettes, "COMPUTED_OUTRIGHT", 0)
+    monkeypatch.setattr(silhouettes, "REGION_CELLS", 4)
+    rng = np.random.default_rng(6)
+    x = np.column_stack([rng.uniform(0, 100, 4000), rng.uniform(0, 1, 4000), np.zeros(4000)])
+    a, b = (x[:, 0] > 40).astype(int), rng.integers(0, 3, len(x))
+    rows = [(f"id{i}", *map(float, x[i]), int(a[i]), int(b[i])) for i in range(len(x))]
+    df = spark.createDataFrame(rows, "id string, recency_scaled double, frequency_scaled double, monetary_scaled double, a int, b int")
+    got = clustering.silhouettes(df, "id", ["a", "b"], block_rows=250)
+    assert got["a"] == pytest.approx(brute_silhouette(x, a), abs=1e-9)
+    assert got["b"] == pytest.approx(brute_silhouette(x, b), abs=1e-9)
+
+
+def test_a_cell_meets_no_more_parts_when_there_are_more_cells():
+    def met(side):
+        # Cells of a square in the order in which a tree of cuts lists them.
+        x, y = (sum((np.arange(side**2) >> 2 * bit + dim & 1) << bit for bit in range(12)) for dim in (0, 1))
+        low = np.column_stack([x, y]).astype(float)
+        regions = Regions.around(Boxes(low, low + 1, np.full(len(low), 500)), [np.arange(len(low)) >> level for level in range(1, 5)])
+        n_regions = len(regions.boxes[-1].places)
+        between = sum((~regions.boxes[-1].near(region)).sum() for region in range(n_regions)) / 2
+        return (between + sum(len(far) + len(near) for region in range(n_regions) for *_, far, near in regions.walk(region))) / len(low)
+
+    assert met(64) < 1.5 * met(32)
+
+
 def test_share_of_distances_to_compute_falls_as_people_grow():
     def share(n):
         x = np.random.default_rng(1).random((n, 2))
