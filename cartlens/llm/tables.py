@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from cartlens.session import checkpoint_root
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """The rows written as a table to the shared checkpoint folder and read again.
 
     Later steps read the table, so neither another pass nor a lost executor
-    repeats the work before it.
+    repeats the work before it.  Texts take far less room with ``zstd``.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -42,7 +42,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows are told apart by a key of their own, so different texts may share an
     id or have none.  Of texts without words only repeated rows go.
     """
-    rows = stored(carrying(docs).select("*", F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "text").alias("content")))
+    rows = stored(carrying(docs).select("*", F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "text").alias("content")), compression="zstd")
     groups = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
     groups = groups.select(F.col("doc_id").alias("row"), "component_id", (F.col("n_shingles") == 0).alias("wordless"))
     kept = (
@@ -88,6 +88,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         path = f"{root}/{name}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        stage(spark, docs, sf_dir).write.parquet(path, compression="zstd")
         docs = spark.read.parquet(path)
     return docs

@@ -26,3 +26,9 @@ def test_near_duplicates_are_judged_by_row(spark):
     docs = spark.createDataFrame([(*r, None) for r in rows], DOCUMENTS)
     kept = "".join(sorted(r.lang for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()))
     assert len(kept) == 6 and kept[:2] == "ab" and kept[2] in "ef" and kept[3] in "gh" and kept[4] == "i" and kept[5] in "jk"
+
+
+def test_texts_between_stages_are_well_compressed(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("all", lambda spark, docs, folder: docs)])
+    files = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001")).inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
